@@ -51,9 +51,13 @@ def as_integer(text: Column) -> Column:
     return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("bigint"))
 
 
-def parsed_fields(line: Column | str = "line") -> list[Column]:
-    """The eight typed flat-alert columns parsed from a raw line."""
-    fields = split_fields(line)
+def parsed_fields(fields: Column | str = "fields") -> list[Column]:
+    """The eight typed flat-alert columns from the array ``split_fields`` made of a line.
+
+    Split once into a column first: the split is the expensive part and
+    every field reads it.
+    """
+    fields = col_or_name(fields)
     out = []
     for i, name in enumerate(FLAT_FIELDS):
         raw = F.get(fields, i)

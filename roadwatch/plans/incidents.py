@@ -92,6 +92,10 @@ INCIDENTS_FROM_ALERT_LOG_SQL = INCIDENTS_CTE + """
 SELECT seq, uuid, subtype, street, nearBy, x_norm, y_norm, "timestamp" FROM incidents
 """
 
+PUBLISHED_INCIDENTS_SQL = INCIDENTS_CTE + """
+SELECT uuid, subtype, street, nearBy, x_norm, y_norm, "timestamp" FROM incidents
+"""
+
 INCIDENTS_BY_DISTRICT_SQL = INCIDENTS_CTE + """
 SELECT nearBy AS comuna, count(*) AS total_incidentes FROM incidents GROUP BY nearBy
 """
