@@ -137,3 +137,26 @@ EMPTY_GRID_CELLS_SQL = _GRID_CTE + """
 SELECT r.row_idx, c.col_idx FROM grid_rows r, grid_cols c
 WHERE NOT EXISTS (SELECT 1 FROM tagged t WHERE t.row_idx = r.row_idx AND t.col_idx = c.col_idx)
 """
+
+
+def district_imputation(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted district of every positioned alert that names none; held-out accuracy is saved too."""
+    from roadwatch import workspace
+    from roadwatch.operators import imputation
+
+    log = tables.alert_log(spark, folder)
+    examples = imputation.labelled_examples(log)
+    model = imputation.train(examples)
+    out = workspace.new_run_dir(spark, "district_imputation")
+    imputation.holdout_accuracy(log).write.mode("errorifexists").json(f"{out}/accuracy")
+    pred = imputation.predict(imputation.missing_district_points(log), model,
+                              imputation.overall_majority(examples))
+    pred.write.mode("errorifexists").parquet(f"{out}/predictions")
+    return spark.read.parquet(f"{out}/predictions")
+
+
+def district_imputation_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out accuracy of the district imputation (a random fifth of labelled uuids held out)."""
+    from roadwatch.operators import imputation
+
+    return imputation.holdout_accuracy(tables.alert_log(spark, folder))
