@@ -19,9 +19,10 @@ from roadwatch.functions.alerts import col_or_name
 
 # One field: a quoted run (closed before a tab or the end) or plain text.
 FIELD_PATTERN = r'(?:^|\t)("(?:[^"]|"")*"(?=\t|\z)|[^\t]*)'
-QUOTED_PATTERN = r'^"(?:[^"]|"")*"$'
-DECIMAL_PATTERN = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$|^[+-]?NaN$"
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+# Anchored with \A and \z: Java's $ would also match before a trailing line break.
+QUOTED_PATTERN = r'\A"(?:[^"]|"")*"\z'
+DECIMAL_PATTERN = r"\A(?:[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|[+-]?NaN)\z"
+INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
 
 
 def strip_one_cr(line: Column | str) -> Column:

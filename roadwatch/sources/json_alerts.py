@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roadwatch import schemas
+from roadwatch import schemas, workspace
 
 SEQ_ALERT = T.StructType([T.StructField("seq", T.LongType())] + list(schemas.ALERT.fields))
 
@@ -40,11 +40,10 @@ def unreadable_json_files(spark: SparkSession, path: str) -> DataFrame:
     corrupt = (_lines(spark, path).where(~F.col("_ok")).groupBy("_file")
                .agg(F.count(F.lit(1)).alias("bad_lines"))
                .select(F.col("_file").alias("file"), F.lit("unparsable line").alias("problem"), "bad_lines"))
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.json").load(path)
-    empty = (files.where(F.col("length") == 0)
-             .select(F.col("path").alias("file"), F.lit("empty file").alias("problem"),
-                     F.lit(0).cast("bigint").alias("bad_lines")))
-    return corrupt.unionByName(empty)
+    # File sources skip zero-length files, so empty ones come from the folder listing.
+    empty = [(p, "empty file", 0) for p, size in workspace.list_files(spark, path, ".json") if size == 0]
+    empty_df = spark.createDataFrame(empty, "file string, problem string, bad_lines bigint")
+    return corrupt.unionByName(empty_df)
 
 
 def read_alerts_json(spark: SparkSession, path: str, schema: T.StructType = SEQ_ALERT) -> DataFrame:
@@ -61,7 +60,7 @@ def read_json_array(spark: SparkSession, path: str, schema: T.StructType = schem
     Returns the file, the element's position and its fields; a missing,
     empty or corrupt file gives no rows (see ``unreadable_array_files``).
     """
-    files = spark.read.option("wholetext", True).text(path).withColumn("file", F.input_file_name())
+    files = spark.read.text(path, wholetext=True).withColumn("file", F.input_file_name())
     elems = files.select("file", F.posexplode(F.from_json("value", "array<string>")).alias("position", "elem"))
     return (elems.where(F.col("elem").isNotNull() & (F.col("elem") != F.lit("null")))
             .select("file", "position", F.from_json("elem", schema).alias("a"))
@@ -70,6 +69,6 @@ def read_json_array(spark: SparkSession, path: str, schema: T.StructType = schem
 
 def unreadable_array_files(spark: SparkSession, path: str) -> DataFrame:
     """Array files that are empty or not a readable JSON array."""
-    files = spark.read.option("wholetext", True).text(path).withColumn("file", F.input_file_name())
+    files = spark.read.text(path, wholetext=True).withColumn("file", F.input_file_name())
     ok = F.json_array_length("value").isNotNull()
     return files.where(~ok | F.col("value").isNull()).select("file")

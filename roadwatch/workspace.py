@@ -87,3 +87,16 @@ def latest_committed(spark: SparkSession, path: str) -> str | None:
         if is_committed(spark, candidate):
             return candidate
     return None
+
+
+def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[tuple[str, int]]:
+    """(path, length) of the files directly under ``path`` whose name ends with ``suffix``."""
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    out = []
+    for st in fs.listStatus(hpath):
+        name = st.getPath().getName()
+        if st.isFile() and name.endswith(suffix) and not name.startswith(("_", ".")):
+            out.append((st.getPath().toString(), int(st.getLen())))
+    return sorted(out)
