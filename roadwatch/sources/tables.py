@@ -60,7 +60,8 @@ def stream_glob(path: str) -> str:
 def read_table_stream(spark: SparkSession, folder: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a table as a file stream; new files landing in it become new batches."""
-    reader = spark.readStream.schema(schemas.TABLES[name])
+    # Landed files may sit in nested folders; they carry no partition columns.
+    reader = spark.readStream.schema(schemas.TABLES[name]).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(stream_glob(table_path(folder, name)))
