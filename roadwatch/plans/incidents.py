@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadwatch import workspace
 from roadwatch.operators import incidents as inc
 from roadwatch.operators import reports
 from roadwatch.sources import tables
@@ -48,8 +49,14 @@ def incident_report_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
-    """Each report sums to the incident count; district and subtype roll up from pairs."""
-    return reports.consistency_checks(reports.all_reports(incident_table(spark, folder), with_total=True))
+    """Each report sums to the incident count; district and subtype roll up from pairs.
+
+    The checks read the report table five times; it has one row per group,
+    so it is checkpointed once rather than re-derived from the log each time.
+    """
+    workspace.shared_root(spark)
+    report_table = reports.all_reports(incident_table(spark, folder), with_total=True).checkpoint()
+    return reports.consistency_checks(report_table)
 
 
 def top_streets_by_incidents(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
