@@ -141,14 +141,14 @@ FROM r GROUP BY clave
 SEARCH_CACHE_STATISTICS_SQL = f"""
 WITH r AS (SELECT *, {_REQUEST_KEY_SQL} AS clave FROM search_requests
            WHERE fuente IN ('cache', 'elasticsearch'))
-SELECT clave, count_if(fuente = 'cache') AS hits, count_if(fuente = 'elasticsearch') AS misses,
+SELECT clave, count(*) FILTER (WHERE fuente = 'cache') AS hits, count(*) FILTER (WHERE fuente = 'elasticsearch') AS misses,
        round(arg_max(tiempo_ms, seq) FILTER (WHERE tiempo_ms IS NOT NULL), 2) AS ultimo_tiempo_ms
 FROM r GROUP BY clave
 """
 
 FAILED_REQUESTS_PER_KEY_SQL = f"""
-SELECT {_REQUEST_KEY_SQL} AS clave, count(*) AS requests, count_if(fuente IS NULL) AS failed,
-       count_if(fuente IS NULL) / count(*) AS failure_rate
+SELECT {_REQUEST_KEY_SQL} AS clave, count(*) AS requests, count(*) FILTER (WHERE fuente IS NULL) AS failed,
+       count(*) FILTER (WHERE fuente IS NULL) / count(*) AS failure_rate
 FROM search_requests GROUP BY 1
 """
 
@@ -182,8 +182,8 @@ SELECT seq, clave, repeat FROM fold
 
 TTL_HIT_RATE_PER_KEY_SQL = REPEAT_FLAGS_WITHIN_TTL_SQL.replace(
     "SELECT seq, clave, repeat FROM fold", """
-SELECT f.clave, count(*) AS requests, count_if(f.repeat) AS predicted_hits,
-       count_if(NOT f.repeat) AS predicted_misses, count_if(r.fuente = 'cache') AS observed_hits,
-       count_if(r.fuente = 'elasticsearch') AS observed_misses, count_if(r.fuente IS NULL) AS failed
+SELECT f.clave, count(*) AS requests, count(*) FILTER (WHERE f.repeat) AS predicted_hits,
+       count(*) FILTER (WHERE NOT f.repeat) AS predicted_misses, count(*) FILTER (WHERE r.fuente = 'cache') AS observed_hits,
+       count(*) FILTER (WHERE r.fuente = 'elasticsearch') AS observed_misses, count(*) FILTER (WHERE r.fuente IS NULL) AS failed
 FROM fold f JOIN r ON r.seq = f.seq
 GROUP BY f.clave""")
