@@ -44,6 +44,16 @@ def unquote(field: Column) -> Column:
                   F.regexp_replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
+def clean_fields(line: Column | str) -> Column:
+    """Array of field texts of a raw line: unquoted, with empty text as null.
+
+    Splitting and unquoting happen in one expression, so every field column
+    read from the array afterwards is a cheap lookup, even where Catalyst
+    copies it into a filter.
+    """
+    return F.transform(split_fields(line), lambda f: F.nullif(unquote(f), F.lit("")))
+
+
 def as_decimal_number(text: Column) -> Column:
     return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
 
@@ -53,17 +63,11 @@ def as_integer(text: Column) -> Column:
 
 
 def parsed_fields(fields: Column | str = "fields") -> list[Column]:
-    """The eight typed flat-alert columns from the array ``split_fields`` made of a line.
-
-    Split once into a column first: the split is the expensive part and
-    every field reads it.
-    """
+    """The eight typed flat-alert columns from the array ``clean_fields`` made of a line."""
     fields = col_or_name(fields)
     out = []
     for i, name in enumerate(FLAT_FIELDS):
-        raw = F.get(fields, i)
-        text = unquote(raw)
-        text = F.when(text != F.lit(""), text)
+        text = F.get(fields, i)
         if name in ("x", "y"):
             out.append(as_decimal_number(text).alias(name))
         elif name == "pubMillis":

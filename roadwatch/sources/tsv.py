@@ -58,13 +58,13 @@ def read_headerless(spark: SparkSession, path: str, schema: T.StructType | str)
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """line_id plus the eight typed columns of every raw line (header and empty lines included)."""
-    return (lines.select("line_id", tsvf.split_fields("line").alias("_fields"))
+    return (lines.select("line_id", tsvf.clean_fields("line").alias("_fields"))
             .select("line_id", *tsvf.parsed_fields("_fields")))
 
 
 def invalid_lines(lines: DataFrame) -> DataFrame:
     """Lines whose parsed values fail validation, with the first failing field as the reason."""
-    parsed = (lines.select("line_id", "file_name", "line_no", tsvf.split_fields("line").alias("_fields"))
+    parsed = (lines.select("line_id", "file_name", "line_no", tsvf.clean_fields("line").alias("_fields"))
               .select("line_id", "file_name", "line_no", *tsvf.parsed_fields("_fields")))
     reason = (F.when(F.col("uuid").isNull(), F.lit("uuid"))
               .when(F.col("x").isNull(), F.lit("x"))
