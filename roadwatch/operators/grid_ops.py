@@ -12,6 +12,16 @@ from pyspark.sql import functions as F
 from roadwatch.functions.grid import cell_of, grid_cells
 
 
+def alerts_in_box(alerts: DataFrame, top: float, bottom: float, left: float, right: float,
+                  x: str = "location.x", y: str = "location.y") -> DataFrame:
+    """Alerts inside one rectangle, half-open: bottom <= y < top and left <= x < right.
+
+    A plain range filter, so Parquet statistics can skip row groups.
+    """
+    return alerts.where((F.col(y) >= F.lit(bottom)) & (F.col(y) < F.lit(top))
+                        & (F.col(x) >= F.lit(left)) & (F.col(x) < F.lit(right)))
+
+
 def alerts_by_grid_cell(alert_log: DataFrame) -> DataFrame:
     """seq, row_idx, col_idx of every row whose location lies in a cell (duplicates kept)."""
     row, col = cell_of("location.x", "location.y")

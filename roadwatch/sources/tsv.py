@@ -46,6 +46,25 @@ def read_alert_snapshot(spark: SparkSession, path: str) -> DataFrame:
             .option("header", True).option("multiLine", True).csv(path))
 
 
+def read_alert_tsv(spark: SparkSession, path: str, mode: str = "quoted") -> DataFrame:
+    """Read eight-column alert TSV files with the flat schema.
+
+    ``quoted`` honours the header and quoted fields (this package's own
+    snapshots).  ``raw`` reads like a plain tab splitter: no quote
+    handling and no header, so a header line becomes a row with null
+    numbers, bad numbers and missing fields are null, extra fields are
+    ignored, and a quoted tab shifts the fields after it.
+    """
+    if mode == "quoted":
+        return read_alert_snapshot(spark, path)
+    if mode != "raw":
+        raise ValueError(f"unknown TSV mode {mode!r}; use 'quoted' or 'raw'")
+    return (spark.read.schema(schemas.FLAT_ALERT)
+            .options(sep="\t", quote="", header=False, mode="PERMISSIVE", nullValue="",
+                     ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+            .csv(path))
+
+
 def write_headerless(df: DataFrame, path: str) -> None:
     """Write a header-less TSV folder (incidents, reports)."""
     df.write.mode("errorifexists").options(**TSV_OPTIONS).option("header", False).csv(path)

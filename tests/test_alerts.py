@@ -129,3 +129,11 @@ def test_imputation_predicts_labels_and_beats_the_bar(spark, folder):
               .select(F.lower(F.trim("nearBy"))).distinct().collect()}
     assert pred.where(F.col("predicted").isNull()).count() == 0
     assert {r.predicted for r in pred.select("predicted").distinct().collect()} <= labels | {None}
+
+
+def test_alerts_in_box_is_half_open(spark):
+    from roadwatch.operators.grid_ops import alerts_in_box
+    df = spark.createDataFrame([(1, (-70.6, -33.4)), (2, (-70.5, -33.4)), (3, (-70.6, -33.3)), (4, (-70.85, -33.65))],
+                               "seq int, location struct<x: double, y: double>")
+    got = sorted(r.seq for r in alerts_in_box(df, -33.3, -33.65, -70.85, -70.5).collect())
+    assert got == [1, 4]

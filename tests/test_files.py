@@ -118,3 +118,18 @@ def test_publish_replaces_the_catalog_table(spark, folder):
     again = jobs.publish_incident_dataset(spark, folder)
     assert again.count() == first
     assert spark.table("hazards").count() == first
+
+
+def test_raw_tsv_mode_splits_plainly(spark):
+    root = tempfile.mkdtemp(prefix="raw-")
+    with open(os.path.join(root, "a.tsv"), "w", encoding="utf-8") as f:
+        f.write("uuid\ttype\tsubtype\tstreet\tnearBy\tlocation.x\tlocation.y\tpubMillis\r\n")
+        f.write("u1\tJAM\t\tCalle\tD\t-70.5\t-33.4\t17\textra\r\n")
+        f.write('u2\tJAM\t\t"A\tB"\tD\t-70.5\t-33.4\t17\r\n')
+        f.write("u3\tJAM\n")
+    rows = {r.uuid: r for r in tsv.read_alert_tsv(spark, root, mode="raw").collect()}
+    assert rows["uuid"].x is None and rows["u1"].pubMillis == 17 and rows["u1"].subtype is None
+    assert rows["u2"].street == '"A' and rows["u2"].x is None
+    assert rows["u3"].type == "JAM" and rows["u3"].x is None
+    with pytest.raises(ValueError):
+        tsv.read_alert_tsv(spark, root, mode="other")

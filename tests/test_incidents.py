@@ -109,3 +109,15 @@ def test_repartitioned_input_gives_same_reports(spark, folder):
     b = reports.all_reports(inc.incidents_from_alert_log(log.repartition(13))).collect()
     key = lambda r: tuple(str(x) for x in r)
     assert sorted(a, key=key) == sorted(b, key=key)
+
+
+def test_exact_distinct_first_changes_nothing(spark, folder):
+    # On the path without uuid deduplication, removing exact duplicates before the
+    # place-and-second step keeps the same incidents.
+    log = spark.read.parquet(f"{folder}/alert_log.parquet")
+    valid = inc.valid_flat_alerts(log)
+    direct = inc.place_second_incidents(valid)
+    distinct = (valid.groupBy("uuid", "type", "subtype", "street", "nearBy", "x", "y", "pubMillis")
+                .agg(F.min("seq").alias("seq")))
+    via_distinct = inc.place_second_incidents(distinct)
+    assert sorted(r.seq for r in direct.collect()) == sorted(r.seq for r in via_distinct.collect())
