@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from roadwatch.config import DEFAULTED_FIELDS
 
 
 def col_or_name(c: Column | str) -> Column:
@@ -52,11 +51,3 @@ def all_alert_fields_null(location: str = "location") -> Column:
     for c in cols[1:]:
         cond = cond & F.col(c).isNull()
     return cond
-
-
-def nulls_for_empty(*names: str) -> list[Column]:
-    """``empty_to_null`` applied to each named column, keeping its name."""
-    return [empty_to_null(n).alias(n) for n in names]
-
-
-DEFAULTED = DEFAULTED_FIELDS

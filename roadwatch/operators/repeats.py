@@ -30,7 +30,6 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,13 +38,14 @@ from pyspark.sql import types as T
 DEFAULT_MAX_GROUP_ROWS = 200_000
 
 
-def _bucketed(df: DataFrame, key: str, ts: str, seq: str, ttl_ms: int) -> DataFrame:
+def _bucketed(df: DataFrame, ts: str, ttl_ms: int) -> DataFrame:
+    """Adds ``_b``: the time bucket, one lifetime wide, of each row."""
     return df.withColumn("_b", F.floor(F.col(ts) / F.lit(ttl_ms)).cast("bigint"))
 
 
 def mark_segments(df: DataFrame, key: str, ts: str, seq: str, ttl_ms: int) -> DataFrame:
     """Adds ``_b`` (bucket), ``_start`` (starts a segment) and ``_seg`` (seq of its segment start)."""
-    b = _bucketed(df, key, ts, seq, ttl_ms)
+    b = _bucketed(df, ts, ttl_ms)
     in_bucket = Window.partitionBy(key, "_b").orderBy(ts, seq)
     b = b.withColumn("_prev_ts", F.lag(ts).over(in_bucket))
     # Latest time in each (key, bucket): the previous request of a bucket's first row

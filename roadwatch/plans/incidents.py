@@ -9,7 +9,6 @@ tests compare both.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from roadwatch import workspace
 from roadwatch.operators import incidents as inc

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from roadwatch import workspace
 from roadwatch.config import DEFAULT_PAGE_SIZE, DEFAULT_SAMPLE_SIZE
