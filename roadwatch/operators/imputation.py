@@ -24,6 +24,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadwatch import workspace
 from roadwatch.operators.dedup import first_per_key
 
 # Cell sizes in degrees, finest first.
@@ -42,6 +43,18 @@ def district_label(near_by: Column) -> Column:
     return F.when(label != F.lit(""), label)
 
 
+def with_labels(alert_log: DataFrame) -> DataFrame:
+    """``alert_log`` plus ``label``; the Python normalization runs once per distinct spelling.
+
+    District spellings are few next to the rows, so the mapping is built
+    on the distinct values and joined back instead of sending every row
+    through a Python worker.
+    """
+    spellings = alert_log.select("nearBy").where(F.col("nearBy").isNotNull()).distinct()
+    mapping = spellings.select("nearBy", district_label(F.col("nearBy")).alias("label"))
+    return alert_log.join(mapping, "nearBy", "left")
+
+
 def _cells(df: DataFrame) -> DataFrame:
     levels = F.array(*[F.lit(s) for s in LEVELS])
     return (df.withColumn("_size", F.explode(levels))
@@ -52,9 +65,8 @@ def _cells(df: DataFrame) -> DataFrame:
 
 def labelled_examples(alert_log: DataFrame) -> DataFrame:
     """One example per uuid (its first row with a position and a label): uuid, x, y, label."""
-    rows = (alert_log.where(F.col("location.x").isNotNull() & F.col("location.y").isNotNull())
-            .select("seq", "uuid", F.col("location.x").alias("x"), F.col("location.y").alias("y"),
-                    district_label(F.col("nearBy")).alias("label"))
+    rows = (with_labels(alert_log.where(F.col("location.x").isNotNull() & F.col("location.y").isNotNull()))
+            .select("seq", "uuid", F.col("location.x").alias("x"), F.col("location.y").alias("y"), "label")
             .where(F.col("label").isNotNull()))
     return first_per_key(rows, ["uuid"], ["seq"]).select("uuid", "x", "y", "label")
 
@@ -91,10 +103,12 @@ def missing_district_points(alert_log: DataFrame) -> DataFrame:
 
 def holdout_accuracy(alert_log: DataFrame, seed: int = 7, folds: int = 5) -> DataFrame:
     """Accuracy on the rows of a held-out fifth of labelled uuids, training on the rest."""
-    labelled = (alert_log.where(F.col("location.x").isNotNull() & F.col("location.y").isNotNull())
-                .select("seq", "uuid", F.col("location.x").alias("x"), F.col("location.y").alias("y"),
-                        district_label(F.col("nearBy")).alias("label"))
-                .where(F.col("label").isNotNull()))
+    # Read by the training side, the test side, the fallback and the scoring join:
+    # checkpoint once instead of re-deriving labels for each.
+    labelled = workspace.checkpoint(
+        with_labels(alert_log.where(F.col("location.x").isNotNull() & F.col("location.y").isNotNull()))
+        .select("seq", "uuid", F.col("location.x").alias("x"), F.col("location.y").alias("y"), "label")
+        .where(F.col("label").isNotNull()))
     held = F.pmod(F.xxhash64(F.coalesce(F.col("uuid"), F.lit("")), F.lit(seed)), F.lit(folds)) == 0
     train_rows = labelled.where(~held)
     test_rows = labelled.where(held)

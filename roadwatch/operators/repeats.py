@@ -35,6 +35,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from roadwatch import workspace
+
 DEFAULT_MAX_GROUP_ROWS = 200_000
 
 
@@ -147,17 +149,17 @@ def _successors(df: DataFrame, key: str, ts: str, seq: str, ttl_ms: int) -> Data
 
 def _fold_large(df: DataFrame, key: str, ts: str, seq: str, ttl_ms: int,
                 keep: Sequence[str], max_chain: int) -> DataFrame:
-    jumps = _successors(df, key, ts, seq, ttl_ms).checkpoint()
+    jumps = workspace.checkpoint(_successors(df, key, ts, seq, ttl_ms))
     levels = [jumps]
     steps = max(1, math.ceil(math.log2(max_chain + 1)))
     for _ in range(steps - 1):
         j = levels[-1]
         nxt = j.alias("a").join(j.alias("b"), F.col("a._nxt") == F.col("b._id"), "left")
-        levels.append(nxt.select(F.col("a._id").alias("_id"), F.col("b._nxt").alias("_nxt")).checkpoint())
+        levels.append(workspace.checkpoint(nxt.select(F.col("a._id").alias("_id"), F.col("b._nxt").alias("_nxt"))))
     misses = df.where(F.col("_start")).select(F.col(seq).alias("_id"))
     for j in reversed(levels):
         hop = misses.join(j, "_id").where(F.col("_nxt").isNotNull()).select(F.col("_nxt").alias("_id"))
-        misses = misses.unionByName(hop).distinct().checkpoint()
+        misses = workspace.checkpoint(misses.unionByName(hop).distinct())
     cols = list(dict.fromkeys([key, ts, seq, *keep]))
     flagged = df.join(misses.withColumn("_miss", F.lit(True)), F.col(seq) == F.col("_id"), "left")
     return flagged.select(*cols, F.col("_miss").isNull().alias("repeat"))

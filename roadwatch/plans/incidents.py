@@ -53,8 +53,7 @@ def report_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
     The checks read the report table five times; it has one row per group,
     so it is checkpointed once rather than re-derived from the log each time.
     """
-    workspace.shared_root(spark)
-    report_table = reports.all_reports(incident_table(spark, folder), with_total=True).checkpoint()
+    report_table = workspace.checkpoint(reports.all_reports(incident_table(spark, folder), with_total=True))
     return reports.consistency_checks(report_table)
 
 

@@ -100,3 +100,9 @@ def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[tuple[s
         if st.isFile() and name.endswith(suffix) and not name.startswith(("_", ".")):
             out.append((st.getPath().toString(), int(st.getLen())))
     return sorted(out)
+
+
+def checkpoint(df):
+    """``df.checkpoint()`` into the session's shared folder (resolved first), cutting lineage."""
+    shared_root(df.sparkSession)
+    return df.checkpoint()
