@@ -48,8 +48,9 @@ def cell_of(x: Column | str = "x", y: Column | str = "y",
     A cell holds ``bottom <= y < top`` and ``left <= x < right``; the box's
     top and right edges belong to no cell.
     """
-    xd = (F.col(x) if isinstance(x, str) else x).cast(COORD_DECIMAL)
-    yd = (F.col(y) if isinstance(y, str) else y).cast(COORD_DECIMAL)
+    # NaN, infinities and values too wide for the decimal lie in no cell.
+    xd = (F.col(x) if isinstance(x, str) else x).try_cast(COORD_DECIMAL)
+    yd = (F.col(y) if isinstance(y, str) else y).try_cast(COORD_DECIMAL)
     inside = (yd >= _dec(bottom)) & (yd < _dec(top)) & (xd >= _dec(left)) & (xd < _dec(right))
     row = F.floor((yd - _dec(bottom)) / _dec(step_lat)).cast("bigint")
     col = F.floor((xd - _dec(left)) / _dec(step_lon)).cast("bigint")

@@ -114,8 +114,8 @@ GROUP BY 1, 2
 
 _GRID_CTE = """
 WITH pts AS (
-  SELECT seq, CAST(CAST(location.x AS VARCHAR) AS DECIMAL(30,18)) AS xd,
-         CAST(CAST(location.y AS VARCHAR) AS DECIMAL(30,18)) AS yd
+  SELECT seq, TRY_CAST(CAST(location.x AS VARCHAR) AS DECIMAL(30,18)) AS xd,
+         TRY_CAST(CAST(location.y AS VARCHAR) AS DECIMAL(30,18)) AS yd
   FROM alert_log WHERE location.x IS NOT NULL AND location.y IS NOT NULL
 ), grid_rows AS (
   SELECT range AS row_idx, -33.65 + 0.005 * range AS lo, least(-33.65 + 0.005 * (range + 1), -33.3) AS hi

@@ -164,8 +164,8 @@ FROM incidents GROUP BY 1, 2
 
 INCIDENT_COUNTS_PER_CELL_SQL = INCIDENTS_CTE + """
 , pts AS (
-  SELECT CAST(CAST(x_norm AS VARCHAR) AS DECIMAL(30,18)) AS xd,
-         CAST(CAST(y_norm AS VARCHAR) AS DECIMAL(30,18)) AS yd
+  SELECT TRY_CAST(CAST(x_norm AS VARCHAR) AS DECIMAL(30,18)) AS xd,
+         TRY_CAST(CAST(y_norm AS VARCHAR) AS DECIMAL(30,18)) AS yd
   FROM incidents
 ), grid_rows AS (
   SELECT range AS row_idx, -33.65 + 0.005 * range AS lo, least(-33.65 + 0.005 * (range + 1), -33.3) AS hi

@@ -61,7 +61,8 @@ def test_grid_shape_and_edges(spark):
 def test_cell_boundaries(spark):
     pts = spark.createDataFrame(
         [(1, -70.85, -33.65), (2, -70.5, -33.3), (3, -70.844, -33.645), (4, -70.5000001, -33.3000001),
-         (5, -70.850001, -33.5), (6, None, -33.5), (7, -70.8440000001, -33.6450000001)],
+         (5, -70.850001, -33.5), (6, None, -33.5), (7, -70.8440000001, -33.6450000001),
+         (8, float("nan"), -33.5), (9, float("inf"), -33.5), (10, 1e30, -33.5)],
         "id int, x double, y double")
     row, col = cell_of("x", "y")
     got = {r.id: (r.r, r.c) for r in pts.select("id", row.alias("r"), col.alias("c")).collect()}
@@ -72,6 +73,7 @@ def test_cell_boundaries(spark):
     assert got[5] == (None, None)
     assert got[6] == (None, None)
     assert got[7] == (0, 0)
+    assert got[8] == got[9] == got[10] == (None, None)
 
 
 def test_location_status(spark):
