@@ -60,14 +60,14 @@ def run_feed_unpack(spark: SparkSession, folder: str, state_dir: str,
 # -- alert log -> alert store ------------------------------------------------------------
 
 def run_continuous_ingest(spark: SparkSession, folder: str, state_dir: str,
-                          max_files: int | None = None) -> DataFrame:
+                          max_files: int | None = None, compact_every: int = 20) -> DataFrame:
     """Insert each unseen uuid once, for all time, and refresh a TSV snapshot after every batch.
 
     The starting store is ``stored_alerts`` of ``folder`` reduced to one
     row per uuid; it is written once as the ledger's base.
     """
     base = BatchLedger(spark, f"{state_dir}/base")
-    inserted = BatchLedger(spark, f"{state_dir}/inserted")
+    inserted = BatchLedger(spark, f"{state_dir}/inserted", compact_every=compact_every)
     snapshots = BatchLedger(spark, f"{state_dir}/snapshots", fmt="csv")
     start = store_duplicate_cleanup(tables.stored_alerts(spark, folder))
     base.write(start.select(*store.STORE_COLUMNS, F.lit(False).alias("inserted")), 0)
@@ -92,6 +92,7 @@ def run_continuous_ingest(spark: SparkSession, folder: str, state_dir: str,
                 F.col("location.x").alias("x"), F.col("location.y").alias("y"), "pubMillis")
             snapshots.write(flat.toDF(*tsv.TSV_HEADER), batch_id, header=True, lineSep="\r\n",
                             **tsv.TSV_OPTIONS)
+        inserted.maybe_compact(batch_id, STORE_SCHEMA)
 
     _run(_source(spark, folder, "alert_log", max_files).writeStream.foreachBatch(per_batch),
          f"{state_dir}/checkpoint")
@@ -101,14 +102,14 @@ def run_continuous_ingest(spark: SparkSession, folder: str, state_dir: str,
 # -- alert log -> incidents per district --------------------------------------------------
 
 def run_streaming_incidents(spark: SparkSession, folder: str, state_dir: str,
-                            max_files: int | None = None) -> DataFrame:
+                            max_files: int | None = None, compact_every: int = 20) -> DataFrame:
     """Keep per-uuid and per-place state across batches; return incident counts per district.
 
     Batches arrive in ascending ``seq`` order, so the first batch holding a
     uuid (or a place and second) holds its lowest ``seq``.
     """
-    uuids = BatchLedger(spark, f"{state_dir}/uuids")
-    found = BatchLedger(spark, f"{state_dir}/incidents")
+    uuids = BatchLedger(spark, f"{state_dir}/uuids", compact_every=compact_every)
+    found = BatchLedger(spark, f"{state_dir}/incidents", compact_every=compact_every)
 
     def per_batch(df: DataFrame, batch_id: int) -> None:
         cand = first_per_key(df.where(has_uuid("uuid")), ["uuid"], ["seq"])
@@ -124,6 +125,8 @@ def run_streaming_incidents(spark: SparkSession, folder: str, state_dir: str,
         keys = ["x_norm", "y_norm", "timestamp"]
         taken = places.join(fresh.select(*keys), keys, "left_semi")
         found.write(fresh.join(taken, keys, "left_anti").select(*INCIDENT_ROW_SCHEMA.fieldNames()), batch_id)
+        uuids.maybe_compact(batch_id, "uuid string")
+        found.maybe_compact(batch_id, INCIDENT_ROW_SCHEMA)
 
     _run(_source(spark, folder, "alert_log", max_files).writeStream.foreachBatch(per_batch),
          f"{state_dir}/checkpoint")

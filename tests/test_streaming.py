@@ -59,12 +59,23 @@ def test_incidents_stream_equals_batch_after_restart(spark, folder, state):
     assert rows_of(got.collect()) == rows_of(want.collect()) == rows_of(again.collect())
 
 
+def test_incidents_stream_with_compaction_equals_batch(spark, folder, state):
+    live, land_rest = _land_two_phases(spark, folder, "alert_log", "seq", parts=6)
+    jobs.run_streaming_incidents(spark, live, state, max_files=1, compact_every=2)
+    land_rest()
+    got = jobs.run_streaming_incidents(spark, live, state, max_files=1, compact_every=2)
+    assert len(os.listdir(f"{state}/incidents/compacted")) == 3
+    log = spark.read.parquet(f"{folder}/alert_log.parquet")
+    want = reports.incidents_by_district(incidents.incidents_from_alert_log(log))
+    assert rows_of(got.collect()) == rows_of(want.collect())
+
+
 def test_ingest_stream_inserts_each_uuid_once(spark, folder, state):
     live, land_rest = _land_two_phases(spark, folder, "alert_log", "seq")
     spark.read.parquet(f"{folder}/stored_alerts.parquet").write.parquet(f"{live}/stored_alerts.parquet")
-    jobs.run_continuous_ingest(spark, live, state, max_files=1)
+    jobs.run_continuous_ingest(spark, live, state, max_files=1, compact_every=3)
     land_rest()
-    got = jobs.run_continuous_ingest(spark, live, state, max_files=1)
+    got = jobs.run_continuous_ingest(spark, live, state, max_files=1, compact_every=3)
     want = store.load_store(spark.read.parquet(f"{folder}/alert_log.parquet"),
                             spark.read.parquet(f"{folder}/stored_alerts.parquet"))
     cols = ["uuid", "type", "subtype", "street", "nearBy", "location", "pubMillis", "inserted"]
