@@ -24,34 +24,42 @@ def store_duplicate_cleanup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def exact_distinct_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per distinct combination of the eight flat alert fields, with its first seq and copies."""
     return dedup.exact_distinct_alerts(tables.alert_log(spark, folder))
 
 
 def conflicting_uuid_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Uuids whose landed rows disagree in content, with their number of versions."""
     return dedup.conflicting_uuid_versions(tables.alert_log(spark, folder))
 
 
 def alert_sightings_per_uuid(spark: SparkSession, folder: str) -> DataFrame:
+    """Per uuid: how often and over which crawl rounds the feed kept showing it."""
     return dedup.alert_sightings_per_uuid(tables.alert_log(spark, folder))
 
 
 def approx_distinct_alerts_per_district(spark: SparkSession, folder: str) -> DataFrame:
+    """Per district: exact rows and an estimate of distinct uuids."""
     return quality.approx_distinct_uuids_per_district(tables.alert_log(spark, folder))
 
 
 def alerts_outside_box(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed alerts per district and location status: missing, zero, outside or inside the box."""
     return quality.alerts_outside_box(tables.alert_log(spark, folder))
 
 
 def alert_publication_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per district: lag from publication to first landing, with approximate median, 90th and 99th percentiles."""
     return quality.publication_lag_quantiles(tables.alert_log(spark, folder))
 
 
 def alerts_by_grid_cell(spark: SparkSession, folder: str) -> DataFrame:
+    """seq and crawl-grid cell of every landed alert whose position lies in the box."""
     return grid_ops.alerts_by_grid_cell(tables.alert_log(spark, folder))
 
 
 def empty_grid_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Crawl-grid cells in which no landed alert lies."""
     return grid_ops.empty_grid_cells(spark, tables.alert_log(spark, folder))
 
 

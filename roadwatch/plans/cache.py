@@ -23,11 +23,13 @@ def record_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def live_records_as_of(spark: SparkSession, folder: str, as_of_ms: int | None = None) -> DataFrame:
+    """Each key's latest unexpired record at ``as_of_ms`` (default: the latest write time)."""
     writes = tables.cache_writes(spark, folder)
     return keyed.live_records(writes, _as_of(writes, as_of_ms))
 
 
 def record_remaining_ttl(spark: SparkSession, folder: str, as_of_ms: int | None = None) -> DataFrame:
+    """Every live key with its remaining lifetime in seconds, -1 without expiry."""
     writes = tables.cache_writes(spark, folder)
     at = _as_of(writes, as_of_ms)
     return keyed.remaining_ttl(keyed.live_records(writes, at), at)
@@ -41,26 +43,32 @@ def record_lookup(spark: SparkSession, folder: str, as_of_ms: int | None = None)
 
 
 def cached_result_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per cached search key: the latest stored result and how many hits it holds."""
     return keyed.cached_result_counts(tables.cache_writes(spark, folder))
 
 
 def search_cache_statistics(spark: SparkSession, folder: str) -> DataFrame:
+    """Per search key: cache hits, misses and the latest measured latency."""
     return request_log.cache_statistics(tables.search_requests(spark, folder))
 
 
 def failed_requests_per_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Per search key: requests, failed requests and the failure rate."""
     return request_log.failed_requests(tables.search_requests(spark, folder))
 
 
 def top_requested_keys(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The ten most requested search keys."""
     return request_log.top_requested_keys(tables.search_requests(spark, folder), k)
 
 
 def latency_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Latency served from the cache next to latency served by the search engine."""
     return request_log.latency_by_source(tables.search_requests(spark, folder))
 
 
 def approx_latency_quantiles_per_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Per search key and outcome: approximate 50th, 95th and 99th percentile latency."""
     return request_log.latency_quantiles(tables.search_requests(spark, folder))
 
 

@@ -9,10 +9,12 @@ from roadwatch.sources import tables
 
 
 def rejected_feed_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed elements that conforming or the uuid check rejects, with the first reason."""
     return feed.rejected_alerts(tables.feed_responses(spark, folder))
 
 
 def feed_response_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Per crawl round: responses, errors, unreadable bodies, empty cells, alerts and cells."""
     return feed.response_health(tables.feed_responses(spark, folder))
 
 

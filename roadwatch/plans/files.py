@@ -80,6 +80,7 @@ def run_incident_processing(spark: SparkSession, lines: DataFrame, out_dir: str)
 
 
 def incident_processing(spark: SparkSession, folder: str) -> DataFrame:
+    """Exported lines to incidents, written as a header-less TSV folder; invalid lines quarantined."""
     out = workspace.new_run_dir(spark, "incident_processing")
     return run_incident_processing(spark, tables.tsv_lines(spark, folder), out)
 
@@ -92,6 +93,7 @@ def run_batch_analysis(spark: SparkSession, lines: DataFrame, out_dir: str) -> D
 
 
 def batch_analysis_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Exported lines to an incidents folder and four report folders, in a new run folder."""
     out = workspace.new_run_dir(spark, "batch_analysis")
     return run_batch_analysis(spark, tables.tsv_lines(spark, folder), out)
 

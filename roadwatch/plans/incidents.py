@@ -17,6 +17,7 @@ from roadwatch.sources import tables
 
 
 def incident_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Incidents of the landed alert log (seq plus the incident columns)."""
     return inc.incidents_from_alert_log(tables.alert_log(spark, folder))
 
 
@@ -31,14 +32,17 @@ def incidents_by_district(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incidents_by_subtype(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct incidents per alert subtype."""
     return reports.incidents_by_subtype(incident_table(spark, folder))
 
 
 def incidents_by_district_subtype(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct incidents per observed pair of district and subtype."""
     return reports.incidents_by_district_subtype(incident_table(spark, folder))
 
 
 def incidents_by_street(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct incidents per street name, equal names merged across districts."""
     return reports.incidents_by_street(incident_table(spark, folder))
 
 
@@ -58,14 +62,17 @@ def report_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_streets_by_incidents(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The ten streets with the most distinct incidents."""
     return reports.top_streets(incident_table(spark, folder), k)
 
 
 def incidents_per_day_by_district(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct incidents per UTC calendar day and district."""
     return reports.incidents_per_day_by_district(incident_table(spark, folder))
 
 
 def incident_counts_per_cell(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct incidents per crawl-grid cell, as a heat map."""
     return reports.incident_counts_per_cell(incident_table(spark, folder))
 
 

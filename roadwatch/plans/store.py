@@ -34,21 +34,25 @@ def alert_store_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """One row of load totals: rows read, rows with a uuid, store duplicates removed, inserted, store size."""
     return store.ingest_totals(tables.alert_log(spark, folder), tables.stored_alerts(spark, folder))
 
 
 def append_alert_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Saved alerts then landed alerts, duplicates kept, numbered with one continuing position."""
     return store.append_batches(tables.stored_alerts(spark, folder), tables.alert_log(spark, folder))
 
 
 def oversample_alerts(spark: SparkSession, folder: str, m: int = DEFAULT_SAMPLE_SIZE,
                       seed: int = 0) -> DataFrame:
+    """Every stored alert once, plus uniform draws with replacement up to m rows."""
     out = sampling.resample(spark, tables.stored_alerts(spark, folder), "uniform", m, 1, seed)
     return out.select("draw", "position", "_id")
 
 
 def gaussian_sample_alerts(spark: SparkSession, folder: str, m: int = DEFAULT_SAMPLE_SIZE,
                            seed: int = 0) -> DataFrame:
+    """m draws of stored alerts at Gaussian positions around the middle of the store."""
     out = sampling.resample(spark, tables.stored_alerts(spark, folder), "normal", m, 1, seed)
     return out.select("draw", "position", "_id")
 
@@ -71,21 +75,25 @@ def resolve_dataset(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def search_match_all(spark: SparkSession, folder: str, dataset: str = "stored_alerts",
                      size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
+    """One page of a named dataset with no filter, ranked by _id."""
     return search.match_all(resolve_dataset(spark, folder, dataset), size)
 
 
 def search_match_type_keyword(spark: SparkSession, folder: str, tipo: str = "HAZARD",
                               dataset: str = "stored_alerts", size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
+    """One page of stored alerts whose type equals the query exactly."""
     return search.match_keyword(resolve_dataset(spark, folder, dataset), "type", tipo, size)
 
 
 def search_match_type_text(spark: SparkSession, folder: str, tipo: str = "hazard",
                            dataset: str = "stored_alerts", size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
+    """One page of stored alerts whose type shares a word with the query."""
     return search.match_text(resolve_dataset(spark, folder, dataset), "type", tipo, size)
 
 
 def search_ranked_by_relevance(spark: SparkSession, folder: str, tipo: str = "road hazard",
                                dataset: str = "stored_alerts", size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
+    """Stored alerts matching the query text on type, ordered by BM25 relevance."""
     return search.ranked_by_relevance(resolve_dataset(spark, folder, dataset), "type", tipo, size)
 
 

@@ -18,6 +18,7 @@ def _state(spark: SparkSession, job: str, folder: str, table: str) -> str:
 
 
 def streaming_feed_unpack(spark: SparkSession, folder: str) -> DataFrame:
+    """Conformed alerts of landed feed responses, unpacked as a resumable stream."""
     return jobs.run_feed_unpack(spark, folder, _state(spark, "feed_unpack", folder, "feed_responses"))
 
 
@@ -31,22 +32,27 @@ def crawl_feed_to_alert_log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def continuous_alert_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the alert log into the store, each uuid once for all time, with a TSV snapshot per batch."""
     return jobs.run_continuous_ingest(spark, folder, _state(spark, "continuous_ingest", folder, "alert_log"))
 
 
 def streaming_incidents_by_district(spark: SparkSession, folder: str) -> DataFrame:
+    """Incident counts per district, kept up to date as landed alerts stream in."""
     return jobs.run_streaming_incidents(spark, folder, _state(spark, "stream_incidents", folder, "alert_log"))
 
 
 def streaming_cache_statistics(spark: SparkSession, folder: str) -> DataFrame:
+    """Cache hits, misses and latest latency per key, kept up to date over the request stream."""
     return jobs.run_cache_statistics(spark, folder, _state(spark, "cache_statistics", folder, "search_requests"))
 
 
 def streaming_live_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Live keyed records, kept up to date from the write stream."""
     return jobs.run_live_records(spark, folder, _state(spark, "live_records", folder, "cache_writes"))
 
 
 def streaming_repeat_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """First-or-repeat flags of search requests, computed online in arrival order."""
     return jobs.run_repeat_flags(spark, folder, _state(spark, "repeat_flags", folder, "search_requests"))
 
 
