@@ -21,6 +21,17 @@ ALERT_COLUMNS = ["uuid", "type", "subtype", "street", "nearBy", "location", "pub
 STORE_COLUMNS = ["_id", *ALERT_COLUMNS, "stored_at"]
 
 
+class DuplicateKeyError(ValueError):
+    """A table that must hold each key once holds one twice."""
+
+
+def enforce_unique(df: DataFrame, key: str = "uuid") -> None:
+    """Fail when ``key`` occurs twice (null counts as a value); one aggregate, stops at the first hit."""
+    dup = df.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).limit(1).collect()
+    if dup:
+        raise DuplicateKeyError(f"{key} {dup[0][key]!r} occurs {dup[0]['n']} times")
+
+
 def load_candidates(alert_log: DataFrame) -> DataFrame:
     """The earliest landed row of every non-empty uuid."""
     return first_per_key(alert_log.where(has_uuid("uuid")), ["uuid"], ["seq"])

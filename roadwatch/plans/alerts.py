@@ -19,8 +19,19 @@ def first_alert_per_uuid(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def store_duplicate_cleanup(spark: SparkSession, folder: str) -> DataFrame:
-    """The alert store with one row per uuid: earliest stored_at, then lowest _id."""
-    return dedup.store_duplicate_cleanup(tables.stored_alerts(spark, folder))
+    """The alert store with one row per uuid: earliest stored_at, then lowest _id.
+
+    The cleaned store is written as a new store version, checked to hold
+    every uuid once, and returned as written.
+    """
+    from roadwatch import workspace
+    from roadwatch.operators import store
+
+    out = workspace.new_run_dir(spark, "store_duplicate_cleanup")
+    dedup.store_duplicate_cleanup(tables.stored_alerts(spark, folder)).write.mode("errorifexists").parquet(out)
+    written = spark.read.parquet(out)
+    store.enforce_unique(written, "uuid")
+    return written
 
 
 def exact_distinct_alerts(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,8 +23,10 @@ def load_alert_store(spark: SparkSession, alert_log: DataFrame, stored: DataFram
     """
     new_store = store.load_store(alert_log, stored)
     new_store.write.mode("errorifexists").parquet(f"{out_dir}/store")
+    written = spark.read.parquet(f"{out_dir}/store")
+    store.enforce_unique(written, "uuid")
     store.ingest_totals(alert_log, stored).write.mode("errorifexists").json(f"{out_dir}/totals")
-    return spark.read.parquet(f"{out_dir}/store")
+    return written
 
 
 def alert_store_load(spark: SparkSession, folder: str) -> DataFrame:

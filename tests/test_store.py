@@ -115,3 +115,11 @@ def test_relevance_orders_by_score(spark):
 def test_unknown_dataset_is_an_error(spark, folder):
     with pytest.raises(Exception):
         jobs.search_match_all(spark, folder, dataset="no_such_dataset").collect()
+
+
+def test_uniqueness_is_enforced(spark):
+    ok = spark.createDataFrame([("a",), ("b",), (None,)], "uuid string")
+    store.enforce_unique(ok)
+    bad = spark.createDataFrame([("a",), ("b",), ("a",)], "uuid string")
+    with pytest.raises(store.DuplicateKeyError):
+        store.enforce_unique(bad)
