@@ -81,7 +81,7 @@ def valid_flat_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return inc.valid_flat_alerts(tables.alert_log(spark, folder))
 
 
-# DuckDB statement of the incident reduction, shared by the reference SQL below.
+# DuckDB statement of the incident reduction, shared by the SQL statements below.
 INCIDENTS_CTE = """
 WITH firsts AS (
   SELECT * FROM alert_log

@@ -18,6 +18,9 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+# Layout version of stream state; a change of layout starts new state folders
+# instead of resuming ones it cannot read.
+STATE_VERSION = 1
 SUCCESS_MARKER = "_SUCCESS"
 
 
@@ -53,7 +56,7 @@ def stream_dir(spark: SparkSession, job: str, source: str) -> str:
     Restarting the same job on the same source resumes from this folder.
     """
     tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
-    return f"{shared_root(spark)}/roadwatch/streams/{job}-{tag}"
+    return f"{shared_root(spark)}/roadwatch/streams/v{STATE_VERSION}/{job}-{tag}"
 
 
 def _fs(spark: SparkSession, path: str):
