@@ -21,10 +21,18 @@ def request_key(indice: Column | str = "indice", tipo: Column | str = "tipo") ->
                     F.coalesce(col_or_name(tipo), F.lit(DEFAULT_QUERY_TYPE)))
 
 
-def record_key(id_: Column | str = "id", oid: Column | str = "_id") -> Column:
-    """``id`` when non-empty (the text "0" counts), else ``_id`` when non-empty, else null."""
+def record_key(id_: Column | str = "id", oid: Column | str = "_id", numeric_id: bool = False) -> Column:
+    """``id`` when non-empty (the text "0" counts), else ``_id`` when non-empty, else null.
+
+    With ``numeric_id`` the id column holds numbers: a zero id counts as
+    missing, as a falsy value does for the cache, and the key is its text.
+    """
     id_, oid = col_or_name(id_), col_or_name(oid)
-    return F.when(id_ != F.lit(""), id_).when(oid != F.lit(""), oid)
+    if numeric_id:
+        id_text = F.when(id_ != F.lit(0), id_.cast("string"))
+    else:
+        id_text = F.when(id_ != F.lit(""), id_)
+    return F.when(id_text.isNotNull(), id_text).when(oid != F.lit(""), oid.cast("string"))
 
 
 def is_empty_payload(payload: Column | str = "payload") -> Column:

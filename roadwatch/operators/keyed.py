@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roadwatch.functions.keys import record_key, write_accepted
 from roadwatch.operators.dedup import first_per_key
@@ -17,7 +18,8 @@ from roadwatch.operators.dedup import first_per_key
 
 def with_record_keys(writes: DataFrame) -> DataFrame:
     """Adds ``clave`` and ``accepted`` to every write."""
-    return (writes.withColumn("clave", record_key("id", "_id"))
+    numeric_id = isinstance(writes.schema["id"].dataType, T.NumericType)
+    return (writes.withColumn("clave", record_key("id", "_id", numeric_id))
             .withColumn("accepted", write_accepted("clave", "payload")))
 
 

@@ -121,3 +121,11 @@ def test_quantiles_within_rank_error(spark, folder, duck):
         for q, est in ((0.5, got[k].p50_ms), (0.95, got[k].p95_ms), (0.99, got[k].p99_ms)):
             lo, hi = sum(v < est for v in vs), sum(v <= est for v in vs)
             assert lo - 0.01 * n <= q * n <= hi + 0.01 * n
+
+
+def test_numeric_zero_id_counts_as_missing(spark):
+    w = spark.createDataFrame([(1, 0, 0, "hex", "{\"a\": 1}", 300), (2, 0, 7, "hex", "{\"a\": 1}", 300),
+                               (3, 0, None, None, "{\"a\": 1}", 300)],
+                              "seq long, ts_ms long, id long, _id string, payload string, ttl_s int")
+    got = {r.seq: r.clave for r in keyed.with_record_keys(w).collect()}
+    assert got == {1: "hex", 2: "7", 3: None}

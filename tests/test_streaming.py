@@ -131,3 +131,20 @@ def test_feed_stream_equals_batch(spark, folder, state):
     got = jobs.run_feed_unpack(spark, live, state, max_files=1)
     want = feed.conformed_alerts(spark.read.parquet(f"{folder}/feed_responses.parquet"))
     assert rows_of(got.collect()) == rows_of(want.collect())
+
+
+def test_replayed_batch_adds_nothing_and_crashed_writes_are_ignored(spark):
+    from roadwatch.streaming.ledger import BatchLedger
+    root = tempfile.mkdtemp(prefix="ledger-")
+    ledger = BatchLedger(spark, root)
+    rows = spark.createDataFrame([("a",), ("b",)], "uuid string")
+    assert ledger.write(rows, 0) is True
+    assert ledger.write(rows, 0) is False
+    assert BatchLedger(spark, root).write(rows, 0) is False
+    # An attempt that never committed: data files but no success marker.
+    crashed = f"{root}/batch={1:012d}/attempt=crashed"
+    rows.write.parquet(crashed)
+    os.remove(f"{crashed}/_SUCCESS")
+    assert sorted(r.uuid for r in BatchLedger(spark, root).read("uuid string").collect()) == ["a", "b"]
+    assert BatchLedger(spark, root).write(rows.limit(1), 1) is True
+    assert BatchLedger(spark, root).read("uuid string").count() == 3
