@@ -140,3 +140,44 @@ def consistency_checks(reports_with_total: DataFrame) -> DataFrame:
     return checks.select("check", F.col("expected").cast("bigint").alias("expected"),
                          F.col("actual").cast("bigint").alias("actual"),
                          (F.col("expected") == F.col("actual")).alias("passed"))
+
+
+def street_district_crosswalk(incidents: DataFrame) -> DataFrame:
+    """Per street and district: incidents, and the share of the street's incidents.
+
+    The street report merges equal names across districts; this shows
+    which districts a street name spans.  The window runs over the
+    aggregated (street, district) pairs, one partition per street.
+    """
+    pairs = (incidents.where(F.col("street").isNotNull())
+             .groupBy("street", "nearBy").agg(F.count(F.lit(1)).alias(TOTAL)))
+    per_street = Window.partitionBy("street")
+    return (pairs.select(F.col("street").alias("calle"), F.col("nearBy").alias("comuna"), TOTAL,
+                         F.count(F.lit(1)).over(per_street).alias("districts"),
+                         (F.col(TOTAL) / F.sum(TOTAL).over(per_street)).alias("share")))
+
+
+def incident_hotspots(incidents_with_round: DataFrame, min_z: float = 3.0, min_incidents: int = 3) -> DataFrame:
+    """Crawl-grid cells whose incident count in a round is far above the cell's usual level.
+
+    Input: incidents with ``crawl_round``.  Counts per (round, cell) are
+    compared with the cell's mean and standard deviation over all rounds
+    (rounds without incidents count as zero); a hotspot has at least
+    ``min_incidents`` incidents and a z-score of at least ``min_z``.
+    Statistics are one aggregate per cell, so no window spans the data.
+    """
+    row, col = cell_of("x_norm", "y_norm")
+    counts = (incidents_with_round.select("crawl_round", row.alias("row_idx"), col.alias("col_idx"))
+              .where(F.col("row_idx").isNotNull())
+              .groupBy("crawl_round", "row_idx", "col_idx").agg(F.count(F.lit(1)).alias(TOTAL)))
+    rounds = incidents_with_round.select(F.countDistinct("crawl_round")).scalar()
+    stats = (counts.groupBy("row_idx", "col_idx")
+             .agg(F.sum(TOTAL).alias("s"), F.sum(F.col(TOTAL) * F.col(TOTAL)).alias("ss")))
+    mean = F.col("s") / rounds
+    std = F.sqrt(F.greatest(F.col("ss") / rounds - mean * mean, F.lit(0.0)))
+    stats = stats.select("row_idx", "col_idx", mean.alias("mean_incidents"), std.alias("std_incidents"))
+    z = F.when(F.col("std_incidents") > 0,
+               (F.col(TOTAL) - F.col("mean_incidents")) / F.col("std_incidents"))
+    return (counts.join(stats, ["row_idx", "col_idx"])
+            .select("crawl_round", "row_idx", "col_idx", TOTAL, "mean_incidents", "std_incidents", z.alias("z"))
+            .where((F.col(TOTAL) >= min_incidents) & (F.col("z") >= min_z)))

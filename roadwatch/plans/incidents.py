@@ -76,6 +76,18 @@ def incident_counts_per_cell(spark: SparkSession, folder: str) -> DataFrame:
     return reports.incident_counts_per_cell(incident_table(spark, folder))
 
 
+def street_district_crosswalk(spark: SparkSession, folder: str) -> DataFrame:
+    """Per street and district: incidents and share of the street's incidents."""
+    return reports.street_district_crosswalk(incident_table(spark, folder))
+
+
+def incident_hotspots_per_round(spark: SparkSession, folder: str) -> DataFrame:
+    """Grid cells whose incidents in a crawl round are far above their usual level."""
+    log = tables.alert_log(spark, folder)
+    found = incident_table(spark, folder).join(log.select("seq", "crawl_round"), "seq")
+    return reports.incident_hotspots(found)
+
+
 def valid_flat_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Every landed row with a uuid, both coordinates and a time, flattened; no dedup."""
     return inc.valid_flat_alerts(tables.alert_log(spark, folder))
@@ -196,3 +208,13 @@ FROM alert_log
 WHERE uuid IS NOT NULL AND uuid <> '' AND location.x IS NOT NULL AND location.y IS NOT NULL
   AND pubMillis IS NOT NULL
 """
+
+STREET_DISTRICT_CROSSWALK_SQL = INCIDENTS_CTE + """
+, pairs AS (
+  SELECT street, nearBy, count(*) AS t FROM incidents WHERE street IS NOT NULL GROUP BY street, nearBy
+)
+SELECT street AS calle, nearBy AS comuna, t AS total_incidentes,
+       count(*) OVER (PARTITION BY street) AS districts,
+       t / sum(t) OVER (PARTITION BY street) AS share
+FROM pairs
+"""

@@ -121,3 +121,21 @@ def test_exact_distinct_first_changes_nothing(spark, folder):
                 .agg(F.min("seq").alias("seq")))
     via_distinct = inc.place_second_incidents(distinct)
     assert sorted(r.seq for r in direct.collect()) == sorted(r.seq for r in via_distinct.collect())
+
+
+def test_street_district_crosswalk_matches_sql(spark, folder, duck):
+    assert_same_as_sql(jobs.street_district_crosswalk(spark, folder), duck, jobs.STREET_DISTRICT_CROSSWALK_SQL)
+
+
+def test_hotspots_against_brute_force(spark):
+    # Made-up incidents: one cell busy in round 5 only, another steady in every round.
+    rows = []
+    seq = 0
+    for rnd in range(20):
+        for _ in range(1 if rnd != 5 else 12):
+            rows.append((seq, rnd, -70.84, -33.64)); seq += 1
+        for _ in range(2):
+            rows.append((seq, rnd, -70.60, -33.40)); seq += 1
+    df = spark.createDataFrame(rows, "seq long, crawl_round long, x_norm double, y_norm double")
+    got = [(r.crawl_round, r.row_idx, r.col_idx, r.total_incidentes) for r in reports.incident_hotspots(df).collect()]
+    assert got == [(5, 2, 1, 12)]
