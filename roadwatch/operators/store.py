@@ -53,7 +53,9 @@ def load_store(alert_log: DataFrame, stored: DataFrame, load_time: Column | None
     """The store after cleanup and one load: kept rows (inserted false) plus new ones (true)."""
     load_time = load_time if load_time is not None else F.current_timestamp()
     kept = store_duplicate_cleanup(stored).select(*STORE_COLUMNS, F.lit(False).alias("inserted"))
-    new = (new_alerts_to_insert(alert_log, kept)
+    # Cleanup keeps every stored uuid, so the raw uuid column is the same key set:
+    # the anti join reads one narrow column instead of re-running the cleanup window.
+    new = (new_alerts_to_insert(alert_log, stored)
            .select(new_store_id(F.col("seq")).alias("_id"), *ALERT_COLUMNS,
                    load_time.cast("timestamp").alias("stored_at"), F.lit(True).alias("inserted")))
     return kept.unionByName(new)
