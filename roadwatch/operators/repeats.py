@@ -30,7 +30,6 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -174,8 +173,9 @@ def flag_repeats(df: DataFrame, key: str = "clave", ts: str = "ts_ms", seq: str
     and are left out.
     """
     base = df.where(F.col(key).isNotNull() & F.col(ts).isNotNull())
-    # Read twice (segment sizes decide the path), so keep it instead of recomputing.
-    marked = mark_segments(base, key, ts, seq, ttl_ms).persist(StorageLevel.MEMORY_AND_DISK)
+    # Read twice (segment sizes decide the path): checkpoint once instead of recomputing
+    # its shuffles, which also keeps a lost executor from re-running them.
+    marked = workspace.checkpoint(mark_segments(base, key, ts, seq, ttl_ms))
     # Buckets of a segment are contiguous (its gaps are shorter than a bucket).
     sizes = marked.groupBy(key, "_seg").agg(F.count(F.lit(1)).alias("_n"),
                                             (F.max("_b") - F.min("_b") + 1).alias("_buckets"))
