@@ -56,11 +56,11 @@ def with_labels(alert_log: DataFrame) -> DataFrame:
 
 
 def _cells(df: DataFrame) -> DataFrame:
+    """One row per input row and level: ``level``, ``cx``, ``cy`` of the cell holding (x, y)."""
     levels = F.array(*[F.lit(s) for s in LEVELS])
-    return (df.withColumn("_size", F.explode(levels))
-            .withColumn("cx", F.floor(F.col("x") / F.col("_size")).cast("bigint"))
-            .withColumn("cy", F.floor(F.col("y") / F.col("_size")).cast("bigint"))
-            .withColumnRenamed("_size", "level"))
+    return (df.withColumn("level", F.explode(levels))
+            .withColumn("cx", F.floor(F.col("x") / F.col("level")).cast("bigint"))
+            .withColumn("cy", F.floor(F.col("y") / F.col("level")).cast("bigint")))
 
 
 def labelled_examples(alert_log: DataFrame) -> DataFrame:
@@ -72,7 +72,12 @@ def labelled_examples(alert_log: DataFrame) -> DataFrame:
 
 
 def train(examples: DataFrame) -> DataFrame:
-    """Model: level, cx, cy, label and the label's vote density in that cell."""
+    """Model: level, cx, cy, label and the label's vote density in that cell.
+
+    Each example is expanded to its cells at all levels inside one scan;
+    the partial aggregate before the shuffle folds them back to one row
+    per (cell, label) and task, so the expansion never crosses the network.
+    """
     area = F.pow(F.col("level") / F.lit(LEVELS[0]), F.lit(2))
     return (_cells(examples).groupBy("level", "cx", "cy", "label")
             .agg(F.count(F.lit(1)).alias("votes"))
