@@ -28,9 +28,21 @@ REJECT_REASONS = ("missing uuid", "missing type", "missing location", "missing x
                   "missing y", "missing pubMillis", "empty uuid")
 
 
+# An object or array body must also end with its closing bracket: the JSON
+# parser stops after the first complete value and ignores text after it.
+CLOSED_PATTERN = r"(?s)^\s*(?:\{.*\}|\[.*\]|[^\[{].*)\s*$"
+
+
+def is_valid_json(body: Column | str = "body") -> Column:
+    """True when the body parses as JSON with nothing but whitespace after it."""
+    body = col_or_name(body)
+    return F.try_parse_json(body).isNotNull() & body.rlike(CLOSED_PATTERN)
+
+
 def body_keys(body: Column | str = "body") -> Column:
-    """Top-level keys of a JSON object body; null when the body is not a readable object."""
-    return F.json_object_keys(col_or_name(body))
+    """Top-level keys of a body that is a valid JSON object; null otherwise."""
+    body = col_or_name(body)
+    return F.when(is_valid_json(body), F.json_object_keys(body))
 
 
 def alert_elements(body: Column | str = "body") -> Column:

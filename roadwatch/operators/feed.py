@@ -42,8 +42,8 @@ def rejected_alerts(responses: DataFrame) -> DataFrame:
 
 
 def unreadable_responses(responses: DataFrame) -> DataFrame:
-    """Status-200 responses whose body is null or not a JSON object."""
-    return (responses.where((F.col("status") == 200) & ff.body_keys("body").isNull())
+    """Status-200 responses whose body is null or not valid JSON."""
+    return (responses.where((F.col("status") == 200) & ~F.coalesce(ff.is_valid_json("body"), F.lit(False)))
             .select("response_id", "crawl_round", "cell_row", "cell_col", "body"))
 
 
@@ -56,7 +56,7 @@ def response_health(responses: DataFrame) -> DataFrame:
     per_round = (responses.select(
         "crawl_round", "cell_row", "cell_col",
         (~ok).alias("is_error"),
-        (ok & keys.isNull()).alias("is_unreadable"),
+        (ok & ~F.coalesce(ff.is_valid_json("body"), F.lit(False))).alias("is_unreadable"),
         (ok & keys.isNotNull() & ~has_alerts).alias("is_empty"),
         F.when(has_alerts, n_alerts).otherwise(F.lit(0)).alias("n_alerts")))
     cells = (per_round.groupBy("crawl_round", "cell_row", "cell_col")

@@ -76,7 +76,7 @@ WITH r0 AS (
   FROM (SELECT r.*, f.body FROM r0 r JOIN feed_responses f USING (response_id)) x
 )
 SELECT crawl_round, count(*) AS responses, count(*) FILTER (WHERE status <> 200) AS errors,
-       count(*) FILTER (WHERE status = 200 AND NOT is_obj) AS unreadable,
+       count(*) FILTER (WHERE status = 200 AND NOT coalesce(json_valid(body), false)) AS unreadable,
        count(*) FILTER (WHERE is_obj AND n = 0) AS empty, CAST(sum(n) AS BIGINT) AS alerts,
        count(DISTINCT (cell_row, cell_col)) AS cells
 FROM rn GROUP BY crawl_round

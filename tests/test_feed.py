@@ -70,6 +70,8 @@ def test_conforming_rules(spark):
 
 def test_health_counts(spark):
     df = _responses(spark, [(200, json.dumps({"alerts": [BASE, BASE]})), (403, "Forbidden"), (200, "{}"),
-                            (200, "not json"), (200, '{"alerts": []}')])
+                            (200, "not json"), (200, '{"alerts": []}'), (200, "[1, 2]"), (200, '{"a": 1} trailing'),
+                            (200, None)])
     r = feed.response_health(df).first()
-    assert (r.responses, r.errors, r.unreadable, r.empty, r.alerts, r.cells) == (5, 1, 1, 2, 2, 1)
+    # A valid JSON array is neither unreadable nor an empty object; trailing text is invalid JSON.
+    assert (r.responses, r.errors, r.unreadable, r.empty, r.alerts, r.cells) == (8, 1, 3, 2, 2, 1)
