@@ -1,7 +1,10 @@
-"""Text matching: word tokens as a search engine's standard analyzer splits them."""
+"""Text helpers: word tokens as a search engine's standard analyzer splits them, and NFC."""
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,3 +22,9 @@ def word_tokens(c: Column | str) -> Column:
 def shares_token(c: Column | str, query: str) -> Column:
     """True when the text and the query have a token in common; null text never matches."""
     return F.coalesce(F.arrays_overlap(word_tokens(c), word_tokens(F.lit(query))), F.lit(False))
+
+
+@F.pandas_udf("string")
+def nfc(texts: pd.Series) -> pd.Series:
+    """Unicode NFC normalization (composes decomposed accents); Spark has no built-in for it."""
+    return texts.map(lambda t: unicodedata.normalize("NFC", t) if isinstance(t, str) else t)

@@ -18,25 +18,17 @@ uuid seen several times is one example (its first row).
 
 from __future__ import annotations
 
-import unicodedata
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadwatch import workspace
+from roadwatch.functions.text import nfc
 from roadwatch.operators.dedup import first_per_key
 
 # Cell sizes in degrees, finest first.
 LEVELS = (0.002, 0.004, 0.008, 0.016, 0.032, 0.064, 0.128, 0.256, 0.512)
 
 
-@F.pandas_udf("string")
-def nfc(texts: pd.Series) -> pd.Series:
-    """Unicode NFC normalization (composes decomposed accents)."""
-    return texts.map(lambda t: unicodedata.normalize("NFC", t) if isinstance(t, str) else t)
-
-
 def district_label(near_by: Column) -> Column:
     """Normalized district label: NFC, trimmed, lower-cased; null when nothing is left."""
     label = F.lower(F.trim(nfc(near_by)))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadwatch.functions.grid import cell_of
+from roadwatch.functions.text import nfc
 
 TOTAL = "total_incidentes"
 
@@ -181,3 +182,21 @@ def incident_hotspots(incidents_with_round: DataFrame, min_z: float = 3.0, min_i
     return (counts.join(stats, ["row_idx", "col_idx"])
             .select("crawl_round", "row_idx", "col_idx", TOTAL, "mean_incidents", "std_incidents", z.alias("z"))
             .where((F.col(TOTAL) >= min_incidents) & (F.col("z") >= min_z)))
+
+
+def street_name_variants(incidents: DataFrame) -> DataFrame:
+    """Streets whose names differ only in case, spacing or Unicode form, with incidents per spelling.
+
+    The street report compares names exactly, so such spellings split one
+    street into several groups.  Names are normalized once per distinct
+    spelling (NFC, trimmed, inner spaces collapsed, lower-cased) and joined
+    back to the per-spelling counts.
+    """
+    counts = _count(incidents.where(F.col("street").isNotNull()), "street")
+    spellings = counts.select("street", F.lower(F.regexp_replace(F.trim(nfc(F.col("street"))), r"\s+", " "))
+                              .alias("normalized"))
+    per_name = Window.partitionBy("normalized")
+    joined = counts.join(spellings, "street")
+    return (joined.select("normalized", F.col("street").alias("calle"), TOTAL,
+                          F.count(F.lit(1)).over(per_name).alias("spellings"))
+            .where(F.col("spellings") > 1))

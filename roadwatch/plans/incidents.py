@@ -81,6 +81,11 @@ def street_district_crosswalk(spark: SparkSession, folder: str) -> DataFrame:
     return reports.street_district_crosswalk(incident_table(spark, folder))
 
 
+def street_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Streets whose names differ only in case, spacing or accent form, with incidents per spelling."""
+    return reports.street_name_variants(incident_table(spark, folder))
+
+
 def incident_hotspots_per_round(spark: SparkSession, folder: str) -> DataFrame:
     """Grid cells whose incidents in a crawl round are far above their usual level."""
     log = tables.alert_log(spark, folder)

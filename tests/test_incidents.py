@@ -139,3 +139,11 @@ def test_hotspots_against_brute_force(spark):
     df = spark.createDataFrame(rows, "seq long, crawl_round long, x_norm double, y_norm double")
     got = [(r.crawl_round, r.row_idx, r.col_idx, r.total_incidentes) for r in reports.incident_hotspots(df).collect()]
     assert got == [(5, 2, 1, 12)]
+
+
+def test_street_name_variants(spark):
+    # Made-up street names: one street in three spellings (case, padding, decomposed accent).
+    names = ["Av. Ñuble", "AV. ÑUBLE", " Av.  Ñuble ", "Av. Ñuble", "Calle Sola", None]
+    df = spark.createDataFrame([(n,) for n in names], "street string")
+    got = {(r.calle, r.total_incidentes, r.spellings) for r in reports.street_name_variants(df).collect()}
+    assert got == {("Av. Ñuble", 1, 4), ("AV. ÑUBLE", 1, 4), (" Av.  Ñuble ", 1, 4), ("Av. Ñuble", 1, 4)}
