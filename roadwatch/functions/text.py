@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roadwatch.functions.alerts import col_or_name
 
@@ -24,7 +25,7 @@ def shares_token(c: Column | str, query: str) -> Column:
     return F.coalesce(F.arrays_overlap(word_tokens(c), word_tokens(F.lit(query))), F.lit(False))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def nfc(texts: pd.Series) -> pd.Series:
     """Unicode NFC normalization (composes decomposed accents); Spark has no built-in for it."""
     return texts.map(lambda t: unicodedata.normalize("NFC", t) if isinstance(t, str) else t)
