@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadwatch.operators import dedup, grid_ops, quality
+from roadwatch import workspace
+from roadwatch.operators import dedup, grid_ops, imputation, quality, store
 from roadwatch.sources import tables
 
 
@@ -24,9 +25,6 @@ def store_duplicate_cleanup(spark: SparkSession, folder: str) -> DataFrame:
     The cleaned store is written as a new store version, checked to hold
     every uuid once, and returned as written.
     """
-    from roadwatch import workspace
-    from roadwatch.operators import store
-
     out = workspace.new_run_dir(spark, "store_duplicate_cleanup")
     dedup.store_duplicate_cleanup(tables.stored_alerts(spark, folder)).write.mode("errorifexists").parquet(out)
     written = spark.read.parquet(out)
@@ -160,9 +158,6 @@ WHERE NOT EXISTS (SELECT 1 FROM tagged t WHERE t.row_idx = r.row_idx AND t.col_i
 
 def district_imputation(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted district of every positioned alert that names none; held-out accuracy is saved too."""
-    from roadwatch import workspace
-    from roadwatch.operators import imputation
-
     log = tables.alert_log(spark, folder)
     examples = imputation.labelled_examples(log)
     model = imputation.train(examples)
@@ -176,6 +171,4 @@ def district_imputation(spark: SparkSession, folder: str) -> DataFrame:
 
 def district_imputation_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out accuracy of the district imputation (a random fifth of labelled uuids held out)."""
-    from roadwatch.operators import imputation
-
     return imputation.holdout_accuracy(tables.alert_log(spark, folder))
