@@ -43,6 +43,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--format", default="parquet", choices=["parquet", "json", "csv", "orc"])
     parser.add_argument("--rows", type=int, default=20, help="rows to show without --output")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
+    parser.add_argument("--ui", action="store_true", help="start Spark's web UI (off by default)")
     args = parser.parse_args(argv)
     jobs = available_jobs()
     if args.list or not args.job:
@@ -54,7 +55,8 @@ def main(argv: list[str] | None = None) -> None:
         parser.error(f"unknown job {args.job!r}; use --list")
     if not args.folder:
         parser.error("a data folder is required")
-    spark = SparkSession.builder.appName(f"roadwatch-{args.job}").getOrCreate()
+    spark = (SparkSession.builder.appName(f"roadwatch-{args.job}")
+             .config("spark.ui.enabled", "true" if args.ui else "false").getOrCreate())
     result = jobs[args.job](spark, args.folder)
     if args.output:
         result.write.mode("errorifexists").format(args.format).save(args.output)

@@ -31,6 +31,7 @@ def _responses(spark, bodies):
                                        "status int, body string")
 
 
+# A made-up feed alert; the tests vary its keys.
 BASE = {"uuid": "u", "type": "JAM", "location": {"x": -70.6, "y": -33.4}, "pubMillis": 1700000000000,
         "country": "CI", "reportDescription": "made-up text"}
 
@@ -46,6 +47,7 @@ def _with(**changes):
 
 
 def test_no_rows_from_errors_or_empty_bodies(spark):
+    # Made-up responses: an error, empty bodies, no body, HTML and a body cut short.
     df = _responses(spark, [(500, json.dumps({"alerts": [BASE]})), (200, "{}"), (200, '{"alerts": []}'),
                             (200, None), (200, "<html>"), (200, '{"alerts": [{"uuid": "x"')])
     assert feed.conformed_alerts(df).count() == 0

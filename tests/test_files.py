@@ -34,6 +34,7 @@ def _lines(spark, lines):
 
 
 def test_line_parsing_rules(spark):
+    # Made-up export lines with deliberate dirt: bad numbers, short and long rows, stray CRs.
     lines = [
         "uuid\ttype\tsubtype\tstreet\tnearBy\tlocation.x\tlocation.y\tpubMillis\r",
         'u1\tJAM\t\t"Calle A\tNorte"\tD\t-70.5\t-33.4\t1700000000000\r',
@@ -87,6 +88,7 @@ def test_report_folders_are_written(spark, folder):
 
 
 def test_json_reader_reports_bad_files(spark):
+    # Made-up alert files: one readable, one deliberately cut short, one empty.
     root = tempfile.mkdtemp(prefix="json-")
     with open(os.path.join(root, "good.json"), "w", encoding="utf-8") as f:
         f.write('{"seq": 1, "uuid": "a", "nearBy": "Ñuñoa", "location": {"x": 1.0, "y": null}}\n')
@@ -102,6 +104,7 @@ def test_json_reader_reports_bad_files(spark):
 
 
 def test_json_array_reader_skips_null_elements(spark):
+    # Made-up array files; the second is deliberately cut short.
     root = tempfile.mkdtemp(prefix="arr-")
     with open(os.path.join(root, "a.json"), "w", encoding="utf-8") as f:
         f.write('[\n  {"uuid": "a"},\n  null,\n  {"uuid": "b", "location": {"x": 1, "y": 2}}\n]')
@@ -121,6 +124,7 @@ def test_publish_replaces_the_catalog_table(spark, folder):
 
 
 def test_raw_tsv_mode_splits_plainly(spark):
+    # Made-up TSV file with an extra field, a quoted tab and a short row.
     root = tempfile.mkdtemp(prefix="raw-")
     with open(os.path.join(root, "a.tsv"), "w", encoding="utf-8") as f:
         f.write("uuid\ttype\tsubtype\tstreet\tnearBy\tlocation.x\tlocation.y\tpubMillis\r\n")
