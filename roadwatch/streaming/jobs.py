@@ -60,11 +60,14 @@ def run_feed_unpack(spark: SparkSession, folder: str, state_dir: str,
 # -- alert log -> alert store ------------------------------------------------------------
 
 def run_continuous_ingest(spark: SparkSession, folder: str, state_dir: str,
-                          max_files: int | None = None, compact_every: int = 20) -> DataFrame:
+                          max_files: int | None = None, compact_every: int = 20,
+                          snapshot_every: int = 1) -> DataFrame:
     """Insert each unseen uuid once, for all time, and refresh a TSV snapshot after every batch.
 
     The starting store is ``stored_alerts`` of ``folder`` reduced to one
-    row per uuid; it is written once as the ledger's base.
+    row per uuid; it is written once as the ledger's base.  A snapshot
+    rewrites the whole store, so a large store may take one every
+    ``snapshot_every`` batches instead.
     """
     base = BatchLedger(spark, f"{state_dir}/base")
     inserted = BatchLedger(spark, f"{state_dir}/inserted", compact_every=compact_every)
@@ -86,7 +89,7 @@ def run_continuous_ingest(spark: SparkSession, folder: str, state_dir: str,
             inserted.write(new.select(store.new_store_id(F.col("seq")).alias("_id"), *store.ALERT_COLUMNS,
                                       F.current_timestamp().alias("stored_at"),
                                       F.lit(True).alias("inserted")), batch_id)
-        if snapshots.committed(batch_id) is None:
+        if (batch_id + 1) % snapshot_every == 0 and snapshots.committed(batch_id) is None:
             flat = current_store(batch_id + 1).select(
                 "uuid", "type", "subtype", "street", "nearBy",
                 F.col("location.x").alias("x"), F.col("location.y").alias("y"), "pubMillis")
