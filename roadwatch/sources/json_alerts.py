@@ -71,4 +71,7 @@ def unreadable_array_files(spark: SparkSession, path: str) -> DataFrame:
     """Array files that are empty or not a readable JSON array."""
     files = spark.read.text(path, wholetext=True).withColumn("file", F.input_file_name())
     ok = F.json_array_length("value").isNotNull()
-    return files.where(~ok | F.col("value").isNull()).select("file")
+    broken = files.where(~ok | F.col("value").isNull()).select("file")
+    # File sources skip zero-length files, so empty ones come from the folder listing.
+    empty = [(p,) for p, size in workspace.list_files(spark, path) if size == 0]
+    return broken.unionByName(spark.createDataFrame(empty, "file string"))

@@ -110,10 +110,11 @@ def test_json_array_reader_skips_null_elements(spark):
         f.write('[\n  {"uuid": "a"},\n  null,\n  {"uuid": "b", "location": {"x": 1, "y": 2}}\n]')
     with open(os.path.join(root, "b.json"), "w", encoding="utf-8") as f:
         f.write('[{"uuid": "c"}, ')
+    open(os.path.join(root, "c.json"), "w").close()
     got = sorted((r.position, r.uuid) for r in json_alerts.read_json_array(spark, root).collect())
     assert got == [(0, "a"), (2, "b")]
-    bad = [os.path.basename(r.file) for r in json_alerts.unreadable_array_files(spark, root).collect()]
-    assert bad == ["b.json"]
+    bad = sorted(os.path.basename(r.file) for r in json_alerts.unreadable_array_files(spark, root).collect())
+    assert bad == ["b.json", "c.json"]
 
 
 def test_publish_replaces_the_catalog_table(spark, folder):
