@@ -147,3 +147,9 @@ def test_street_name_variants(spark):
     df = spark.createDataFrame([(n,) for n in names], "street string")
     got = {(r.calle, r.total_incidentes, r.spellings) for r in reports.street_name_variants(df).collect()}
     assert got == {("Av. Ñuble", 1, 4), ("AV. ÑUBLE", 1, 4), (" Av.  Ñuble ", 1, 4), ("Av. Ñuble", 1, 4)}
+
+
+def test_duplicate_keys_on_edge_rows(edge_log):
+    from roadwatch.operators.dedup import duplicate_key_report
+    got = {r.uuid: (list(r.seqs), r["count"]) for r in duplicate_key_report(edge_log).collect()}
+    assert got == {"a": ([1, 2, 5], 3), "f": ([10, 11], 2)}
