@@ -23,6 +23,8 @@ from roadwatch import workspace
 
 
 class BatchLedger:
+    """Per-batch output folders under ``root`` in one file format (see the module description)."""
+
     def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet",
                  compact_every: int | None = None):
         self.spark = spark
