@@ -31,6 +31,18 @@ DEFAULT_SAMPLE_SIZE = 10000
 # Name under which the incident dataset is published in the catalog.
 INCIDENT_DATASET = "hazards"
 
+# Folder names of the batch analysis outputs, as downstream readers expect them:
+# the exported alert snapshot and the processed incidents.
+SNAPSHOT_FOLDER = "eventos_limpios"
+INCIDENTS_FOLDER = "eventos_procesados"
+# Folder of each count report: by district, by subtype, by district and subtype, by street.
+REPORT_FOLDERS = {
+    "comuna": "incidentes_por_comuna",
+    "tipo": "incidentes_por_tipo",
+    "comuna_y_tipo": "incidentes_por_comuna_y_tipo",
+    "calle": "incidentes_por_calle",
+}
+
 # Alert fields in feed order, and the flat export header.
 ALERT_FIELDS = ("uuid", "type", "subtype", "street", "nearBy", "location", "pubMillis")
 FLAT_FIELDS = ("uuid", "type", "subtype", "street", "nearBy", "x", "y", "pubMillis")

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadwatch.config import REPORT_FOLDERS
 from roadwatch.functions.grid import cell_of
 from roadwatch.functions.text import nfc
 
@@ -31,13 +32,6 @@ REPORT_COLUMNS = {
     "comuna_y_tipo": ("comuna", "tipo_incidente", TOTAL),
     "calle": ("calle", TOTAL),
 }
-# Folder name of each written report.
-REPORT_FOLDERS = {
-    "comuna": "incidentes_por_comuna",
-    "tipo": "incidentes_por_tipo",
-    "comuna_y_tipo": "incidentes_por_comuna_y_tipo",
-    "calle": "incidentes_por_calle",
-}
 
 
 def _count(df: DataFrame, *keys: str) -> DataFrame:

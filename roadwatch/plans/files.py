@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadwatch import schemas, workspace
-from roadwatch.config import INCIDENT_DATASET
+from roadwatch.config import INCIDENT_DATASET, INCIDENTS_FOLDER, SNAPSHOT_FOLDER
 from roadwatch.functions.alerts import all_alert_fields_null, empty_to_null
 from roadwatch.operators import incidents as inc
 from roadwatch.operators import reports
@@ -74,9 +74,9 @@ def incidents_from_lines(lines: DataFrame) -> DataFrame:
 
 def run_incident_processing(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
     """Write incidents (header-less TSV) and quarantined lines; return the incidents read back."""
-    tsv.write_headerless(incidents_from_lines(lines), f"{out_dir}/eventos_procesados")
+    tsv.write_headerless(incidents_from_lines(lines), f"{out_dir}/{INCIDENTS_FOLDER}")
     tsv.invalid_lines(lines).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
-    return tsv.read_headerless(spark, f"{out_dir}/eventos_procesados", schemas.INCIDENT)
+    return tsv.read_headerless(spark, f"{out_dir}/{INCIDENTS_FOLDER}", schemas.INCIDENT)
 
 
 def incident_processing(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,8 +114,8 @@ def flatten_store(stored: DataFrame) -> DataFrame:
 def alert_store_tsv_export(spark: SparkSession, folder: str) -> DataFrame:
     """Export the whole store as one TSV snapshot; return the snapshot read back."""
     out = workspace.new_run_dir(spark, "alert_store_tsv_export")
-    tsv.write_alert_snapshot(flatten_store(tables.stored_alerts(spark, folder)), f"{out}/eventos_limpios")
-    return tsv.read_alert_snapshot(spark, f"{out}/eventos_limpios")
+    tsv.write_alert_snapshot(flatten_store(tables.stored_alerts(spark, folder)), f"{out}/{SNAPSHOT_FOLDER}")
+    return tsv.read_alert_snapshot(spark, f"{out}/{SNAPSHOT_FOLDER}")
 
 
 def store_incident_reports(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,7 +126,7 @@ def store_incident_reports(spark: SparkSession, folder: str) -> DataFrame:
     """
     out = workspace.new_run_dir(spark, "store_incident_reports")
     stored = tables.stored_alerts(spark, folder)
-    tsv.write_alert_snapshot(flatten_store(stored), f"{out}/eventos_limpios")
+    tsv.write_alert_snapshot(flatten_store(stored), f"{out}/{SNAPSHOT_FOLDER}")
     flat = stored.select("stored_at", "_id", *[empty_to_null(c).alias(c) for c in
                                                ("uuid", "type", "subtype", "street", "nearBy")],
                          F.col("location.x").alias("x"), F.col("location.y").alias("y"), "pubMillis")
@@ -136,8 +136,8 @@ def store_incident_reports(spark: SparkSession, folder: str) -> DataFrame:
     incidents = (first_per_key(timed, ["x", "y", "timestamp"], ["stored_at", "_id"])
                  .select("uuid", "subtype", "street", "nearBy", F.col("x").alias("x_norm"),
                          F.col("y").alias("y_norm"), "timestamp"))
-    tsv.write_headerless(incidents, f"{out}/eventos_procesados")
-    written = tsv.read_headerless(spark, f"{out}/eventos_procesados", schemas.INCIDENT)
+    tsv.write_headerless(incidents, f"{out}/{INCIDENTS_FOLDER}")
+    written = tsv.read_headerless(spark, f"{out}/{INCIDENTS_FOLDER}", schemas.INCIDENT)
     write_report_folders(reports.all_reports(written), out)
     return read_report_folders(spark, out)
 
