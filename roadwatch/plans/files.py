@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from roadwatch import schemas, workspace
 from roadwatch.config import INCIDENT_DATASET, INCIDENTS_FOLDER, SNAPSHOT_FOLDER
-from roadwatch.functions.alerts import all_alert_fields_null, empty_to_null
+from roadwatch.functions.alerts import all_alert_fields_null, empty_to_null, is_valid_flat
 from roadwatch.operators import incidents as inc
 from roadwatch.operators import reports
 from roadwatch.operators.dedup import first_per_key
@@ -130,8 +130,7 @@ def store_incident_reports(spark: SparkSession, folder: str) -> DataFrame:
     flat = stored.select("stored_at", "_id", *[empty_to_null(c).alias(c) for c in
                                                ("uuid", "type", "subtype", "street", "nearBy")],
                          F.col("location.x").alias("x"), F.col("location.y").alias("y"), "pubMillis")
-    valid = flat.where(F.col("uuid").isNotNull() & F.col("x").isNotNull() & F.col("y").isNotNull()
-                       & F.col("pubMillis").isNotNull())
+    valid = flat.where(is_valid_flat())
     timed = valid.withColumn("timestamp", F.expr("pubMillis div 1000"))
     incidents = (first_per_key(timed, ["x", "y", "timestamp"], ["stored_at", "_id"])
                  .select("uuid", "subtype", "street", "nearBy", F.col("x").alias("x_norm"),

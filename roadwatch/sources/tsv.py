@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from roadwatch import schemas
 from roadwatch.config import FLAT_FIELDS, TSV_HEADER
 from roadwatch.functions import tsv as tsvf
+from roadwatch.functions.alerts import is_valid_flat
 
 # Writer and reader options shared by every TSV this package writes.
 TSV_OPTIONS = {
@@ -95,6 +96,4 @@ def invalid_lines(lines: DataFrame) -> DataFrame:
 
 def valid_parsed_lines(lines: DataFrame) -> DataFrame:
     """Parsed lines with a uuid, both coordinates and a time (empty uuid is already null)."""
-    return (parse_lines(lines)
-            .where(F.col("uuid").isNotNull() & F.col("x").isNotNull() & F.col("y").isNotNull()
-                   & F.col("pubMillis").isNotNull()))
+    return parse_lines(lines).where(is_valid_flat())
