@@ -65,6 +65,11 @@ def mark_segments(df: DataFrame, key: str, ts: str, seq: str, ttl_ms: int) -> Da
     summary = b.groupBy(key, "_b").agg(F.max(start_key).alias("_bucket_start"))
     carried = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.withColumn("_carry", F.max("_bucket_start").over(carried)).drop("_bucket_start")
+    # The carry window leaves the summary hash-partitioned by key alone, and Spark would
+    # accept that for a join on (key, bucket) and ship a hot key's rows to one task.
+    # Partitioning it on both columns keeps the join (and everything after it) spread
+    # over buckets.
+    summary = summary.repartition(key, "_b")
     b = b.join(summary, [key, "_b"], "left")
     return (b.withColumn("_seg", F.coalesce(F.col("_seg_here"), F.col("_carry")).getField("s"))
             .drop("_seg_here", "_carry"))
@@ -176,10 +181,17 @@ def flag_repeats(df: DataFrame, key: str = "clave", ts: str = "ts_ms", seq: str
     # Read twice (segment sizes decide the path): checkpoint once instead of recomputing
     # its shuffles, which also keeps a lost executor from re-running them.
     marked = workspace.checkpoint(mark_segments(base, key, ts, seq, ttl_ms))
+    # Rows of one bucket are less than a lifetime apart, so a segment can only start at a
+    # bucket's first row: every bucket lies in one segment.  Sizes are therefore summed
+    # per bucket and attached per (key, bucket); joining them on (key, segment) instead
+    # would send a never-quiet hot key, one segment, to a single task.
+    per_bucket = marked.groupBy(key, "_b").agg(F.max("_seg").alias("_seg"), F.count(F.lit(1)).alias("_nb"))
     # Buckets of a segment are contiguous (its gaps are shorter than a bucket).
-    sizes = marked.groupBy(key, "_seg").agg(F.count(F.lit(1)).alias("_n"),
-                                            (F.max("_b") - F.min("_b") + 1).alias("_buckets"))
-    marked = marked.join(sizes, [key, "_seg"])
+    sizes = per_bucket.groupBy(key, "_seg").agg(F.sum("_nb").alias("_n"),
+                                                (F.max("_b") - F.min("_b") + 1).alias("_buckets"))
+    bucket_sizes = (per_bucket.join(sizes, [key, "_seg"]).select(key, "_b", "_n", "_buckets")
+                    .repartition(key, "_b"))
+    marked = marked.join(bucket_sizes, [key, "_b"])
     small = _fold_small(marked.where(F.col("_n") <= max_group_rows), key, ts, seq, ttl_ms, keep)
     large_rows = marked.where(F.col("_n") > max_group_rows)
     longest = sizes.where(F.col("_n") > max_group_rows).agg(F.max("_buckets")).first()[0]
