@@ -75,6 +75,26 @@ def mark_segments(df: DataFrame, key: str, ts: str, seq: str, ttl_ms: int) -> Da
             .drop("_seg_here", "_carry"))
 
 
+def attach_segment_sizes(marked: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Adds ``_n`` (rows) and ``_buckets`` (buckets spanned) of each row's segment.
+
+    Returns the rows with their sizes, and the size table (one row per segment).
+
+    Rows of one bucket are less than a lifetime apart, so a segment can only
+    start at a bucket's first row: every bucket lies in one segment.  Sizes
+    are therefore summed per bucket and attached per (key, bucket); joining
+    them on (key, segment) instead would send a never-quiet hot key, one
+    segment, to a single task.
+    """
+    per_bucket = marked.groupBy(key, "_b").agg(F.max("_seg").alias("_seg"), F.count(F.lit(1)).alias("_nb"))
+    # Buckets of a segment are contiguous (its gaps are shorter than a bucket).
+    sizes = per_bucket.groupBy(key, "_seg").agg(F.sum("_nb").alias("_n"),
+                                                (F.max("_b") - F.min("_b") + 1).alias("_buckets"))
+    bucket_sizes = (per_bucket.join(sizes, [key, "_seg"]).select(key, "_b", "_n", "_buckets")
+                    .repartition(key, "_b"))
+    return marked.join(bucket_sizes, [key, "_b"]), sizes
+
+
 def _fold_schema(df: DataFrame, cols: Sequence[str]) -> T.StructType:
     fields = [df.schema[c] for c in cols]
     return T.StructType(fields + [T.StructField("repeat", T.BooleanType(), False)])
@@ -181,17 +201,7 @@ def flag_repeats(df: DataFrame, key: str = "clave", ts: str = "ts_ms", seq: str
     # Read twice (segment sizes decide the path): checkpoint once instead of recomputing
     # its shuffles, which also keeps a lost executor from re-running them.
     marked = workspace.checkpoint(mark_segments(base, key, ts, seq, ttl_ms))
-    # Rows of one bucket are less than a lifetime apart, so a segment can only start at a
-    # bucket's first row: every bucket lies in one segment.  Sizes are therefore summed
-    # per bucket and attached per (key, bucket); joining them on (key, segment) instead
-    # would send a never-quiet hot key, one segment, to a single task.
-    per_bucket = marked.groupBy(key, "_b").agg(F.max("_seg").alias("_seg"), F.count(F.lit(1)).alias("_nb"))
-    # Buckets of a segment are contiguous (its gaps are shorter than a bucket).
-    sizes = per_bucket.groupBy(key, "_seg").agg(F.sum("_nb").alias("_n"),
-                                                (F.max("_b") - F.min("_b") + 1).alias("_buckets"))
-    bucket_sizes = (per_bucket.join(sizes, [key, "_seg"]).select(key, "_b", "_n", "_buckets")
-                    .repartition(key, "_b"))
-    marked = marked.join(bucket_sizes, [key, "_b"])
+    marked, sizes = attach_segment_sizes(marked, key)
     small = _fold_small(marked.where(F.col("_n") <= max_group_rows), key, ts, seq, ttl_ms, keep)
     large_rows = marked.where(F.col("_n") > max_group_rows)
     longest = sizes.where(F.col("_n") > max_group_rows).agg(F.max("_buckets")).first()[0]

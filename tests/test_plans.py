@@ -76,3 +76,42 @@ def test_aggregates_are_partial_before_the_shuffle(spark, folder, capsys):
 def test_single_partition_detection_sees_global_aggregates(spark, folder, capsys):
     feeders = single_partition_inputs(plan_of(store.ingest_totals(spark, folder), capsys))
     assert feeders and all(f.startswith("HashAggregate") for f in feeders)
+
+
+def _hash_exchanges(plan: str) -> list[tuple[str, str]]:
+    """(hash keys, producing operator) of every hash-partitioning exchange in a physical plan.
+
+    The producer is the first operator below the exchange that is not a filter or projection.
+    """
+    lines = plan.splitlines()
+    out = []
+    for i, line in enumerate(lines):
+        m = re.search(r"Exchange hashpartitioning\(([^)]*?), \d+\)", line)
+        if not m:
+            continue
+        j = i + 1
+        while j < len(lines) and lines[j].strip(" +-:*()0123456789").startswith(("Filter", "Project")):
+            j += 1
+        if j < len(lines):
+            out.append((m.group(1), lines[j].strip(" +-:*()0123456789")))
+    return out
+
+
+def test_lifetime_fold_never_hashes_raw_rows_on_the_key_alone(spark):
+    from pyspark.sql import functions as F
+
+    from roadwatch.operators import repeats
+    # Made-up requests: one never-quiet hot key (one segment) and a few small keys.
+    hot = spark.range(3000).select(F.concat(F.lit("hot"), (F.col("id") % 1).cast("string")).alias("clave"),
+                                   (F.col("id") * 10_000).alias("ts_ms"), F.col("id").alias("seq"))
+    rest = spark.range(300).select(F.concat(F.lit("k"), (F.col("id") % 7).cast("string")).alias("clave"),
+                                   (F.col("id") * 97_000).alias("ts_ms"), (F.col("id") + 10_000).alias("seq"))
+    marked = repeats.mark_segments(hot.unionByName(rest), "clave", "ts_ms", "seq", 300_000)
+    joined, _ = repeats.attach_segment_sizes(marked, "clave")
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    exchanges = _hash_exchanges(plan)
+    assert exchanges
+    for keys, feeder in exchanges:
+        if "_b#" not in keys:
+            # Shuffles that ignore the time bucket may only move per-bucket summaries.
+            assert "Aggregate" in feeder, (keys, feeder)
