@@ -5,11 +5,14 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from roadwatch.llm import bpe, sharding
+from roadwatch.llm import bpe, labelled, quality, sharding, toxicity
 from roadwatch.sources.tables import read_table
 
 SHARD_BYTES = 64 * 1024 * 1024
+# Most labelled documents that a classifier is fitted to.
+TRAINING_ROWS = 12_000
 
 
 def byte_bpe_vocabulary() -> str:
@@ -25,3 +28,21 @@ def bpe_token_digests(spark: SparkSession, folder: str) -> DataFrame:
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The shard of every document, with at most 64 MiB of text in a shard."""
     return sharding.assign_shards(read_table(spark, folder, "documents"), SHARD_BYTES)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document; a third of the labelled rows, by hash, is held out of training."""
+    docs, folds, fold = read_table(spark, folder, "documents"), 3, 1
+    train = labelled.training_texts(docs, read_table(spark, folder, "labels"), "toxic", folds, fold, TRAINING_ROWS)
+    scored = toxicity.score_column(docs, toxicity.fit_lexicon(train), "text", ["doc_id"])
+    return scored.select("doc_id", labelled.held_out("doc_id", folds, fold).alias("held_out"), "score",
+                         F.when(F.col("score") >= 0.7, 1).otherwise(0).alias("predicted"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document; a fifth of the labelled rows, by hash, is held out of training."""
+    docs, folds, fold = read_table(spark, folder, "documents"), 5, 0
+    train = labelled.training_texts(docs, read_table(spark, folder, "labels"), "quality", folds, fold, TRAINING_ROWS)
+    scored = quality.score_column(docs, quality.fit_documents(train), "text", ["doc_id"])
+    return scored.select("doc_id", labelled.held_out("doc_id", folds, fold).alias("held_out"), "score",
+                         F.when(F.col("score") >= 0.3, 1).otherwise(0).alias("predicted"))
