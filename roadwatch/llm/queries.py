@@ -7,12 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.llm import bpe, labelled, quality, sharding, toxicity
+from roadwatch.llm import bpe, labelled, languages, quality, sharding, toxicity
 from roadwatch.sources.tables import read_table
 
 SHARD_BYTES = 64 * 1024 * 1024
 # Most labelled documents that a classifier is fitted to.
 TRAINING_ROWS = 12_000
+LANGUAGE_ROWS = 6_000
 
 
 def byte_bpe_vocabulary() -> str:
@@ -46,3 +47,13 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     scored = quality.score_column(docs, quality.fit_documents(train), "text", ["doc_id"])
     return scored.select("doc_id", labelled.held_out("doc_id", folds, fold).alias("held_out"), "score",
                          F.when(F.col("score") >= 0.3, 1).otherwise(0).alias("predicted"))
+
+
+def language_model(spark: SparkSession, folder: str) -> languages.TextModel:
+    """Trigram model of the languages that the documents are labelled with."""
+    return languages.fit_text_model(languages.training_texts(read_table(spark, folder, "documents"), LANGUAGE_ROWS))
+
+
+def page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every crawled page from its text, markup, address and host."""
+    return languages.identify_pages(read_table(spark, folder, "pages"), language_model(spark, folder))

@@ -31,8 +31,8 @@ LOOKALIKES = {
     "z": "źżžᴢ",
 }
 PREFIX_LENGTHS = (4, 5, 6, 7)
-# Least log-likelihood ratio at which a word counts as linked to the label (about one in a million by chance).
-LEAST_EVIDENCE = 24.0
+# Least log-likelihood ratio at which a word counts as linked to the label (about one in 15,000 by chance).
+LEAST_EVIDENCE = 16.0
 # A phrase is harmless if at most this part of the documents that hold it are toxic.
 HARMLESS_SHARE = 0.2
 LEAST_PHRASE_ROWS = 5
