@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.llm import bpe, labelled, languages, quality, sharding, toxicity
+from roadwatch.llm import bpe, labelled, languages, ngram_join, quality, sharding, toxicity
 from roadwatch.sources.tables import read_table
 
 SHARD_BYTES = 64 * 1024 * 1024
@@ -57,3 +57,8 @@ def language_model(spark: SparkSession, folder: str) -> languages.TextModel:
 def page_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every crawled page from its text, markup, address and host."""
     return languages.identify_pages(read_table(spark, folder, "pages"), language_model(spark, folder))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose 3-word shingles have a Jaccard similarity of 90 per cent or more."""
+    return ngram_join.similar_groups(read_table(spark, folder, "documents"), width=3, percent=90)
