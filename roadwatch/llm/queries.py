@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.llm import bpe, labelled, languages, ngram_join, quality, sharding, toxicity
+from roadwatch.llm import bpe, labelled, languages, ngram_join, quality, repeats, sharding, toxicity
 from roadwatch.sources.tables import read_table
 
 SHARD_BYTES = 64 * 1024 * 1024
@@ -62,3 +62,8 @@ def page_languages(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose 3-word shingles have a Jaccard similarity of 90 per cent or more."""
     return ngram_join.similar_groups(read_table(spark, folder, "documents"), width=3, percent=90)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the strings of 200 bytes that occur more than once."""
+    return repeats.removal_digests(read_table(spark, folder, "documents"), length=200)
