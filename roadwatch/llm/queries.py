@@ -7,13 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.llm import bpe, labelled, languages, ngram_join, quality, repeats, sharding, toxicity
+from roadwatch.llm import bpe, labelled, languages, mixing, ngram_join, quality, repeats, sharding, toxicity
 from roadwatch.sources.tables import read_table
 
 SHARD_BYTES = 64 * 1024 * 1024
 # Most labelled documents that a classifier is fitted to.
 TRAINING_ROWS = 12_000
 LANGUAGE_ROWS = 6_000
+# Wanted shares of the tokens of good, poor and toxic documents.
+DOMAIN_SHARES = [0.95, 0.045, 0.005]
 
 
 def byte_bpe_vocabulary() -> str:
@@ -67,3 +69,16 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the strings of 200 bytes that occur more than once."""
     return repeats.removal_digests(read_table(spark, folder, "documents"), length=200)
+
+
+def domain_labels(spark: SparkSession, folder: str, docs: DataFrame) -> DataFrame:
+    """A bounded sample of labelled texts with domain 0 (good), 1 (poor) or 2 (toxic)."""
+    domain = F.when(F.col("toxic") == 1, 2).when(F.col("quality") == 0, 1).otherwise(0)
+    return labelled.training_texts(docs, read_table(spark, folder, "labels").select("doc_id", domain.alias("domain")),
+                                   "domain", folds=1, fold=1, max_rows=TRAINING_ROWS)
+
+
+def document_mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """The rate of every document that brings good, poor and toxic tokens to their wanted shares."""
+    docs = read_table(spark, folder, "documents")
+    return mixing.document_rates(docs, domain_labels(spark, folder, docs), DOMAIN_SHARES)
