@@ -87,17 +87,18 @@ def _cuts(count: int) -> np.ndarray:
 
 
 def _text_nodes(docs: DataFrame, key: str, text: str, width: int) -> DataFrame:
-    """Per row its key ``k``, set size ``n``, ``node`` and the hash ``h`` of its text."""
+    """Per row its key ``k``, set size ``n``, ``node``, the hash ``h`` of its text and that of key and text, ``g``."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [(len(s), node_of(s)) for s in shingle_sets(batch.column("text"), width)]
             sizes, nodes = (np.array([f[i] for f in found], np.int64) for i in (0, 1))
-            yield pa.RecordBatch.from_arrays([batch.column("k"), pa.array(sizes), pa.array(nodes), batch.column("h")],
-                                             ["k", "n", "node", "h"])
+            yield pa.RecordBatch.from_arrays([batch.column("k"), pa.array(sizes), pa.array(nodes), batch.column("h"), batch.column("g")],
+                                             ["k", "n", "node", "h", "g"])
 
-    rows = docs.select(F.col(key).alias("k"), F.col(text).alias("text"), F.xxhash64(text).alias("h"))
-    return rows.mapInArrow(scan, f"k {docs.schema[key].dataType.simpleString()}, n long, node long, h long")
+    rows = docs.select(F.col(key).alias("k"), F.col(text).alias("text"), F.xxhash64(text).alias("h"),
+                       F.xxhash64(key, text).alias("g"))
+    return rows.mapInArrow(scan, f"k {docs.schema[key].dataType.simpleString()}, n long, node long, h long, g long")
 
 
 def _candidate_ties(docs: DataFrame, text: str, width: int, percent: int) -> DataFrame:
@@ -191,15 +192,8 @@ def _search_blocks(members: DataFrame, width: int, percent: int) -> DataFrame:
     return dealt.groupBy("large", "block", "a", "b").applyInPandas(search, "u long, v long")
 
 
-def similar_groups(docs: DataFrame, width: int, percent: int, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per row its key, ``n_shingles`` and ``component_id``.
-
-    Two rows link when their sets of distinct ``width``-word shingles have a
-    Jaccard similarity of at least ``percent`` per cent; ``component_id`` is the
-    smallest key that links lead to, the row's own included.  A text with fewer
-    words is one shingle.  A null or blank text has no shingle and no link.  Rows
-    with a null key take part; a group of nothing else has a null id.
-    """
+def _grouped(docs: DataFrame, width: int, percent: int, key: str, text: str) -> DataFrame:
+    """The rows of ``_text_nodes`` with the ``root`` node of their group and its smallest key, ``component_id``."""
     rows = saved(_text_nodes(docs, key, text, width), "shingle-nodes")
     ties = saved(connected_components(_candidate_ties(docs, text, width, percent)), "shingle-clusters")
     clusters = ties.select(F.col("u").alias("node"), F.col("root").alias("cluster")).unionByName(
@@ -213,7 +207,39 @@ def similar_groups(docs: DataFrame, width: int, percent: int, key: str = "doc_id
         links.withColumnRenamed("u", "node"), "node", "left").withColumn("root", F.coalesce("root", "node"))
     named = saved(named, "shingle-named")
     groups = named.groupBy("root").agg(F.min("least").alias("component_id"))
-    names = saved(named.join(groups, "root").select("node", "component_id"), "shingle-names")
-    found = rows.join(names, "node", "left")
-    return found.select(F.col("k").alias(key), F.col("n").alias("n_shingles"),
-                        F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("k")).alias("component_id"))
+    return rows.join(saved(named.join(groups, "root").select("node", "root", "component_id"), "shingle-names"), "node", "left")
+
+
+def similar_groups(docs: DataFrame, width: int, percent: int, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Per row its key, ``n_shingles`` and ``component_id``.
+
+    Two rows link when their sets of distinct ``width``-word shingles have a
+    Jaccard similarity of at least ``percent`` per cent; ``component_id`` is the
+    smallest key that links lead to, the row's own included.  A text with fewer
+    words is one shingle.  A null or blank text has no shingle and no link.  Rows
+    with a null key take part; a group of nothing else has a null id.
+    """
+    return _grouped(docs, width, percent, key, text).select(
+        F.col("k").alias(key), F.col("n").alias("n_shingles"),
+        F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("k")).alias("component_id"))
+
+
+def one_per_group(docs: DataFrame, width: int, percent: int, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The rows without those similar to another one, columns unchanged.
+
+    Of each group of ``similar_groups`` the row with the smallest key stays
+    (null keys first, ties by text hash).  Null and blank texts have no group
+    and all stay.
+    """
+    rows = saved(_grouped(docs, width, percent, key, text).where("n > 0").select("root", "k", "g"), "shingle-groups")
+    first = saved(rows.groupBy("root").agg(F.min(F.struct("k", "g")).alias("first"), F.count("*").alias("n")), "shingle-first")
+    dropped = saved(rows.join(first.where("n > 1").select("root", F.col("first.g").alias("kept")), "root")
+                    .where("g <> kept").select("g").distinct(), "shingle-dropped")
+    whole = docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64(key, text).alias("g"))
+    kept = whole.join(dropped, "g", "left_anti")
+    # Rows repeated with key and text cannot be told apart by either.
+    repeated = saved(rows.groupBy("g").count().where("count > 1").join(dropped, "g", "left_anti").select("g"), "shingle-repeated")
+    if not repeated.isEmpty():
+        once = kept.join(repeated, "g").groupBy("g").agg(F.first("row").alias("row"))
+        kept = kept.join(repeated, "g", "left_anti").select("row").unionByName(once.select("row"))
+    return kept.select("row.*")
