@@ -199,7 +199,8 @@ def _grouped(docs: DataFrame, width: int, percent: int, key: str, text: str) ->
     clusters = ties.select(F.col("u").alias("node"), F.col("root").alias("cluster")).unionByName(
         ties.select(F.col("root").alias("node"), F.col("root").alias("cluster")).distinct())
     chosen = saved(rows.groupBy("node").agg(F.min("h").alias("h"), F.first("n").alias("n")).join(clusters, "node"), "shingle-chosen")
-    texts = (docs.select(F.col(text).alias("text"), F.xxhash64(text).alias("h")).join(chosen, "h")
+    # The chosen texts grow with the corpus: a merge join takes the same way at every size.
+    texts = (docs.select(F.col(text).alias("text"), F.xxhash64(text).alias("h")).join(chosen.hint("merge"), "h")
              .groupBy("node").agg(F.first("cluster").alias("cluster"), F.first("n").alias("n"), F.min("text").alias("text")))
     links = connected_components(_search_blocks(saved(texts, "shingle-texts"), width, percent))
 
