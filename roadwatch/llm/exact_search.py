@@ -33,9 +33,9 @@ def _blocks(vectors: DataFrame) -> DataFrame:
     Vectors go with the nearest of a fixed number of pivots; a pivot with many
     vectors has many blocks.
     """
-    pivots = np.array([r[0] for r in vectors.orderBy(F.xxhash64("id")).limit(PIVOTS).select("v").collect()], object)
-    width = max(map(len, pivots), default=0)
-    directions = np.array([[*p, *[0] * (width - len(p))] for p in pivots], np.float64).reshape(-1, width)
+    pivots = [r[0] for r in vectors.orderBy(F.xxhash64("id")).limit(PIVOTS).select("v").collect()] or [[0]]
+    width = max(map(len, pivots))
+    directions = np.array([[*p, *[0] * (width - len(p))] for p in pivots], np.float64)
     directions /= np.maximum(np.linalg.norm(directions, axis=1, keepdims=True), 1e-9)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

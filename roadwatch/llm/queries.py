@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.llm import bpe, exact_search, labelled, languages, mixing, ngram_join, quality, repeats, sharding, toxicity
+from roadwatch.llm import bpe, exact_search, labelled, languages, mixing, neighbours, ngram_join, quality, repeats, sharding, toxicity
 from roadwatch.sources.tables import read_table
 
 SHARD_BYTES = 64 * 1024 * 1024
@@ -87,3 +87,8 @@ def document_mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
 def exact_top_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 vectors with the highest whole-number inner product for every twentieth vector."""
     return exact_search.top_k(read_table(spark, folder, "embeddings"), F.col("id") % 20 == 0, k=20)
+
+
+def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """About the 20 nearest vectors by inner product for every twentieth vector."""
+    return neighbours.nearest(read_table(spark, folder, "embeddings"), F.col("id") % 20 == 0, k=20)

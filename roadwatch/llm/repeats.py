@@ -87,6 +87,24 @@ def sampled_suffixes(data: np.ndarray, offsets: np.ndarray, length: int) -> tupl
     return places, before, after, known[FIRST][places], around
 
 
+def text_suffixes(texts: pa.Array, hashes: pa.Array, length: int) -> list[np.ndarray]:
+    """The sampled suffixes of a column of texts: ``before``, ``after``, ``bucket``, ``around``, text hash and place."""
+    data, offsets = flat_utf8(texts)
+    hashes, parts = np.array(hashes), [[np.zeros(0, np.int64)] * 2 + [np.zeros(0, np.uint64)] * 2 + [np.zeros(0, np.int64)] * 2]
+    for first, last in row_chunks(offsets, CHUNK):
+        bounds = offsets[first:last + 1] - offsets[first]
+        chunk, size, alone = data[offsets[first]:offsets[last]], int(bounds[-1]), last == first + 1
+        # A very long text goes on in pieces that overlap by more than the surroundings of a suffix.
+        for at in range(0, size, PIECE) if alone else [0]:
+            low, high = (max(at - 2 * length, 0), min(at + PIECE + 2 * length, size)) if alone else (0, size)
+            places, *rest = sampled_suffixes(chunk[low:high], np.clip(bounds, low, high) - low, length)
+            places = places + low
+            mine = (places >= at) & (places < at + PIECE) if alone else slice(None)
+            owner = np.searchsorted(bounds, places, "right") - 1
+            parts.append([x[mine] for x in (*rest, hashes[first:last][owner], places - bounds[owner])])
+    return [np.concatenate(x) for x in zip(*parts)]
+
+
 def _suffixes(docs: DataFrame, text: str, length: int) -> DataFrame:
     """Sampled suffixes of all texts: ``bucket``, ``around``, text hash ``h``, ``place``, ``before``, ``after``, ``state``.
 
@@ -96,20 +114,7 @@ def _suffixes(docs: DataFrame, text: str, length: int) -> DataFrame:
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, offsets = flat_utf8(batch.column(0))
-            hashes, parts = np.array(batch.column(1)), []
-            for first, last in row_chunks(offsets, CHUNK):
-                bounds = offsets[first:last + 1]
-                size = int(bounds[-1] - bounds[0])
-                # A very long text goes on in pieces that overlap by more than the surroundings of a suffix.
-                for at in range(0, max(size - 2 * length, 1), PIECE) if last == first + 1 else [0]:
-                    low, high = max(at - 2 * length, 0), min(at + PIECE + 2 * length, size) if last == first + 1 else size
-                    places, *rest = sampled_suffixes(data[bounds[0] + low:bounds[0] + high], np.clip(bounds - bounds[0], low, high) - low, length)
-                    places = places + low
-                    mine = (places >= at) & ((places < at + PIECE) | (high == size)) if last == first + 1 else slice(None)
-                    owner = np.searchsorted(bounds - bounds[0], places, "right") - 1
-                    parts.append([x[mine] for x in (*rest, hashes[first:last][owner], places - (bounds[owner] - bounds[0]))])
-            before, after, bucket, around, h, place = map(np.concatenate, zip(*parts)) if parts else [np.zeros(0, np.int64)] * 6
+            before, after, bucket, around, h, place = text_suffixes(batch.column(0), batch.column(1), length)
             state = np.full(len(h), OPEN, np.int8)
             _, at, which, rows = np.unique(around ^ mixed(bucket), return_index=True, return_inverse=True, return_counts=True)
             state[rows[which] > 1] = SETTLED
