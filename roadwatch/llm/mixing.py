@@ -26,13 +26,13 @@ CLOSE_ENOUGH = 1e-4
 
 
 def _words(text: Column) -> Column:
-    return F.filter(F.split(F.coalesce(text, F.lit("")), r"\s+"), lambda w: w != "")
+    """The words of a text, one row each; a text that starts or ends with white space, or is empty, also gives ''."""
+    return F.explode(F.split(F.coalesce(text, F.lit("")), r"\s+"))
 
 
 def _word_class(word: Column) -> Column:
-    """Class of a word by the start of its lower-case form, its last sign, and whether it is in capitals."""
-    return F.pmod(F.xxhash64(F.substring(F.lower(word), 1, 6), F.substring(word, -1, 1), word == F.upper(word)),
-                  F.lit(WORD_CLASSES)).cast("int")
+    """Class of a word by its start and its last sign; capitals count as other letters.  '' has none."""
+    return F.when(word != "", F.pmod(F.xxhash64(F.substring(word, 1, 6), F.substring(word, -1, 1)), F.lit(WORD_CLASSES)).cast("int"))
 
 
 def fit_domains(train: DataFrame, width: int) -> tuple[DataFrame, list[float]]:
@@ -41,7 +41,7 @@ def fit_domains(train: DataFrame, width: int) -> tuple[DataFrame, list[float]]:
     The weights have one row per word class (``word``, ``w0``, ``w1``, ...), so
     at most WORD_CLASSES rows.
     """
-    words = train.select("label", F.explode(_words(F.col("text"))).alias("word")).select("label", _word_class(F.col("word")).alias("word"))
+    words = train.select("label", _words(F.col("text")).alias("word")).where("word <> ''").select("label", _word_class(F.col("word")).alias("word"))
     counted = words.groupBy("word").agg(*[F.count_if(F.col("label") == k).alias(f"n{k}") for k in range(width)])
     counted = saved(counted, "mixing-words")
     totals = counted.agg(*[F.coalesce(F.sum(f"n{k}"), F.lit(0)) for k in range(width)]).first()
@@ -59,10 +59,10 @@ def domain_posteriors(docs: DataFrame, train: DataFrame, width: int, key: str =
     """
     weights, shares = fit_domains(train, width)
     rows = docs.select(F.col(key).alias("k"), F.col(text).alias("text"), F.monotonically_increasing_id().alias("row"))
-    words = rows.select("k", F.xxhash64("text").alias("h"), "row", F.explode_outer(_words(F.col("text"))).alias("word"))
+    words = rows.select("k", F.xxhash64("text").alias("h"), "row", _words(F.col("text")).alias("word"))
     known = words.withColumn("class", _word_class(F.col("word"))).join(
         F.broadcast(weights.withColumnRenamed("word", "class")), "class", "left")
-    summed = known.groupBy("k", "h", "row").agg(F.count("word").alias("n_tokens"), *[
+    summed = known.groupBy("k", "h", "row").agg(F.count("class").alias("n_tokens"), *[
         F.coalesce(F.sum(f"w{k}"), F.lit(0.0)).alias(f"s{k}") for k in range(width)])
     scale = F.least(F.lit(1.0), EVIDENCE_WORDS / F.greatest("n_tokens", F.lit(1)))
     logs = [F.col(f"s{k}") * scale + share for k, share in enumerate(shares)]
