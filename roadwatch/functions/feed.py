@@ -28,15 +28,20 @@ REJECT_REASONS = ("missing uuid", "missing type", "missing location", "missing x
                   "missing y", "missing pubMillis", "empty uuid")
 
 
-# An object or array body must also end with its closing bracket: the JSON
-# parser stops after the first complete value and ignores text after it.
-CLOSED_PATTERN = r"(?s)^\s*(?:\{.*\}|\[.*\]|[^\[{].*)\s*$"
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def is_valid_json(body: Column | str = "body") -> Column:
-    """True when the body parses as JSON with nothing but whitespace after it."""
+    """True when the body is exactly one JSON value; an object may repeat a key.
+
+    The parser stops after the first complete value.  Inside an object that goes
+    on with a closing marker, and inside an array that must have one element,
+    text after the value is an error or gives another count.
+    """
     body = col_or_name(body)
-    return F.try_parse_json(body).isNotNull() & body.rlike(CLOSED_PATTERN)
+    closed = F.from_json(F.concat(F.lit('{"body":'), body, F.lit(',"closed":1}')), "closed int", STRICT_JSON).getField("closed")
+    alone = F.size(F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>", STRICT_JSON))
+    return F.coalesce((closed == 1) & (alone == 1), F.lit(False))
 
 
 def body_keys(body: Column | str = "body") -> Column:
@@ -46,8 +51,20 @@ def body_keys(body: Column | str = "body") -> Column:
 
 
 def alert_elements(body: Column | str = "body") -> Column:
-    """The ``alerts`` array of a body as raw JSON texts (null when absent or not an array)."""
-    return F.from_json(col_or_name(body), "struct<alerts: array<string>>").getField("alerts")
+    """The ``alerts`` array of a body as raw JSON texts (null when absent or not an array).
+
+    Text elements lose their quotes in parsing.  One that holds an object's JSON
+    gets them back, so that it is not taken for an object.
+    """
+    body = col_or_name(body)
+    elements = F.from_json(body, "alerts array<string>").getField("alerts")
+    raw = F.from_json(body, "alerts string").getField("alerts")
+
+    def quoted(text: Column) -> Column:
+        as_text = F.regexp_extract(F.to_json(F.array(text)), r"(?s)\A\[(.*)\]\z", 1)
+        return F.when(text.startswith("{") & raw.contains(as_text), as_text).otherwise(text)
+
+    return F.when(raw.contains('"{'), F.transform(elements, quoted)).otherwise(elements)
 
 
 def _has(keys: Column, key: str) -> Column:
@@ -60,7 +77,9 @@ def element_parts(elem: Column | str = "alert") -> dict[str, Column]:
     keys = F.json_object_keys(elem)
     text = F.from_json(elem, TEXT_FIELDS_SCHEMA)
     loc_text = text.getField("location")
-    loc_keys = F.json_object_keys(loc_text)
+    # Null unless the location is an object; text that holds an object's JSON is not.
+    is_object = F.from_json(elem, "location struct<x: string>").getField("location").isNotNull()
+    loc_keys = F.when(is_object, F.json_object_keys(loc_text))
     return {
         "keys": keys,
         "loc_keys": loc_keys,

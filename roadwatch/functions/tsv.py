@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 from roadwatch.config import FLAT_FIELDS
 from roadwatch.functions.alerts import col_or_name
 
-# One field: a quoted run (closed before a tab or the end) or plain text.
-FIELD_PATTERN = r'(?:^|\t)("(?:[^"]|"")*"(?=\t|\z)|[^\t]*)'
+# One field after its tab: a quoted run (closed before a tab or the end) or plain text.
+# Possessive repeats never go back, so a field may be of any length.
+FIELD_PATTERN = r'\t("[^"]*+(?:""[^"]*+)*+"(?=\t|\z)|[^\t]*+)'
 # Anchored with \A and \z: Java's $ would also match before a trailing line break.
-QUOTED_PATTERN = r'\A"(?:[^"]|"")*"\z'
+QUOTED_PATTERN = r'\A"[^"]*+(?:""[^"]*+)*+"\z'
 DECIMAL_PATTERN = r"\A(?:[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|[+-]?NaN)\z"
 INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
 
@@ -34,7 +35,7 @@ def strip_one_cr(line: Column | str) -> Column:
 
 def split_fields(line: Column | str) -> Column:
     """Array of raw field texts (quotes still in place) of a line without its CR."""
-    return F.regexp_extract_all(strip_one_cr(line), F.lit(FIELD_PATTERN), 1)
+    return F.regexp_extract_all(F.concat(F.lit("\t"), strip_one_cr(line)), F.lit(FIELD_PATTERN), 1)
 
 
 def unquote(field: Column) -> Column:

@@ -59,11 +59,9 @@ def cached_result_counts(writes: DataFrame) -> DataFrame:
     One aggregate: ``max`` over a (ts_ms, seq, results) struct picks the
     latest write while a partial aggregate runs before the shuffle.
     """
-    results = F.json_array_length(F.get_json_object("payload", "$.resultados"))
-    is_result = (F.coalesce(F.array_contains(F.json_object_keys("payload"), F.lit("resultados")),
-                            F.lit(False))
-                 & F.get_json_object("payload", "$.resultados").startswith("[")
-                 & results.isNotNull())
+    # Null unless the value is an array; text that holds an array's JSON is not.
+    found = F.from_json("payload", "resultados array<string>").getField("resultados")
+    results, is_result = F.size(found), found.isNotNull()
     kept = (with_record_keys(writes).where(F.col("accepted"))
             .where(is_result)
             .select("clave", F.struct("ts_ms", "seq", results.cast("bigint").alias("results")).alias("w")))

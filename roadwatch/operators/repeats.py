@@ -14,19 +14,17 @@ the job never puts a whole key into one window or task:
   request (same key) lies at least one lifetime earlier is always a miss
   and starts an independent *segment*.  Finding the previous request only
   needs windows over (key, bucket) and a join with per-bucket summaries.
-* Segments up to ``max_group_rows`` rows are folded in pandas, one group
-  each (a binary search per miss, so the fold costs O(misses log n)).
-* Larger segments use pointer doubling in Spark: every request points to
-  the first request at least one lifetime later (its successor if it were
-  a miss); the misses are the chain of successors from the segment start.
-  Jump tables of 2^k steps are built by self-joins, then the chain is
-  expanded from the starts in log2(chain length) joins.  A chain has at
-  most one miss per bucket, so its length is bounded by the time span.
+* Requests of one key in one millisecond behave like the first of them, so
+  only different times are folded: however many requests a key has, a bucket
+  holds at most one row per millisecond.
+* Each segment is folded in time order over sorted partitions, a batch at a
+  time (a binary search per miss, so the fold costs O(misses log n)).
+* The misses, at most one per key and lifetime, are joined back to the
+  requests.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -34,10 +32,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roadwatch import workspace
-
-DEFAULT_MAX_GROUP_ROWS = 200_000
-
 
 def _bucketed(df: DataFrame, ts: str, ttl_ms: int) -> DataFrame:
     """Adds ``_b``: the time bucket, one lifetime wide, of each row."""
@@ -75,45 +69,15 @@ def mark_segments(df: DataFrame, key: str, ts: str, seq: str, ttl_ms: int) -> Da
             .drop("_seg_here", "_carry"))
 
 
-def attach_segment_sizes(marked: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """Adds ``_n`` (rows) and ``_buckets`` (buckets spanned) of each row's segment.
-
-    Returns the rows with their sizes, and the size table (one row per segment).
-
-    Rows of one bucket are less than a lifetime apart, so a segment can only
-    start at a bucket's first row: every bucket lies in one segment.  Sizes
-    are therefore summed per bucket and attached per (key, bucket); joining
-    them on (key, segment) instead would send a never-quiet hot key, one
-    segment, to a single task.
-    """
-    per_bucket = marked.groupBy(key, "_b").agg(F.max("_seg").alias("_seg"), F.count(F.lit(1)).alias("_nb"))
-    # Buckets of a segment are contiguous (its gaps are shorter than a bucket).
-    sizes = per_bucket.groupBy(key, "_seg").agg(F.sum("_nb").alias("_n"),
-                                                (F.max("_b") - F.min("_b") + 1).alias("_buckets"))
-    bucket_sizes = (per_bucket.join(sizes, [key, "_seg"]).select(key, "_b", "_n", "_buckets")
-                    .repartition(key, "_b"))
-    return marked.join(bucket_sizes, [key, "_b"]), sizes
-
-
-def _fold_schema(df: DataFrame, cols: Sequence[str]) -> T.StructType:
-    fields = [df.schema[c] for c in cols]
-    return T.StructType(fields + [T.StructField("repeat", T.BooleanType(), False)])
-
-
-def _fold_small(df: DataFrame, key: str, ts: str, seq: str, ttl_ms: int,
-                keep: Sequence[str]) -> DataFrame:
-    """Fold segments of bounded size: hash them over tasks, sort, fold each partition.
+def _misses(df: DataFrame, key: str, ts: str, seq: str, ttl_ms: int) -> DataFrame:
+    """The rows of ``mark_segments`` that open an interval, as their ``seq``.
 
     A partition is read as a stream of Arrow batches sorted by (key,
     segment, ts, seq); the open interval is carried across batch edges, so
     memory stays at one batch whatever the partition holds.
     """
-    cols = list(dict.fromkeys([key, ts, seq, *keep]))
-    schema = _fold_schema(df, cols)
-    parts = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    ordered = (df.select(*cols, "_seg")
-               .repartition(int(parts), key, "_seg")
-               .sortWithinPartitions(key, "_seg", ts, seq))
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = df.select(key, ts, seq, "_seg").repartition(parts, key, "_seg").sortWithinPartitions(key, "_seg", ts, seq)
 
     def fold(batches):
         carry_seg, carry_key, carry_open = None, None, None
@@ -138,74 +102,21 @@ def _fold_small(df: DataFrame, key: str, ts: str, seq: str, ttl_ms: int,
                     carry_open = times[i]
                     i = lo + int(np.searchsorted(times[lo:hi], times[i] + ttl_ms, side="left"))
                 carry_seg, carry_key = segs[lo], keys[lo]
-            out = pdf[cols].copy()
-            out["repeat"] = ~miss
-            yield out
-
-    return ordered.mapInPandas(fold, schema)
+            yield pdf.loc[miss, [seq]]
 
-
-def _successors(df: DataFrame, key: str, ts: str, seq: str, ttl_ms: int) -> DataFrame:
-    """Each row's successor: the first row of its segment with time >= its time + ttl.
-
-    Probes at ``ts + ttl`` fall in the next bucket; a window over (key,
-    bucket) in descending order finds the first row at or after each probe,
-    and the first row of the bucket after that covers probes past the end.
-    """
-    rows = df.select(key, "_seg", "_b", F.col(ts).alias("_t"), F.col(seq).alias("_s"),
-                     F.lit(0).alias("_kind"))
-    probes = df.select(key, "_seg", (F.col("_b") + 1).alias("_b"), (F.col(ts) + F.lit(ttl_ms)).alias("_t"),
-                       F.col(seq).alias("_s"), F.lit(1).alias("_kind"))
-    both = rows.unionByName(probes)
-    desc = (Window.partitionBy(key, "_seg", "_b")
-            .orderBy(F.col("_t").desc(), F.col("_kind").asc(), F.col("_s").desc())
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    row_ref = F.when(F.col("_kind") == 0, F.col("_s"))
-    found = (both.withColumn("_next", F.last(row_ref, ignorenulls=True).over(desc))
-             .where(F.col("_kind") == 1)
-             .select(key, "_seg", "_b", F.col("_s").alias("_id"), "_next"))
-    firsts = (df.groupBy(key, "_seg", "_b")
-              .agg(F.min(F.struct(F.col(ts).alias("t"), F.col(seq).alias("s"))).getField("s").alias("_first"))
-              .withColumn("_b", F.col("_b") - 1))
-    return (found.join(firsts, [key, "_seg", "_b"], "left")
-            .select("_id", F.coalesce("_next", "_first").alias("_nxt")))
-
-
-def _fold_large(df: DataFrame, key: str, ts: str, seq: str, ttl_ms: int,
-                keep: Sequence[str], max_chain: int) -> DataFrame:
-    jumps = workspace.checkpoint(_successors(df, key, ts, seq, ttl_ms))
-    levels = [jumps]
-    steps = max(1, math.ceil(math.log2(max_chain + 1)))
-    for _ in range(steps - 1):
-        j = levels[-1]
-        nxt = j.alias("a").join(j.alias("b"), F.col("a._nxt") == F.col("b._id"), "left")
-        levels.append(workspace.checkpoint(nxt.select(F.col("a._id").alias("_id"), F.col("b._nxt").alias("_nxt"))))
-    misses = df.where(F.col("_start")).select(F.col(seq).alias("_id"))
-    for j in reversed(levels):
-        hop = misses.join(j, "_id").where(F.col("_nxt").isNotNull()).select(F.col("_nxt").alias("_id"))
-        misses = workspace.checkpoint(misses.unionByName(hop).distinct())
-    cols = list(dict.fromkeys([key, ts, seq, *keep]))
-    flagged = df.join(misses.withColumn("_miss", F.lit(True)), F.col(seq) == F.col("_id"), "left")
-    return flagged.select(*cols, F.col("_miss").isNull().alias("repeat"))
+    return ordered.mapInPandas(fold, T.StructType([df.schema[seq]]))
 
 
 def flag_repeats(df: DataFrame, key: str = "clave", ts: str = "ts_ms", seq: str = "seq",
-                 ttl_ms: int = 300_000, keep: Sequence[str] = (),
-                 max_group_rows: int = DEFAULT_MAX_GROUP_ROWS) -> DataFrame:
+                 ttl_ms: int = 300_000, keep: Sequence[str] = ()) -> DataFrame:
     """Rows of ``df`` (key, ts, seq and ``keep`` columns) with a boolean ``repeat``.
 
     ``seq`` must be unique.  Rows with a null key or time are not flagged
     and are left out.
     """
     base = df.where(F.col(key).isNotNull() & F.col(ts).isNotNull())
-    # Read twice (segment sizes decide the path): checkpoint once instead of recomputing
-    # its shuffles, which also keeps a lost executor from re-running them.
-    marked = workspace.checkpoint(mark_segments(base, key, ts, seq, ttl_ms))
-    marked, sizes = attach_segment_sizes(marked, key)
-    small = _fold_small(marked.where(F.col("_n") <= max_group_rows), key, ts, seq, ttl_ms, keep)
-    large_rows = marked.where(F.col("_n") > max_group_rows)
-    longest = sizes.where(F.col("_n") > max_group_rows).agg(F.max("_buckets")).first()[0]
-    if longest is None:
-        return small
-    large = _fold_large(large_rows, key, ts, seq, ttl_ms, keep, int(longest) + 1)
-    return small.unionByName(large)
+    times = base.groupBy(key, ts).agg(F.min(seq).alias(seq))
+    misses = _misses(mark_segments(times, key, ts, seq, ttl_ms), key, ts, seq, ttl_ms)
+    cols = list(dict.fromkeys([key, ts, seq, *keep]))
+    flagged = base.join(misses.withColumn("_miss", F.lit(True)), seq, "left")
+    return flagged.select(*cols, F.col("_miss").isNull().alias("repeat"))

@@ -9,7 +9,7 @@ shuffle with grouping sets, plus the grand total.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadwatch.config import REPORT_FOLDERS
@@ -115,10 +115,12 @@ def consistency_checks(reports_with_total: DataFrame) -> DataFrame:
     """
     r = reports_with_total
     incident_count = r.where(F.col("report") == "total").select(F.sum(TOTAL)).scalar()
-    sum_checks = (r.where(F.col("report") != "total").groupBy("report")
-                  .agg(F.sum(TOTAL).alias("actual"))
-                  .select(F.concat(F.col("report"), F.lit("_sum")).alias("check"),
-                          F.coalesce(incident_count, F.lit(0)).alias("expected"), "actual"))
+    # One row per report even where there are no incidents to group.
+    names = ("comuna", "tipo", "comuna_y_tipo", "calle")
+    sums = r.agg(*[F.coalesce(F.sum(F.when(F.col("report") == n, F.col(TOTAL))), F.lit(0)).alias(n) for n in names])
+    sum_checks = sums.select(F.explode(F.array(*[
+        F.struct(F.lit(f"{n}_sum").alias("check"), F.col(n).alias("actual")) for n in names])).alias("c")).select(
+            "c.check", F.coalesce(incident_count, F.lit(0)).alias("expected"), "c.actual")
 
     pairs = r.where(F.col("report") == "comuna_y_tipo")
 
@@ -152,10 +154,10 @@ def street_district_crosswalk(incidents: DataFrame) -> DataFrame:
                          (F.col(TOTAL) / F.sum(TOTAL).over(per_street)).alias("share")))
 
 
-def incident_hotspots(incidents_with_round: DataFrame, min_z: float = 3.0, min_incidents: int = 3) -> DataFrame:
+def incident_hotspots(incidents_with_round: DataFrame, rounds: Column, min_z: float = 3.0, min_incidents: int = 3) -> DataFrame:
     """Crawl-grid cells whose incident count in a round is far above the cell's usual level.
 
-    Input: incidents with ``crawl_round``.  Counts per (round, cell) are
+    Input: incidents with ``crawl_round``, and the number of crawl rounds.  Counts per (round, cell) are
     compared with the cell's mean and standard deviation over all rounds
     (rounds without incidents count as zero); a hotspot has at least
     ``min_incidents`` incidents and a z-score of at least ``min_z``.
@@ -165,7 +167,6 @@ def incident_hotspots(incidents_with_round: DataFrame, min_z: float = 3.0, min_i
     counts = (incidents_with_round.select("crawl_round", row.alias("row_idx"), col.alias("col_idx"))
               .where(F.col("row_idx").isNotNull())
               .groupBy("crawl_round", "row_idx", "col_idx").agg(F.count(F.lit(1)).alias(TOTAL)))
-    rounds = incidents_with_round.select(F.countDistinct("crawl_round")).scalar()
     stats = (counts.groupBy("row_idx", "col_idx")
              .agg(F.sum(TOTAL).alias("s"), F.sum(F.col(TOTAL) * F.col(TOTAL)).alias("ss")))
     mean = F.col("s") / rounds

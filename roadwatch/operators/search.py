@@ -12,6 +12,8 @@ the same word tokens as the text match.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,9 +45,8 @@ def ranked_by_relevance(dataset: DataFrame, field: str, query: str, size: int,
                         k1: float = 1.2, b: float = 0.75) -> DataFrame:
     """Matching rows ordered by BM25 score (then ``_id``), with the score.
 
-    Document frequencies come from one aggregate over the exploded tokens
-    of the query terms only, and the corpus statistics from another; both
-    are single rows or one row per query term.
+    One aggregate gives the number of rows, their mean length and how many
+    hold each query term.
     """
     spark = dataset.sparkSession
     q_tokens = [r[0] for r in spark.range(1).select(F.explode(word_tokens(F.lit(query)))).collect()]
@@ -54,18 +55,15 @@ def ranked_by_relevance(dataset: DataFrame, field: str, query: str, size: int,
     toks = F.regexp_extract_all(F.lower(F.col(field)), F.lit(r"[\p{L}\p{N}_]+"), 0)
     docs = dataset.withColumn("_toks", toks)
     stats = docs.where(F.col(field).isNotNull()).agg(
-        F.count(F.lit(1)).alias("n"), F.avg(F.size("_toks")).alias("avgdl"))
-    n_docs, avgdl = stats.select("n").scalar(), stats.select("avgdl").scalar()
-    terms = F.array(*[F.lit(t) for t in q_tokens])
-    df = (docs.select(F.explode(F.array_distinct(F.array_intersect("_toks", terms))).alias("term"))
-          .groupBy("term").agg(F.count(F.lit(1)).alias("df")))
-    idf = {t: df.where(F.col("term") == t).select(
-        F.log(F.lit(1.0) + (n_docs - F.col("df") + 0.5) / (F.col("df") + 0.5))).scalar() for t in q_tokens}
+        F.count(F.lit(1)), F.coalesce(F.avg(F.size("_toks")), F.lit(1.0)),
+        *[F.count_if(F.array_contains("_toks", t)) for t in q_tokens]).first()
+    n_docs, avgdl = stats[0], stats[1] or 1.0
+    idf = {t: math.log(1 + (n_docs - df + 0.5) / (df + 0.5)) for t, df in zip(q_tokens, stats[2:])}
     dl = F.size("_toks").cast("double")
     score = F.lit(0.0)
     for t in q_tokens:
         tf = F.size(F.filter("_toks", lambda x: x == F.lit(t))).cast("double")
-        part = F.coalesce(idf[t], F.lit(0.0)) * tf * F.lit(k1 + 1) / (
+        part = F.lit(idf[t]) * tf * F.lit(k1 + 1) / (
             tf + F.lit(k1) * (F.lit(1 - b) + F.lit(b) * dl / avgdl))
         score = score + part
     scored = (docs.where(shares_token(field, query)).withColumn("score", score).drop("_toks"))

@@ -44,9 +44,9 @@ def new_alerts_to_insert(alert_log: DataFrame, stored: DataFrame) -> DataFrame:
             .select("seq", *ALERT_COLUMNS))
 
 
-def new_store_id(seq: Column) -> Column:
-    """Store id of an inserted alert; never a 24-hex-digit id, so never a stored one."""
-    return F.concat(F.lit("seq-"), seq.cast("string"))
+def new_store_id(uuid: Column) -> Column:
+    """Store id of an inserted alert: unique like its uuid, and never a 24-hex-digit id like the stored ones."""
+    return F.concat(F.lit("uuid-"), uuid)
 
 
 def load_store(alert_log: DataFrame, stored: DataFrame, load_time: Column | None = None) -> DataFrame:
@@ -56,7 +56,7 @@ def load_store(alert_log: DataFrame, stored: DataFrame, load_time: Column | None
     # Cleanup keeps every stored uuid, so the raw uuid column is the same key set:
     # the anti join reads one narrow column instead of re-running the cleanup window.
     new = (new_alerts_to_insert(alert_log, stored)
-           .select(new_store_id(F.col("seq")).alias("_id"), *ALERT_COLUMNS,
+           .select(new_store_id(F.col("uuid")).alias("_id"), *ALERT_COLUMNS,
                    load_time.cast("timestamp").alias("stored_at"), F.lit(True).alias("inserted")))
     return kept.unionByName(new)
 

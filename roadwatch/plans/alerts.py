@@ -29,6 +29,7 @@ def store_duplicate_cleanup(spark: SparkSession, folder: str) -> DataFrame:
     dedup.store_duplicate_cleanup(tables.stored_alerts(spark, folder)).write.mode("errorifexists").parquet(out)
     written = spark.read.parquet(out)
     store.enforce_unique(written, "uuid")
+    workspace.publish(spark, out)
     return written
 
 
@@ -166,6 +167,7 @@ def district_imputation(spark: SparkSession, folder: str) -> DataFrame:
     pred = imputation.predict(imputation.missing_district_points(log), model,
                               imputation.overall_majority(examples))
     pred.write.mode("errorifexists").parquet(f"{out}/predictions")
+    workspace.publish(spark, out)
     return spark.read.parquet(f"{out}/predictions")
 
 

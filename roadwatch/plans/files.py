@@ -82,7 +82,9 @@ def run_incident_processing(spark: SparkSession, lines: DataFrame, out_dir: str)
 def incident_processing(spark: SparkSession, folder: str) -> DataFrame:
     """Exported lines to incidents, written as a header-less TSV folder; invalid lines quarantined."""
     out = workspace.new_run_dir(spark, "incident_processing")
-    return run_incident_processing(spark, tables.tsv_lines(spark, folder), out)
+    result = run_incident_processing(spark, tables.tsv_lines(spark, folder), out)
+    workspace.publish(spark, out)
+    return result
 
 
 def run_batch_analysis(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
@@ -95,13 +97,16 @@ def run_batch_analysis(spark: SparkSession, lines: DataFrame, out_dir: str) -> D
 def batch_analysis_run(spark: SparkSession, folder: str) -> DataFrame:
     """Exported lines to an incidents folder and four report folders, in a new run folder."""
     out = workspace.new_run_dir(spark, "batch_analysis")
-    return run_batch_analysis(spark, tables.tsv_lines(spark, folder), out)
+    result = run_batch_analysis(spark, tables.tsv_lines(spark, folder), out)
+    workspace.publish(spark, out)
+    return result
 
 
 def incident_count_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Incidents of the landed log counted four ways, written as four report folders."""
     out = workspace.new_run_dir(spark, "incident_count_reports")
     write_report_folders(reports.all_reports(inc.incidents_from_alert_log(tables.alert_log(spark, folder))), out)
+    workspace.publish(spark, out)
     return read_report_folders(spark, out)
 
 
@@ -115,6 +120,7 @@ def alert_store_tsv_export(spark: SparkSession, folder: str) -> DataFrame:
     """Export the whole store as one TSV snapshot; return the snapshot read back."""
     out = workspace.new_run_dir(spark, "alert_store_tsv_export")
     tsv.write_alert_snapshot(flatten_store(tables.stored_alerts(spark, folder)), f"{out}/{SNAPSHOT_FOLDER}")
+    workspace.publish(spark, out)
     return tsv.read_alert_snapshot(spark, f"{out}/{SNAPSHOT_FOLDER}")
 
 
@@ -138,6 +144,7 @@ def store_incident_reports(spark: SparkSession, folder: str) -> DataFrame:
     tsv.write_headerless(incidents, f"{out}/{INCIDENTS_FOLDER}")
     written = tsv.read_headerless(spark, f"{out}/{INCIDENTS_FOLDER}", schemas.INCIDENT)
     write_report_folders(reports.all_reports(written), out)
+    workspace.publish(spark, out)
     return read_report_folders(spark, out)
 
 
@@ -152,6 +159,7 @@ def alert_log_json_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
         "seq", "uuid", "type", "subtype", "street", "nearBy", "location", "pubMillis")
     json_alerts.write_alerts_json(alerts, f"{out}/alerts")
     json_alerts.unreadable_json_files(spark, f"{out}/alerts").write.mode("errorifexists").json(f"{out}/unreadable")
+    workspace.publish(spark, out)
     return json_alerts.read_alerts_json(spark, f"{out}/alerts")
 
 
@@ -168,6 +176,7 @@ def publish_dataset(spark: SparkSession, df: DataFrame, name: str, job: str) ->
         spark.catalog.refreshTable(name)
     else:
         spark.catalog.createTable(name, path=out, source="parquet")
+    workspace.publish(spark, out)
     return spark.table(name)
 
 
@@ -183,7 +192,7 @@ WITH l AS (
          CASE WHEN suffix(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END AS s
   FROM tsv_lines
 ), f AS (
-  SELECT *, regexp_extract_all(s, '(?:^|\\t)("(?:[^"]|"")*"|[^\\t]*)', 1) AS fs FROM l
+  SELECT *, regexp_extract_all(chr(9) || s, '\\t("(?:[^"]|"")*"|[^\\t]*)', 1) AS fs FROM l
 ), u AS (
   SELECT line_id, file_name, line_no,
          list_transform(fs, lambda v: nullif(CASE WHEN regexp_full_match(v, '"(?:[^"]|"")*"')

@@ -9,6 +9,7 @@ tests compare both.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadwatch import workspace
 from roadwatch.operators import incidents as inc
@@ -90,7 +91,7 @@ def incident_hotspots_per_round(spark: SparkSession, folder: str) -> DataFrame:
     """Grid cells whose incidents in a crawl round are far above their usual level."""
     log = tables.alert_log(spark, folder)
     found = incident_table(spark, folder).join(log.select("seq", "crawl_round"), "seq")
-    return reports.incident_hotspots(found)
+    return reports.incident_hotspots(found, log.select(F.countDistinct("crawl_round")).scalar())
 
 
 def valid_flat_alerts(spark: SparkSession, folder: str) -> DataFrame:

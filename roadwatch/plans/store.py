@@ -29,10 +29,20 @@ def load_alert_store(spark: SparkSession, alert_log: DataFrame, stored: DataFram
     return written
 
 
-def alert_store_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the landed alert log into the alert store; returns the resulting store."""
+def alert_store_load(spark: SparkSession, folder: str, resume: bool = False) -> DataFrame:
+    """Load the landed alert log into the alert store; returns the resulting store.
+
+    With ``resume`` the load goes on from the store that the last load left,
+    otherwise from ``stored_alerts``.
+    """
+    stored = tables.stored_alerts(spark, folder)
+    last = workspace.current_run(spark, "alert_store_load") if resume else None
+    if last:
+        stored = spark.read.parquet(f"{last}/store").select(*stored.columns)
     out = workspace.new_run_dir(spark, "alert_store_load")
-    return load_alert_store(spark, tables.alert_log(spark, folder), tables.stored_alerts(spark, folder), out)
+    loaded = load_alert_store(spark, tables.alert_log(spark, folder), stored, out)
+    workspace.publish(spark, out)
+    return loaded
 
 
 def ingest_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,13 +76,13 @@ def load_sample_generation(spark: SparkSession, folder: str, mode: str = "unifor
 
 
 def resolve_dataset(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A dataset by name: a catalog table if one exists, else the table in ``folder``.
+    """A dataset by name: the table in ``folder`` if there is one, else the catalog's.
 
     An unknown name raises an error rather than giving an empty result.
     """
-    if spark.catalog.tableExists(name):
-        return spark.table(name)
-    return tables.read_table(spark, folder, name)
+    if workspace.exists(spark, tables.table_path(folder, name)):
+        return tables.read_table(spark, folder, name)
+    return spark.table(name)
 
 
 def search_match_all(spark: SparkSession, folder: str, dataset: str = "stored_alerts",

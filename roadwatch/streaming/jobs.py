@@ -86,7 +86,7 @@ def run_continuous_ingest(spark: SparkSession, folder: str, state_dir: str,
             # planner broadcast the batch's keys instead of shuffling the whole store.
             hits = known.join(cand.select("uuid"), "uuid", "left_semi")
             new = cand.join(hits, "uuid", "left_anti")
-            inserted.write(new.select(store.new_store_id(F.col("seq")).alias("_id"), *store.ALERT_COLUMNS,
+            inserted.write(new.select(store.new_store_id(F.col("uuid")).alias("_id"), *store.ALERT_COLUMNS,
                                       F.current_timestamp().alias("stored_at"),
                                       F.lit(True).alias("inserted")), batch_id)
         if (batch_id + 1) % snapshot_every == 0 and snapshots.committed(batch_id) is None:

@@ -1,17 +1,17 @@
 """Shared folders for job outputs, checkpoints and stream state.
 
-On a cluster every executor must reach the same folder, so the root is
-the one the cluster names in ``spark.checkpoint.dir``.  Only a local
-session without that setting gets a fresh private folder of its own.
+Every executor must reach the same folder, so the root is the one the
+session names in ``spark.checkpoint.dir``.
 
-Jobs never delete anything: each run writes into a new folder named
-after the run, and readers pick the newest committed run.
+Jobs never delete anything: each run writes into a new folder.  Once all
+parts of a run are written it is published, and readers take the newest
+published run, so a failed run never replaces what they see.
 """
 
 from __future__ import annotations
 
 import hashlib
-import tempfile
+import json
 import time
 import uuid
 
@@ -20,23 +20,22 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 # Layout version of stream state; a change of layout starts new state folders
 # instead of resuming ones it cannot read.
-STATE_VERSION = 1
+STATE_VERSION = 2
 SUCCESS_MARKER = "_SUCCESS"
+PUBLISHED_MARKER = "_PUBLISHED"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """Return the session's shared folder, creating a private one only in local mode."""
+    """The session's shared folder; an error says how to set it where it is missing."""
     root = spark.conf.get(CHECKPOINT_CONF, None)
+    context = spark.sparkContext
+    if not root and context.getCheckpointDir():
+        # setCheckpointDir adds a folder of its own for every session.
+        root = context.getCheckpointDir().rstrip("/").rsplit("/", 1)[0]
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(
-                f"{CHECKPOINT_CONF} must name a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="roadwatch-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -50,13 +49,66 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/roadwatch/{job}/{run_id()}"
 
 
+def publish(spark: SparkSession, run_dir: str) -> None:
+    """Make a finished run the one that ``current_run`` returns."""
+    _write_text(spark, f"{run_dir}/{PUBLISHED_MARKER}", "")
+
+
+def current_run(spark: SparkSession, job: str) -> str | None:
+    """Folder of the newest published run of ``job``, or None before the first."""
+    base = f"{shared_root(spark)}/roadwatch/{job}"
+    for name in reversed(list_children(spark, base)):
+        if exists(spark, f"{base}/{name}/{PUBLISHED_MARKER}"):
+            return f"{base}/{name}"
+    return None
+
+
 def stream_dir(spark: SparkSession, job: str, source: str) -> str:
-    """Stable state folder of a stream job reading ``source``.
+    """State folder of a stream job reading ``source``.
 
-    Restarting the same job on the same source resumes from this folder.
+    Restarting the same job on the same source resumes from this folder.  A
+    stream reads each file once, so if a file seen before has another size or
+    time now, the job starts afresh in a new folder.
     """
     tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
-    return f"{shared_root(spark)}/roadwatch/streams/v{STATE_VERSION}/{job}-{tag}"
+    base = f"{shared_root(spark)}/roadwatch/streams/v{STATE_VERSION}/{job}-{tag}"
+    now, seen, state = file_versions(spark, source), {}, None
+    for name in list_children(spark, base)[-1:]:
+        state = f"{base}/{name}"
+        for record in [path for path, _ in list_files(spark, f"{state}/inputs", ".json")][-1:]:
+            seen = json.loads(_read_text(spark, record))
+    if state is None or any(now.get(path, version) != version for path, version in seen.items()):
+        state, seen = f"{base}/{run_id()}", {}
+    _write_text(spark, f"{state}/inputs/{run_id()}.json", json.dumps({**seen, **now}))
+    return state
+
+
+def file_versions(spark: SparkSession, path: str) -> dict[str, list[int]]:
+    """Size and modification time of every file at or below ``path``."""
+    fs, hpath = _fs(spark, path)
+    found, files = {}, fs.listFiles(hpath, True) if fs.exists(hpath) else None
+    while files is not None and files.hasNext():
+        status = files.next()
+        found[status.getPath().toString()] = [int(status.getLen()), int(status.getModificationTime())]
+    return found
+
+
+def _write_text(spark: SparkSession, path: str, text: str) -> None:
+    fs, hpath = _fs(spark, path)
+    out = fs.create(hpath, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def _read_text(spark: SparkSession, path: str) -> str:
+    fs, hpath = _fs(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
 
 
 def _fs(spark: SparkSession, path: str):
@@ -83,15 +135,6 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
 
 
-def latest_committed(spark: SparkSession, path: str) -> str | None:
-    """Newest committed run folder directly under ``path``."""
-    for name in reversed(list_children(spark, path)):
-        candidate = f"{path.rstrip('/')}/{name}"
-        if is_committed(spark, candidate):
-            return candidate
-    return None
-
-
 def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[tuple[str, int]]:
     """(path, length) of the files directly under ``path`` whose name ends with ``suffix``."""
     fs, hpath = _fs(spark, path)

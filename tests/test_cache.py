@@ -71,11 +71,10 @@ def test_lookup_reports_misses(spark):
     assert got == {"a": (True, "{\"v\": 1}"), "b": (False, None)}
 
 
-@pytest.mark.parametrize("max_group_rows", [200_000, 0], ids=["pandas-fold", "pointer-doubling"])
-def test_repeat_flag_example(spark, max_group_rows):
+def test_repeat_flag_example(spark):
     times = [0, 200, 400, 699, 700]
     df = spark.createDataFrame([("k", t * 1000, i) for i, t in enumerate(times)], "clave string, ts_ms long, seq long")
-    got = [r.repeat for r in repeats.flag_repeats(df, max_group_rows=max_group_rows).orderBy("seq").collect()]
+    got = [r.repeat for r in repeats.flag_repeats(df).orderBy("seq").collect()]
     assert got == [False, True, False, True, False]
 
 
@@ -94,15 +93,14 @@ def _brute_force(rows, ttl_ms):
     return out
 
 
-@pytest.mark.parametrize("max_group_rows", [200_000, 3, 0])
-def test_repeat_flags_match_brute_force_on_odd_rows(spark, max_group_rows):
+def test_repeat_flags_match_brute_force_on_odd_rows(spark):
     # Made-up request times: equal times, late rows, gaps just under and at one lifetime.
     rows = [("a", t, i) for i, t in enumerate([0, 0, 299_999, 300_000, 300_001, 150_000, 599_999, 900_000,
                                                 900_000, 1_199_999, 1_500_000, 1_799_999, 1_800_000])]
     rows += [("b", 10_000 * i, 100 + i) for i in range(70)]
     rows += [("c", 5, 500)]
     df = spark.createDataFrame(rows, "clave string, ts_ms long, seq long")
-    got = {r.seq: r.repeat for r in repeats.flag_repeats(df, max_group_rows=max_group_rows).collect()}
+    got = {r.seq: r.repeat for r in repeats.flag_repeats(df).collect()}
     assert got == _brute_force(rows, 300_000)
 
 

@@ -137,7 +137,7 @@ def test_hotspots_against_brute_force(spark):
         for _ in range(2):
             rows.append((seq, rnd, -70.60, -33.40)); seq += 1
     df = spark.createDataFrame(rows, "seq long, crawl_round long, x_norm double, y_norm double")
-    got = [(r.crawl_round, r.row_idx, r.col_idx, r.total_incidentes) for r in reports.incident_hotspots(df).collect()]
+    got = [(r.crawl_round, r.row_idx, r.col_idx, r.total_incidentes) for r in reports.incident_hotspots(df, F.lit(20)).collect()]
     assert got == [(5, 2, 1, 12)]
 
 

@@ -107,8 +107,7 @@ def test_lifetime_fold_never_hashes_raw_rows_on_the_key_alone(spark):
     rest = spark.range(300).select(F.concat(F.lit("k"), (F.col("id") % 7).cast("string")).alias("clave"),
                                    (F.col("id") * 97_000).alias("ts_ms"), (F.col("id") + 10_000).alias("seq"))
     marked = repeats.mark_segments(hot.unionByName(rest), "clave", "ts_ms", "seq", 300_000)
-    joined, _ = repeats.attach_segment_sizes(marked, "clave")
-    plan = joined._jdf.queryExecution().executedPlan().toString()
+    plan = marked._jdf.queryExecution().executedPlan().toString()
     exchanges = _hash_exchanges(plan)
     assert exchanges
     for keys, feeder in exchanges:

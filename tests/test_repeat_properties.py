@@ -31,8 +31,8 @@ def brute_force(rows):
 
 
 @settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(rows=requests, max_group_rows=st.sampled_from([0, 2, 1000]))
-def test_fold_equals_brute_force(spark, rows, max_group_rows):
+@given(rows=requests)
+def test_fold_equals_brute_force(spark, rows):
     df = spark.createDataFrame([(k, t, i) for i, (k, t) in enumerate(rows)], "clave string, ts_ms long, seq long")
-    got = {r.seq: r.repeat for r in repeats.flag_repeats(df, ttl_ms=TTL_MS, max_group_rows=max_group_rows).collect()}
+    got = {r.seq: r.repeat for r in repeats.flag_repeats(df, ttl_ms=TTL_MS).collect()}
     assert got == brute_force(rows)
