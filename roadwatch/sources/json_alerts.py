@@ -75,3 +75,26 @@ def unreadable_array_files(spark: SparkSession, path: str) -> DataFrame:
     # File sources skip zero-length files, so empty ones come from the folder listing.
     empty = [(p,) for p, size in workspace.list_files(spark, path) if size == 0]
     return broken.unionByName(spark.createDataFrame(empty, "file string"))
+
+
+def write_array_files(log: DataFrame, path: str) -> None:
+    """One file per crawl round (``crawl_round=<n>/``): a JSON array of its alerts in landing order.
+
+    A row whose alert fields are all null is a null element.
+    """
+    fields = schemas.ALERT.fieldNames()
+    alert = F.when(F.coalesce(*[F.when(F.col(c).isNotNull(), F.lit(1)) for c in fields]).isNotNull(), F.struct(*fields))
+    rounds = log.groupBy("crawl_round").agg(F.sort_array(F.collect_list(F.struct("seq", alert.alias("alert")))).alias("rows"))
+    (rounds.select("crawl_round", F.to_json("rows.alert", {"ignoreNullFields": "false"}).alias("value"))
+     .write.mode("errorifexists").partitionBy("crawl_round").text(path))
+
+
+def array_elements(spark: SparkSession, path: str) -> DataFrame:
+    """Elements of the files that ``write_array_files`` made: ``crawl_round``, ``position``, ``rejected``, alert fields.
+
+    ``rejected`` marks null elements.  An empty or corrupt file has one row without a position.
+    """
+    files = spark.read.text(path, wholetext=True).select(F.col("crawl_round").cast("long").alias("crawl_round"), "value")
+    elements = files.select("crawl_round", F.posexplode_outer(F.from_json("value", "array<string>")).alias("position", "element"))
+    return elements.select("crawl_round", "position", (F.col("position").isNotNull() & F.col("element").isNull()).alias("rejected"),
+                           F.from_json("element", schemas.ALERT).alias("alert")).select("crawl_round", "position", "rejected", "alert.*")
