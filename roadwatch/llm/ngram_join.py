@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadwatch.llm.common import saved
+from roadwatch.llm.common import release_shuffles, saved
 from roadwatch.llm.graph import connected_components
 from roadwatch.llm.shingles import mixed, shingle_sets
 
@@ -196,13 +196,16 @@ def _grouped(docs: DataFrame, width: int, percent: int, key: str, text: str) ->
     """The rows of ``_text_nodes`` with the ``root`` node of their group and its smallest key, ``component_id``."""
     rows = saved(_text_nodes(docs, key, text, width), "shingle-nodes")
     ties = saved(connected_components(_candidate_ties(docs, text, width, percent)), "shingle-clusters")
+    release_shuffles(docs.sparkSession)  # the signatures are the largest shuffle, and done with
     clusters = ties.select(F.col("u").alias("node"), F.col("root").alias("cluster")).unionByName(
         ties.select(F.col("root").alias("node"), F.col("root").alias("cluster")).distinct())
     chosen = saved(rows.groupBy("node").agg(F.min("h").alias("h"), F.first("n").alias("n")).join(clusters, "node"), "shingle-chosen")
     # The chosen texts grow with the corpus: a merge join takes the same way at every size.
     texts = (docs.select(F.col(text).alias("text"), F.xxhash64(text).alias("h")).join(chosen.hint("merge"), "h")
              .groupBy("node").agg(F.first("cluster").alias("cluster"), F.first("n").alias("n"), F.min("text").alias("text")))
-    links = connected_components(_search_blocks(saved(texts, "shingle-texts"), width, percent))
+    texts = saved(texts, "shingle-texts")
+    release_shuffles(docs.sparkSession)
+    links = connected_components(_search_blocks(texts, width, percent))
 
     named = rows.where("n > 0").groupBy("node").agg(F.min("k").alias("least")).join(
         links.withColumnRenamed("u", "node"), "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -236,6 +239,7 @@ def one_per_group(docs: DataFrame, width: int, percent: int, key: str = "doc_id"
     first = saved(rows.groupBy("root").agg(F.min(F.struct("k", "g")).alias("first"), F.count("*").alias("n")), "shingle-first")
     dropped = saved(rows.join(first.where("n > 1").select("root", F.col("first.g").alias("kept")), "root")
                     .where("g <> kept").select("g").distinct(), "shingle-dropped")
+    release_shuffles(docs.sparkSession)
     whole = docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64(key, text).alias("g"))
     kept = whole.join(dropped, "g", "left_anti")
     # Rows repeated with key and text cannot be told apart by either.
