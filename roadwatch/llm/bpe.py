@@ -29,7 +29,7 @@ WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s
 MAX_WORDS = 400_000
 MAX_PAIRS = 1_000_000
 # Characters whose words are encoded together.
-CHUNK = 4_000_000
+CHUNK = 2_000_000
 NEVER = 1 << 60
 
 
