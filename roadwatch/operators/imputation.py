@@ -25,8 +25,8 @@ from roadwatch import workspace
 from roadwatch.functions.text import nfc
 from roadwatch.operators.dedup import first_per_key
 
-# Cell sizes in degrees, finest first.
-LEVELS = (0.002, 0.004, 0.008, 0.016, 0.032, 0.064, 0.128, 0.256, 0.512)
+# Size of the finest cells in degrees, and how often it is doubled.
+FINEST, LEVELS = 0.002, 9
 
 
 def district_label(near_by: Column) -> Column:
@@ -47,12 +47,15 @@ def with_labels(alert_log: DataFrame) -> DataFrame:
     return alert_log.join(mapping, "nearBy", "left")
 
 
-def _cells(df: DataFrame) -> DataFrame:
-    """One row per input row and level: ``level``, ``cx``, ``cy`` of the cell holding (x, y)."""
-    levels = F.array(*[F.lit(s) for s in LEVELS])
-    return (df.withColumn("level", F.explode(levels))
-            .withColumn("cx", F.floor(F.col("x") / F.col("level")).cast("bigint"))
-            .withColumn("cy", F.floor(F.col("y") / F.col("level")).cast("bigint")))
+def _cell() -> list[Column]:
+    """``cx``, ``cy``: the finest cell that holds (x, y); it determines all larger ones."""
+    return [F.floor(F.col(c) / FINEST).cast("bigint").alias(f"c{c}") for c in ("x", "y")]
+
+
+def _around(cells: DataFrame) -> DataFrame:
+    """One row per finest cell and level with the cell of that level around it: ``level``, ``lx``, ``ly``."""
+    return (cells.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(LEVELS - 1))))
+            .withColumn("lx", F.expr("shiftright(cx, level)")).withColumn("ly", F.expr("shiftright(cy, level)")))
 
 
 def labelled_examples(alert_log: DataFrame) -> DataFrame:
@@ -64,16 +67,14 @@ def labelled_examples(alert_log: DataFrame) -> DataFrame:
 
 
 def train(examples: DataFrame) -> DataFrame:
-    """Model: level, cx, cy, label and the label's vote density in that cell.
+    """Model: level, lx, ly, label and the label's vote density in that cell.
 
-    Each example is expanded to its cells at all levels inside one scan;
-    the partial aggregate before the shuffle folds them back to one row
-    per (cell, label) and task, so the expansion never crosses the network.
+    Examples are counted per finest cell first; only these counts are
+    summed up to the larger cells.
     """
-    area = F.pow(F.col("level") / F.lit(LEVELS[0]), F.lit(2))
-    return (_cells(examples).groupBy("level", "cx", "cy", "label")
-            .agg(F.count(F.lit(1)).alias("votes"))
-            .select("level", "cx", "cy", "label", (F.col("votes") / area).alias("density")))
+    counts = examples.select(*_cell(), "label").groupBy("cx", "cy", "label").agg(F.count(F.lit(1)).alias("votes"))
+    return (_around(counts).groupBy("level", "lx", "ly", "label").agg(F.sum("votes").alias("votes"))
+            .select("level", "lx", "ly", "label", (F.col("votes") / F.pow(F.lit(4.0), "level")).alias("density")))
 
 
 def overall_majority(examples: DataFrame) -> Column:
@@ -83,12 +84,16 @@ def overall_majority(examples: DataFrame) -> Column:
 
 
 def predict(points: DataFrame, model: DataFrame, fallback: Column) -> DataFrame:
-    """seq and predicted label of every point (columns seq, x, y)."""
-    matched = _cells(points.select("seq", "x", "y")).join(model, ["level", "cx", "cy"])
-    scores = matched.groupBy("seq", "label").agg(F.sum("density").alias("score"))
-    best = first_per_key(scores, ["seq"], [F.col("score").desc(), F.col("label").asc()]).select("seq", "label")
-    return (points.select("seq").join(best, "seq", "left")
-            .select("seq", F.coalesce(F.col("label"), fallback).alias("predicted")))
+    """seq and predicted label of every point (columns seq, x, y).
+
+    All points of a finest cell get the same label, so each such cell is
+    scored once and the points are joined to the result.
+    """
+    placed = points.select("seq", *_cell())
+    matched = _around(placed.select("cx", "cy").distinct()).join(model, ["level", "lx", "ly"])
+    scores = matched.groupBy("cx", "cy", "label").agg(F.sum("density").alias("score"))
+    best = first_per_key(scores, ["cx", "cy"], [F.col("score").desc(), F.col("label").asc()]).select("cx", "cy", "label")
+    return placed.join(best, ["cx", "cy"], "left").select("seq", F.coalesce(F.col("label"), fallback).alias("predicted"))
 
 
 def missing_district_points(alert_log: DataFrame) -> DataFrame:

@@ -1,7 +1,9 @@
 """Registered stream jobs: each runs its stream over a folder's tables and returns the result.
 
 State lives in a stable folder per job and source under the session's
-shared folder, so calling a job again resumes from its checkpoint.
+shared folder, so calling a job again resumes from its checkpoint.  A job
+takes what has landed and ends; with ``every_s`` it keeps running and looks
+for new files that often.
 """
 
 from __future__ import annotations
@@ -13,47 +15,58 @@ from roadwatch.sources import tables
 from roadwatch.streaming import jobs
 
 
+# Most files of a micro-batch, so that a first run over a large folder takes several.
+MAX_FILES = 1000
+
+
 def _state(spark: SparkSession, job: str, folder: str, table: str) -> str:
     return workspace.stream_dir(spark, job, tables.table_path(folder, table))
 
 
-def streaming_feed_unpack(spark: SparkSession, folder: str) -> DataFrame:
+def streaming_feed_unpack(spark: SparkSession, folder: str, max_files: int = MAX_FILES, every_s: int | None = None) -> DataFrame:
     """Conformed alerts of landed feed responses, unpacked as a resumable stream."""
-    return jobs.run_feed_unpack(spark, folder, _state(spark, "feed_unpack", folder, "feed_responses"))
+    return jobs.run_feed_unpack(spark, folder, _state(spark, "feed_unpack", folder, "feed_responses"),
+        max_files=max_files, every_s=every_s)
 
 
-def crawl_feed_to_alert_log(spark: SparkSession, folder: str) -> DataFrame:
+def crawl_feed_to_alert_log(spark: SparkSession, folder: str, max_files: int = MAX_FILES, every_s: int | None = None) -> DataFrame:
     """Unpack landed responses into conformed alerts (JSON), with rejects and unreadable bodies.
 
     Runs as a resumable stream, so a stopped crawl import continues
     without losing or repeating responses.
     """
-    return jobs.run_feed_unpack(spark, folder, _state(spark, "crawl_feed", folder, "feed_responses"))
+    return jobs.run_feed_unpack(spark, folder, _state(spark, "crawl_feed", folder, "feed_responses"),
+        max_files=max_files, every_s=every_s)
 
 
-def continuous_alert_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def continuous_alert_ingest(spark: SparkSession, folder: str, max_files: int = MAX_FILES, every_s: int | None = None) -> DataFrame:
     """Stream the alert log into the store, each uuid once for all time, with a TSV snapshot per batch."""
-    return jobs.run_continuous_ingest(spark, folder, _state(spark, "continuous_ingest", folder, "alert_log"))
+    return jobs.run_continuous_ingest(spark, folder, _state(spark, "continuous_ingest", folder, "alert_log"),
+        max_files=max_files, every_s=every_s)
 
 
-def streaming_incidents_by_district(spark: SparkSession, folder: str) -> DataFrame:
+def streaming_incidents_by_district(spark: SparkSession, folder: str, max_files: int = MAX_FILES, every_s: int | None = None) -> DataFrame:
     """Incident counts per district, kept up to date as landed alerts stream in."""
-    return jobs.run_streaming_incidents(spark, folder, _state(spark, "stream_incidents", folder, "alert_log"))
+    return jobs.run_streaming_incidents(spark, folder, _state(spark, "stream_incidents", folder, "alert_log"),
+        max_files=max_files, every_s=every_s)
 
 
-def streaming_cache_statistics(spark: SparkSession, folder: str) -> DataFrame:
+def streaming_cache_statistics(spark: SparkSession, folder: str, max_files: int = MAX_FILES, every_s: int | None = None) -> DataFrame:
     """Cache hits, misses and latest latency per key, kept up to date over the request stream."""
-    return jobs.run_cache_statistics(spark, folder, _state(spark, "cache_statistics", folder, "search_requests"))
+    return jobs.run_cache_statistics(spark, folder, _state(spark, "cache_statistics", folder, "search_requests"),
+        max_files=max_files, every_s=every_s)
 
 
-def streaming_live_records(spark: SparkSession, folder: str) -> DataFrame:
+def streaming_live_records(spark: SparkSession, folder: str, max_files: int = MAX_FILES, every_s: int | None = None) -> DataFrame:
     """Live keyed records, kept up to date from the write stream."""
-    return jobs.run_live_records(spark, folder, _state(spark, "live_records", folder, "cache_writes"))
+    return jobs.run_live_records(spark, folder, _state(spark, "live_records", folder, "cache_writes"),
+        max_files=max_files, every_s=every_s)
 
 
-def streaming_repeat_flags(spark: SparkSession, folder: str) -> DataFrame:
+def streaming_repeat_flags(spark: SparkSession, folder: str, max_files: int = MAX_FILES, every_s: int | None = None) -> DataFrame:
     """First-or-repeat flags of search requests, computed online in arrival order."""
-    return jobs.run_repeat_flags(spark, folder, _state(spark, "repeat_flags", folder, "search_requests"))
+    return jobs.run_repeat_flags(spark, folder, _state(spark, "repeat_flags", folder, "search_requests"),
+        max_files=max_files, every_s=every_s)
 
 
 STREAMING_REPEAT_FLAGS_SQL = """

@@ -12,6 +12,9 @@ array must fit in one task, which is why this package writes JSON Lines.
 
 from __future__ import annotations
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -47,11 +50,14 @@ def unreadable_json_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_alerts_json(spark: SparkSession, path: str, schema: T.StructType = SEQ_ALERT) -> DataFrame:
-    """Rows of readable files only; a file with any unparsable line contributes nothing."""
-    lines = _lines(spark, path)
-    bad = lines.where(~F.col("_ok")).select("_file").distinct()
-    return (lines.join(bad, "_file", "left_anti")
-            .select(F.from_json("value", schema).alias("r")).select("r.*"))
+    """Rows of readable files only; a file with any unparsable line contributes nothing.
+
+    The unreadable files are few and found first, so the rows need no join.
+    """
+    plain = lambda file: unquote(re.sub(r"^[a-z0-9]+:/+", "/", file))
+    bad = {plain(r[0]) for r in _lines(spark, path).where(~F.col("_ok")).select("_file").distinct().collect()}
+    good = [file for file, size in workspace.list_files(spark, path) if size and plain(file) not in bad]
+    return spark.read.schema(schema).json(good) if good else spark.createDataFrame([], schema)
 
 
 def read_json_array(spark: SparkSession, path: str, schema: T.StructType = schemas.ALERT) -> DataFrame:

@@ -3,7 +3,9 @@
 Each ``run_*`` function starts a query over a file stream, processes all
 available input (``availableNow``), stops, and returns the job's current
 result as a batch DataFrame.  Run it again with the same ``state_dir``
-after new files land and it resumes from its checkpoint.
+after new files land and it resumes from its checkpoint.  With
+``every_s`` the query looks for new files that often and only ends when
+it is stopped.  ``max_files`` bounds the files of a micro-batch.
 """
 
 from __future__ import annotations
@@ -29,9 +31,10 @@ STORE_SCHEMA = T.StructType(list(schemas.STORED_ALERTS.fields) + [T.StructField(
 INCIDENT_ROW_SCHEMA = T.StructType([T.StructField("seq", T.LongType())] + list(schemas.INCIDENT.fields))
 
 
-def _run(writer, checkpoint: str) -> None:
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
+def _run(writer, checkpoint: str, every_s: int | None) -> None:
+    """Process what is there and stop, or with ``every_s`` go on looking for new files until the query is stopped."""
+    trigger = {"processingTime": f"{every_s} seconds"} if every_s else {"availableNow": True}
+    writer.option("checkpointLocation", checkpoint).trigger(**trigger).start().awaitTermination()
 
 
 def _source(spark: SparkSession, folder: str, name: str, max_files: int | None) -> DataFrame:
@@ -41,7 +44,7 @@ def _source(spark: SparkSession, folder: str, name: str, max_files: int | None)
 # -- feed responses -> conformed alerts ------------------------------------------------
 
 def run_feed_unpack(spark: SparkSession, folder: str, state_dir: str,
-                    max_files: int | None = None) -> DataFrame:
+                    max_files: int | None = None, every_s: int | None = None) -> DataFrame:
     """Unpack each micro-batch of responses: alerts as JSON, rejects and unreadable bodies as Parquet."""
     alerts = BatchLedger(spark, f"{state_dir}/alerts", fmt="json")
     rejects = BatchLedger(spark, f"{state_dir}/rejects")
@@ -53,14 +56,14 @@ def run_feed_unpack(spark: SparkSession, folder: str, state_dir: str,
         unreadable.write(feed.unreadable_responses(df), batch_id)
 
     _run(_source(spark, folder, "feed_responses", max_files).writeStream.foreachBatch(per_batch),
-         f"{state_dir}/checkpoint")
+         f"{state_dir}/checkpoint", every_s)
     return alerts.read(CONFORMED_SCHEMA)
 
 
 # -- alert log -> alert store ------------------------------------------------------------
 
 def run_continuous_ingest(spark: SparkSession, folder: str, state_dir: str,
-                          max_files: int | None = None, compact_every: int = 20,
+                          max_files: int | None = None, every_s: int | None = None, compact_every: int = 20,
                           snapshot_every: int = 1) -> DataFrame:
     """Insert each unseen uuid once, for all time, and refresh a TSV snapshot after every batch.
 
@@ -98,14 +101,14 @@ def run_continuous_ingest(spark: SparkSession, folder: str, state_dir: str,
         inserted.maybe_compact(batch_id, STORE_SCHEMA)
 
     _run(_source(spark, folder, "alert_log", max_files).writeStream.foreachBatch(per_batch),
-         f"{state_dir}/checkpoint")
+         f"{state_dir}/checkpoint", every_s)
     return current_store(1 << 62)
 
 
 # -- alert log -> incidents per district --------------------------------------------------
 
 def run_streaming_incidents(spark: SparkSession, folder: str, state_dir: str,
-                            max_files: int | None = None, compact_every: int = 20) -> DataFrame:
+                            max_files: int | None = None, every_s: int | None = None, compact_every: int = 20) -> DataFrame:
     """Keep per-uuid and per-place state across batches; return incident counts per district.
 
     Batches arrive in ascending ``seq`` order, so the first batch holding a
@@ -132,7 +135,7 @@ def run_streaming_incidents(spark: SparkSession, folder: str, state_dir: str,
         found.maybe_compact(batch_id, INCIDENT_ROW_SCHEMA)
 
     _run(_source(spark, folder, "alert_log", max_files).writeStream.foreachBatch(per_batch),
-         f"{state_dir}/checkpoint")
+         f"{state_dir}/checkpoint", every_s)
     all_incidents = found.read(INCIDENT_ROW_SCHEMA)
     return (all_incidents.groupBy("nearBy").agg(F.count(F.lit(1)).alias("total_incidentes"))
             .select(F.col("nearBy").alias("comuna"), "total_incidentes"))
@@ -141,7 +144,7 @@ def run_streaming_incidents(spark: SparkSession, folder: str, state_dir: str,
 # -- search requests -> cache statistics (state store) -------------------------------------
 
 def run_cache_statistics(spark: SparkSession, folder: str, state_dir: str,
-                         max_files: int | None = None) -> DataFrame:
+                         max_files: int | None = None, every_s: int | None = None) -> DataFrame:
     """Per-key hits, misses and latest latency kept in the streaming state store."""
     updates = BatchLedger(spark, f"{state_dir}/updates")
     counted = F.col("fuente").isin(request_log.HIT, request_log.MISS)
@@ -155,7 +158,7 @@ def run_cache_statistics(spark: SparkSession, folder: str, state_dir: str,
     def per_batch(df: DataFrame, batch_id: int) -> None:
         updates.write(df.withColumn("_batch", F.lit(batch_id).cast("bigint")), batch_id)
 
-    _run(agg.writeStream.outputMode("update").foreachBatch(per_batch), f"{state_dir}/checkpoint")
+    _run(agg.writeStream.outputMode("update").foreachBatch(per_batch), f"{state_dir}/checkpoint", every_s)
     schema = "clave string, hits bigint, misses bigint, last struct<seq: bigint, tiempo_ms: double>, _batch bigint"
     latest = first_per_key(updates.read(schema), ["clave"], [F.col("_batch").desc()])
     return latest.select("clave", "hits", "misses", F.round("last.tiempo_ms", 2).alias("ultimo_tiempo_ms"))
@@ -164,7 +167,7 @@ def run_cache_statistics(spark: SparkSession, folder: str, state_dir: str,
 # -- cache writes -> live records (state store) ---------------------------------------------
 
 def run_live_records(spark: SparkSession, folder: str, state_dir: str,
-                     max_files: int | None = None) -> DataFrame:
+                     max_files: int | None = None, every_s: int | None = None) -> DataFrame:
     """Latest accepted write per key in the state store; live records at the latest write time."""
     updates = BatchLedger(spark, f"{state_dir}/updates")
     writes = keyed.with_record_keys(_source(spark, folder, "cache_writes", max_files))
@@ -174,7 +177,7 @@ def run_live_records(spark: SparkSession, folder: str, state_dir: str,
     def per_batch(df: DataFrame, batch_id: int) -> None:
         updates.write(df.withColumn("_batch", F.lit(batch_id).cast("bigint")), batch_id)
 
-    _run(agg.writeStream.outputMode("update").foreachBatch(per_batch), f"{state_dir}/checkpoint")
+    _run(agg.writeStream.outputMode("update").foreachBatch(per_batch), f"{state_dir}/checkpoint", every_s)
     schema = ("clave string, w struct<ts_ms: bigint, seq: bigint, payload: string, ttl_s: int>, "
               "max_ts bigint, _batch bigint")
     rows = first_per_key(updates.read(schema), ["clave"], [F.col("_batch").desc()])
@@ -187,7 +190,7 @@ def run_live_records(spark: SparkSession, folder: str, state_dir: str,
 # -- search requests -> repeat flags (applyInPandasWithState) ----------------------------
 
 def run_repeat_flags(spark: SparkSession, folder: str, state_dir: str, ttl_s: int = CACHE_TTL_S,
-                     max_files: int | None = None) -> DataFrame:
+                     max_files: int | None = None, every_s: int | None = None) -> DataFrame:
     """Flag requests online, in arrival order, keeping one open-interval start per key as state.
 
     A request is a miss when its key has no open interval or it comes at
@@ -215,5 +218,5 @@ def run_repeat_flags(spark: SparkSession, folder: str, state_dir: str, ttl_s: in
     reqs = request_log.keyed_requests(_source(spark, folder, "search_requests", max_files))
     flags = (reqs.select("clave", "seq", "ts_ms").groupBy("clave")
              .applyInPandasWithState(fold, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout))
-    _run(flags.writeStream.format("parquet").option("path", f"{state_dir}/flags"), f"{state_dir}/checkpoint")
+    _run(flags.writeStream.format("parquet").option("path", f"{state_dir}/flags"), f"{state_dir}/checkpoint", every_s)
     return spark.read.schema(out_schema).parquet(f"{state_dir}/flags")
