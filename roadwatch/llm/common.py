@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gc
+import time
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,9 +30,12 @@ def release_shuffles(spark: SparkSession) -> None:
 
     It does so once their plans are collected as garbage on the driver, which
     may take half an hour on an idle heap while the next steps fill the disks.
+    A second round frees what the first one's garbage still held.
     """
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
+    for _ in range(2):
+        gc.collect()
+        spark.sparkContext._jvm.System.gc()
+        time.sleep(0.5)
 
 
 def flat_utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
