@@ -17,6 +17,7 @@ from __future__ import annotations
 import hashlib
 import json
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -97,11 +98,11 @@ class TrieEncoder:
         """Where the last token of ``data[:end]`` begins.
 
         ``last[k]`` and ``starts[k]`` are the last token of ``data[:k]`` and its
-        start.  Only one start is valid, so the likely ones come first: the
-        previous token grown by a byte, then the longest candidates.
+        start.  Only one start is valid; most often it lies after the start of
+        the previous token.
         """
         token_of, apart, grown = self.token_of, self.apart, starts[end - 1]
-        for start in (grown, *range(max(0, end - self.longest), grown), *range(grown + 1, end)):
+        for start in chain(range(grown, end), range(max(0, end - self.longest), grown)):
             token = token_of.get(data[start:end])
             if token is None:
                 continue
@@ -125,16 +126,21 @@ class TrieEncoder:
         current word are kept, and the next word goes on from where it parts.
         """
         last, starts, path = [-1], [0], b""
-        text_of, bytes_of = self.text_of, self.bytes_of
+        text_of, bytes_of, token_of, apart = self.text_of, self.bytes_of, self.token_of, self.apart
         for data, word in sorted((word.encode(), word) for word in words):
             shared, most = 0, min(len(path), len(data))
             while shared < most and path[shared] == data[shared]:
                 shared += 1
             del last[shared + 1:], starts[shared + 1:]
             for end in range(shared + 1, len(data) + 1):
-                start = self.last_start(data, end, last, starts)
+                # Most often the last token just grows by a byte.
+                start = starts[-1]
+                token = token_of.get(data[start:end])
+                if token is None or start and not apart.get(last[start] << 32 | token):
+                    start = self.last_start(data, end, last, starts)
+                    token = token_of[data[start:end]]
                 starts.append(start)
-                last.append(self.token_of[data[start:end]])
+                last.append(token)
             path, end, ids = data, len(data), []
             while end:
                 ids.append(last[end])
