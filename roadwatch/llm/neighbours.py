@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadwatch.llm.common import saved
+from roadwatch.llm.common import release_shuffles, saved
 from roadwatch.llm.vectors import best_per_query, few_copies, matrix, usable_vectors
 
 DEGREE = 32
@@ -123,6 +123,7 @@ def neighbour_graph(packed: DataFrame) -> DataFrame:
         groups = meetings.withColumnRenamed("u", "host").join(known.withColumnRenamed("u", "v"), "v").groupBy("host").agg(
             F.collect_list(F.struct(F.col("v").alias("u"), "x", "least")).alias("members"))
         graph = saved(_best(graph.unionByName(_offered(groups)), DEGREE), f"graph-{number}")
+        release_shuffles(packed.sparkSession)
     return graph
 
 
@@ -153,6 +154,7 @@ def _walk(queries: DataFrame, graph: DataFrame, packed: DataFrame) -> DataFrame:
         merged = state.withColumn("been", F.lit(1)).unionByName(found.withColumn("been", F.lit(0)))
         merged = merged.groupBy("q", "v").agg(F.max("s").alias("s"), F.max("been").alias("been"))
         state = saved(merged.withColumn("place", place).where(F.col("place") <= BEAM).drop("place"), f"graph-walk-{number}")
+        release_shuffles(packed.sparkSession)
         if state.where("been = 0").isEmpty():
             break
     return state.select("q", "v")
