@@ -31,6 +31,8 @@ TSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
     "nullValue": "",
     "emptyValue": "",
+    # Files with quoted line breaks are read whole by one task, so they are kept small.
+    "maxRecordsPerFile": 1_000_000,
 }
 
 

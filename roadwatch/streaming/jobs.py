@@ -37,6 +37,17 @@ def _run(writer, checkpoint: str, every_s: int | None) -> None:
     writer.option("checkpointLocation", checkpoint).trigger(**trigger).start().awaitTermination()
 
 
+def _kept(step):
+    """A batch step that reads its rows several times, with the rows cached meanwhile."""
+    def run(df: DataFrame, batch_id: int) -> None:
+        df.persist()
+        try:
+            step(df, batch_id)
+        finally:
+            df.unpersist()
+    return run
+
+
 def _source(spark: SparkSession, folder: str, name: str, max_files: int | None) -> DataFrame:
     return tables.read_table_stream(spark, folder, name, max_files)
 
@@ -55,7 +66,7 @@ def run_feed_unpack(spark: SparkSession, folder: str, state_dir: str,
         rejects.write(feed.rejected_alerts(df), batch_id)
         unreadable.write(feed.unreadable_responses(df), batch_id)
 
-    _run(_source(spark, folder, "feed_responses", max_files).writeStream.foreachBatch(per_batch),
+    _run(_source(spark, folder, "feed_responses", max_files).writeStream.foreachBatch(_kept(per_batch)),
          f"{state_dir}/checkpoint", every_s)
     return alerts.read(CONFORMED_SCHEMA)
 
@@ -100,7 +111,7 @@ def run_continuous_ingest(spark: SparkSession, folder: str, state_dir: str,
                             **tsv.TSV_OPTIONS)
         inserted.maybe_compact(batch_id, STORE_SCHEMA)
 
-    _run(_source(spark, folder, "alert_log", max_files).writeStream.foreachBatch(per_batch),
+    _run(_source(spark, folder, "alert_log", max_files).writeStream.foreachBatch(_kept(per_batch)),
          f"{state_dir}/checkpoint", every_s)
     return current_store(1 << 62)
 
@@ -134,7 +145,7 @@ def run_streaming_incidents(spark: SparkSession, folder: str, state_dir: str,
         uuids.maybe_compact(batch_id, "uuid string")
         found.maybe_compact(batch_id, INCIDENT_ROW_SCHEMA)
 
-    _run(_source(spark, folder, "alert_log", max_files).writeStream.foreachBatch(per_batch),
+    _run(_source(spark, folder, "alert_log", max_files).writeStream.foreachBatch(_kept(per_batch)),
          f"{state_dir}/checkpoint", every_s)
     all_incidents = found.read(INCIDENT_ROW_SCHEMA)
     return (all_incidents.groupBy("nearBy").agg(F.count(F.lit(1)).alias("total_incidentes"))
