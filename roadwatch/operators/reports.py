@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadwatch.config import REPORT_FOLDERS
 from roadwatch.functions.grid import cell_of
 from roadwatch.functions.text import nfc
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadwatch import schemas, workspace
-from roadwatch.config import INCIDENT_DATASET, INCIDENTS_FOLDER, SNAPSHOT_FOLDER
+from roadwatch.config import INCIDENT_DATASET, INCIDENTS_FOLDER, REPORT_FOLDERS, SNAPSHOT_FOLDER
 from roadwatch.functions.alerts import all_alert_fields_null, empty_to_null, is_valid_flat
 from roadwatch.operators import incidents as inc
 from roadwatch.operators import reports
@@ -33,7 +33,7 @@ def write_report_folders(report_table: DataFrame, root: str) -> None:
     the four writes instead of being recomputed four times.
     """
     kept = report_table.persist()
-    for name, folder in reports.REPORT_FOLDERS.items():
+    for name, folder in REPORT_FOLDERS.items():
         tsv.write_headerless(reports.report_rows(kept, name), f"{root}/{folder}")
     kept.unpersist()
 
@@ -41,7 +41,7 @@ def write_report_folders(report_table: DataFrame, root: str) -> None:
 def read_report_folders(spark: SparkSession, root: str) -> DataFrame:
     """The four written reports as one table (report, comuna, tipo_incidente, calle, total)."""
     out = None
-    for name, folder in reports.REPORT_FOLDERS.items():
+    for name, folder in REPORT_FOLDERS.items():
         df = tsv.read_headerless(spark, f"{root}/{folder}", REPORT_SCHEMAS[name])
         df = df.select(F.lit(name).alias("report"),
                        *[(F.col(c) if c in df.columns else F.lit(None).cast("string")).alias(c)
