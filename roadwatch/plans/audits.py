@@ -105,14 +105,13 @@ def jams_around_accidents(spark: SparkSession, folder: str, distance_m: float =
 def crawler_file_loads(spark: SparkSession, folder: str) -> DataFrame:
     """Load the crawler's JSON array files into the store, one after the other; one row per file.
 
-    The landed log gives one file per crawl round.  A file holds one crawl of
-    the box, which bounds its size.  Stored alerts never change, so an alert
-    belongs to the first file that has its uuid, and all loads are worked out at
-    once.  The store they leave is published with the run.
+    The landed log gives one file per crawl round, of any size.  Stored alerts
+    never change, so an alert belongs to the first file that has its uuid, and all
+    loads are worked out at once.  The store they leave is published with the run.
     """
     out = workspace.new_run_dir(spark, "crawler_file_loads")
     json_alerts.write_array_files(tables.alert_log(spark, folder), f"{out}/files")
-    json_alerts.unreadable_array_files(spark, f"{out}/files").write.json(f"{out}/unreadable")
+    json_alerts.broken_array_files(spark, f"{out}/files").write.json(f"{out}/unreadable")
     elements = json_alerts.array_elements(spark, f"{out}/files")
     start = store_duplicate_cleanup(tables.stored_alerts(spark, folder)).select(*store.STORE_COLUMNS)
     first = first_per_key(elements.where(has_uuid()), ["uuid"], ["crawl_round", "position"])

@@ -15,7 +15,7 @@ from __future__ import annotations
 import re
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -86,21 +86,52 @@ def unreadable_array_files(spark: SparkSession, path: str) -> DataFrame:
 def write_array_files(log: DataFrame, path: str) -> None:
     """One file per crawl round (``crawl_round=<n>/``): a JSON array of its alerts in landing order.
 
-    A row whose alert fields are all null is a null element.
+    A row whose alert fields are all null is a null element.  Every element has
+    a line of its own, with the bracket or comma before it, so that no task holds
+    a whole file, whatever its size.
     """
     fields = schemas.ALERT.fieldNames()
     alert = F.when(F.coalesce(*[F.when(F.col(c).isNotNull(), F.lit(1)) for c in fields]).isNotNull(), F.struct(*fields))
-    rounds = log.groupBy("crawl_round").agg(F.sort_array(F.collect_list(F.struct("seq", alert.alias("alert")))).alias("rows"))
-    (rounds.select("crawl_round", F.to_json("rows.alert", {"ignoreNullFields": "false"}).alias("value"))
+    landed = Window.partitionBy("crawl_round").orderBy("seq")
+    lines = log.select("crawl_round", "seq", F.coalesce(F.to_json(alert, {"ignoreNullFields": "false"}), F.lit("null")).alias("element"))
+    lines = lines.withColumn("first", F.lag(F.lit(1)).over(landed).isNull()).withColumn("last", F.lead(F.lit(1)).over(landed).isNull())
+    (lines.select("crawl_round", F.concat(F.when(F.col("first"), "[").otherwise(","), "element", F.when(F.col("last"), "]").otherwise("")).alias("value"))
      .write.mode("errorifexists").partitionBy("crawl_round").text(path))
 
 
+def _array_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of the files that ``write_array_files`` made, with their ``position`` (ordered, not numbered) and ``element``."""
+    # A large file is read in blocks by several tasks; within a block the numbers ascend.
+    lines = spark.read.text(path).select(
+        F.col("crawl_round").cast("long").alias("crawl_round"), F.col("_metadata.file_path").alias("file"), "value",
+        F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("line")).alias("position"))
+    return lines.withColumn("element", F.regexp_replace(F.substring("value", 2, 2**31 - 1), r"\]$", ""))
+
+
+def _broken_arrays(lines: DataFrame) -> DataFrame:
+    """Files (``crawl_round``, ``file``) whose lines are not the elements of one array."""
+    opens, closes = F.col("value").startswith("["), F.col("value").endswith("]")
+    readable = (opens | F.col("value").startswith(",")) & ((F.col("element") == "null") | F.json_object_keys("element").isNotNull())
+    whole = ((F.count_if(~readable) == 0) & (F.count_if(opens) == 1) & (F.count_if(closes) == 1)
+             & (F.min(F.when(opens, F.col("position"))) == F.min("position")) & (F.max(F.when(closes, F.col("position"))) == F.max("position")))
+    return lines.groupBy("crawl_round", "file").agg(whole.alias("whole")).where(~F.coalesce("whole", F.lit(False))).drop("whole")
+
+
+def broken_array_files(spark: SparkSession, path: str) -> DataFrame:
+    """Files in the layout of ``write_array_files`` that are empty or not a readable array."""
+    empty = [(p,) for p, size in workspace.list_files(spark, path) if size == 0]
+    return _broken_arrays(_array_lines(spark, path)).select("file").unionByName(spark.createDataFrame(empty, "file string"))
+
+
 def array_elements(spark: SparkSession, path: str) -> DataFrame:
     """Elements of the files that ``write_array_files`` made: ``crawl_round``, ``position``, ``rejected``, alert fields.
 
-    ``rejected`` marks null elements.  An empty or corrupt file has one row without a position.
+    Positions order the elements of a file.  ``rejected`` marks null elements.
+    A corrupt file has one row without a position.
     """
-    files = spark.read.text(path, wholetext=True).select(F.col("crawl_round").cast("long").alias("crawl_round"), "value")
-    elements = files.select("crawl_round", F.posexplode_outer(F.from_json("value", "array<string>")).alias("position", "element"))
-    return elements.select("crawl_round", "position", (F.col("position").isNotNull() & F.col("element").isNull()).alias("rejected"),
-                           F.from_json("element", schemas.ALERT).alias("alert")).select("crawl_round", "position", "rejected", "alert.*")
+    lines = _array_lines(spark, path)
+    broken = _broken_arrays(lines)
+    good = lines.join(F.broadcast(broken.select("file")), "file", "left_anti").select("crawl_round", "position", "element")
+    rows = good.unionByName(broken.select("crawl_round"), allowMissingColumns=True)
+    return rows.select("crawl_round", "position", F.coalesce(F.col("element") == "null", F.lit(False)).alias("rejected"),
+                       F.from_json("element", schemas.ALERT).alias("alert")).select("crawl_round", "position", "rejected", "alert.*")

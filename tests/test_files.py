@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import os
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
+from roadwatch import schemas
 from roadwatch.plans import files as jobs
 from roadwatch.sources import json_alerts, tsv
 from tests.conftest import assert_same_as_sql
@@ -138,3 +140,26 @@ def test_raw_tsv_mode_splits_plainly(spark):
     assert rows["u3"].type == "JAM" and rows["u3"].x is None
     with pytest.raises(ValueError):
         tsv.read_alert_tsv(spark, root, mode="other")
+
+
+def test_array_files_have_a_line_per_element(spark, tmp_path):
+    # Made-up alerts; the third row is a null element, and one file is damaged on purpose.
+    rows = [(k, k % 2, None if k == 2 else f"u{k}\n]") for k in range(9, -1, -1)]
+    log = spark.createDataFrame(rows, "seq long, crawl_round long, uuid string")
+    log = log.select("seq", "crawl_round", *[F.col("uuid") if f.name == "uuid" else F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.ALERT])
+    path = str(tmp_path / "files")
+    json_alerts.write_array_files(log, path)
+    (even,), (odd,) = (list((tmp_path / "files" / f"crawl_round={k}").glob("*.txt")) for k in (0, 1))
+    assert [e and e["uuid"] for e in json.loads(even.read_text())] == ["u0\n]", None, "u4\n]", "u6\n]", "u8\n]"]
+    assert len(even.read_text().splitlines()) == 5
+    assert json_alerts.broken_array_files(spark, path).count() == 0
+
+    damaged = tmp_path / "damaged" / "crawl_round=1"
+    damaged.mkdir(parents=True)
+    (damaged / "part.txt").write_text("\n".join(odd.read_text().splitlines()[:-1]))
+    (tmp_path / "damaged" / "crawl_round=0").mkdir()
+    (tmp_path / "damaged" / "crawl_round=0" / "part.txt").write_text(even.read_text())
+    found = json_alerts.array_elements(spark, str(tmp_path / "damaged")).orderBy("crawl_round", "position").collect()
+    assert [(r.crawl_round, r.uuid, r.rejected) for r in found] == [
+        (0, "u0\n]", False), (0, None, True), (0, "u4\n]", False), (0, "u6\n]", False), (0, "u8\n]", False), (1, None, False)]
+    assert found[-1].position is None and json_alerts.broken_array_files(spark, str(tmp_path / "damaged")).count() == 1
