@@ -58,3 +58,22 @@ def test_searches_of_few_vectors_return_all_others(spark, count):
     df = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
     for search in (exact_search.top_k, neighbours.nearest):
         assert search(df, F.col("id") % 20 == 0, 20).count() == count * (count - 1)
+
+
+def share_found(spark, data: np.ndarray) -> float:
+    """Part of the 10 best vectors of every hundredth one that the graph search finds."""
+    rows = [(k, [float(x) for x in v]) for k, v in enumerate(data)]
+    found = neighbours.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("id") % 100 == 0, 10).collect()
+    scores = data[::100] @ data.T
+    scores[np.arange(len(scores)), np.arange(len(scores)) * 100] = -np.inf
+    best = np.argsort(-scores, 1)[:, :10]
+    return sum(r.vec_id in best[r.query_id // 100] for r in found) / best.size
+
+
+def test_search_goes_on_until_nothing_changes(spark, monkeypatch):
+    # Made-up vectors whose first lists are poor, because the bins are small.
+    monkeypatch.setattr(neighbours, "BIN_ROWS", 4)
+    monkeypatch.setattr(neighbours, "DEGREE", 8)
+    monkeypatch.setattr(neighbours, "BEAM", 24)
+    data = np.random.default_rng(5).standard_normal((6000, 8))
+    assert share_found(spark, data / np.linalg.norm(data, axis=1, keepdims=True)) > 0.95
