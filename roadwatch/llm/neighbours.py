@@ -8,7 +8,10 @@ moves on to the neighbours of the best vectors found so far until none is better
 
 The measure is the inner product.  So that it makes a proper graph for vectors of
 different lengths, each gets one more component that brings it to a common
-length; queries have zero there, so that their products stay as they are.
+length; queries have zero there, so that their products stay as they are.  Beside
+a much longer vector all others would look alike, so each range of lengths, up to
+a factor of two, has a graph of its own.  A query walks those that can hold one of
+its nearest vectors.
 """
 
 from __future__ import annotations
@@ -49,10 +52,11 @@ def _rows(column: pa.Array) -> np.ndarray:
 
 
 def _measured(vectors: DataFrame) -> DataFrame:
-    """Adds the ``length`` of each vector and its ``range``: one for all."""
+    """Adds the ``length`` of each vector and its ``range``: lengths in a range differ by less than a factor of two."""
     top = F.array_max(F.transform("v", F.abs))
     length = F.least(F.col("top") * F.sqrt(F.aggregate(F.transform("v", lambda x: x / F.col("top")), F.lit(0.0), lambda a, x: a + x * x)), F.lit(1e308))
-    return vectors.withColumn("top", top).withColumn("length", length).drop("top").withColumn("range", F.lit(0))
+    # Lengths of about 1 are common, so 1 lies in the middle of a range.
+    return vectors.withColumn("top", top).withColumn("length", length).drop("top").withColumn("range", F.floor(F.log2("length") + 0.5).cast("int"))
 
 
 def _packed(vectors: DataFrame, ranges: dict[int, tuple[float, int]], width: int) -> DataFrame:

@@ -77,3 +77,11 @@ def test_search_goes_on_until_nothing_changes(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "BEAM", 24)
     data = np.random.default_rng(5).standard_normal((6000, 8))
     assert share_found(spark, data / np.linalg.norm(data, axis=1, keepdims=True)) > 0.95
+
+
+def test_one_very_long_vector_does_not_hide_the_others(spark):
+    # Made-up vectors; one is ten million times as long as the rest.
+    data = np.random.default_rng(6).standard_normal((1500, 8))
+    data /= np.linalg.norm(data, axis=1, keepdims=True)
+    data[7] *= 1e7
+    assert share_found(spark, data) > 0.95
