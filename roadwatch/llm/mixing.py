@@ -4,7 +4,8 @@ Documents do not belong to one domain each: a classifier learned from a table of
 labels gives every document a probability for each domain, so its tokens count
 partly towards several.  Non-negative rates per document are then fitted by
 projected gradient descent, so that the expected tokens of each domain match the
-target.  All steps are built-in DataFrame operations, and the driver only sees
+target.  The first domain is kept whole, and the shares of the others are upper
+limits: a corpus with little of them loses nothing for it.  All steps are built-in DataFrame operations, and the driver only sees
 one total per domain and step.
 """
 
@@ -48,7 +49,8 @@ def fit_domains(train: DataFrame, width: int) -> tuple[DataFrame, list[float]]:
     rows = train.agg(*[F.count_if(F.col("label") == k) for k in range(width)]).first()
     weights = counted.select("word", *[F.log((F.col(f"n{k}") + 0.5) / (totals[k] + 0.5 * WORD_CLASSES)).alias(f"w{k}")
                                        for k in range(width)])
-    return saved(weights, "mixing-weights"), [math.log((n + 1) / (sum(rows) + width)) for n in rows]
+    # Without a label nothing can be told to belong to a domain.
+    return saved(weights, "mixing-weights"), [math.log((n + 1) / (sum(rows) + width)) if n or not any(rows) else -math.inf for n in rows]
 
 
 def domain_posteriors(docs: DataFrame, train: DataFrame, width: int, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -79,11 +81,22 @@ def _rate(p: Column, steps: list[list[float]]) -> Column:
     return F.aggregate(history, F.lit(1.0), lambda rate, step: F.greatest(F.lit(0.0), rate - dot(step)))
 
 
+def target_tokens(found: list[float], shares: list[float]) -> list[float]:
+    """Tokens to keep of each domain: all of the first, and of the others as many as their shares of the result allow."""
+    whole = {0}
+    while True:
+        rest = 1 - sum(share for k, share in enumerate(shares) if k not in whole)
+        total = sum(found[k] for k in whole) / rest if rest > 0 else math.inf
+        scarce = {k for k, share in enumerate(shares) if k not in whole and found[k] < share * total}
+        if not scarce:
+            return [found[k] if k in whole else share * total for k, share in enumerate(shares)]
+        whole |= scarce
+
+
 def fit_rates(posteriors: DataFrame, shares: list[float]) -> tuple[list[list[float]], float]:
     """Gradient steps of the least-squares fit, and the largest miss as a share of all tokens.
 
-    The targets are ``shares`` of the largest total for which no domain has to
-    grow.  Minimises the squared distance between them and the expected tokens
+    The targets are those of ``target_tokens``.  Minimises the squared distance between them and the expected tokens
     per domain over all non-negative rates, starting from 1.  A document's step
     depends on its probabilities only, so the steps themselves hold the state:
     no rates are stored between them.
@@ -97,8 +110,7 @@ def fit_rates(posteriors: DataFrame, shares: list[float]) -> tuple[list[list[flo
     total = sum(x or 0.0 for x in first[:width])
     if not total:
         return [], 0.0
-    budget = min(x / total / share for x, share in zip(first, shares) if share)
-    targets = [budget * share for share in shares]
+    targets = target_tokens([x / total for x in first[:width]], shares)
     curvature = [[x / total for x in first[width + width * j:2 * width + width * j]] for j in range(width)]
     steps: list[list[float]] = []
     before = None
@@ -120,12 +132,13 @@ def document_rates(docs: DataFrame, train: DataFrame, shares: list[float], key:
     """One row per document: its key, text hash ``h``, ``n_tokens``, domain probabilities ``p`` and ``rate``.
 
     ``train`` has texts and the number of their domain (``label``); ``shares``
-    are the wanted shares of the domains' tokens and sum to 1.  A null or blank
-    text has no tokens; its rate follows from the domains' shares alone.  With no
-    labels the domains are equally likely everywhere.
+    are the wanted shares of the domains' tokens and sum to 1; those after the
+    first are upper limits.  A null or blank text has no tokens; its rate follows
+    from the domains' shares alone.  With no labels the domains are equally likely
+    everywhere, which is no reason to drop anything: all rates are 1.
     """
     posteriors = saved(domain_posteriors(docs, train, len(shares), key, text), "mixing-posteriors")
-    steps, _ = fit_rates(posteriors, shares)
+    steps = [] if train.isEmpty() else fit_rates(posteriors, shares)[0]
     return posteriors.withColumn("rate", F.round(_rate(F.col("p"), steps), 3)).withColumnRenamed("k", key)
 
 

@@ -254,6 +254,20 @@ def test_mix_reaches_the_targets(spark):
     assert mixed.where("quality = 1").count() == docs.where("quality = 1").count() > 4 * mixed.where("quality = 0").count()
 
 
+def test_scarce_domains_do_not_shrink_the_mix(spark):
+    docs = labelled_docs(spark)
+    good, few = docs.where("quality = 1"), docs.where("quality = 0").limit(2)
+    # No label for the last two domains, two documents of the last one, and no labels at all.
+    for corpus, train in ((good, good), (good.unionByName(few), good.unionByName(few)), (docs, docs.limit(0))):
+        train = train.select("text", F.when(F.col("quality") == 0, 2).otherwise(0).alias("label"))
+        assert mixing.mixed_documents(corpus, train, [0.8, 0.1, 0.1]).count() == corpus.count()
+
+
+def test_targets_keep_the_first_domain_whole():
+    assert mixing.target_tokens([0.5, 0.3, 0.2], [0.8, 0.1, 0.1]) == pytest.approx([0.5, 0.0625, 0.0625])
+    assert mixing.target_tokens([0.8, 0.2, 0.0], [0.8, 0.1, 0.1]) == pytest.approx([0.8, 0.8 / 9, 0])
+
+
 @pytest.mark.parametrize("job", [
     lambda d, v: ngram_join.similar_groups(d, 3, 90), lambda d, v: ngram_join.one_per_group(d, 5, 80), lambda d, v: repeats.removal_digests(d),
     lambda d, v: repeats.without_repeats(d), lambda d, v: bpe.token_digests(d, v), lambda d, v: sharding.assign_shards(d, 1000),
