@@ -32,8 +32,9 @@ def _words(text: Column) -> Column:
 
 
 def _word_class(word: Column) -> Column:
-    """Class of a word by its start and its last sign; capitals count as other letters.  '' has none."""
-    return F.when(word != "", F.pmod(F.xxhash64(F.substring(word, 1, 6), F.substring(word, -1, 1)), F.lit(WORD_CLASSES)).cast("int"))
+    """Class of a word by its start in lower case, its last sign, and whether it is in capitals.  '' has none."""
+    start = F.lower(F.substring(word, 1, 6))
+    return F.when(word != "", F.pmod(F.xxhash64(start, F.substring(word, -1, 1), word == F.upper(word)), F.lit(WORD_CLASSES)).cast("int"))
 
 
 def fit_domains(train: DataFrame, width: int) -> tuple[DataFrame, list[float]]:

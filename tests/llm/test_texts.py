@@ -268,6 +268,12 @@ def test_targets_keep_the_first_domain_whole():
     assert mixing.target_tokens([0.8, 0.2, 0.0], [0.8, 0.1, 0.1]) == pytest.approx([0.8, 0.8 / 9, 0])
 
 
+def test_capitals_at_the_start_of_a_word_do_not_matter(spark):
+    words = spark.createDataFrame([("Word",), ("word",), ("WORD",), ("",)], "w string")
+    first, second, capitals, none = (r[0] for r in words.select(mixing._word_class(F.col("w"))).collect())
+    assert first == second != capitals and none is None
+
+
 @pytest.mark.parametrize("job", [
     lambda d, v: ngram_join.similar_groups(d, 3, 90), lambda d, v: ngram_join.one_per_group(d, 5, 80), lambda d, v: repeats.removal_digests(d),
     lambda d, v: repeats.without_repeats(d), lambda d, v: bpe.token_digests(d, v), lambda d, v: sharding.assign_shards(d, 1000),
