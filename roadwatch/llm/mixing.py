@@ -12,7 +12,9 @@ one total per domain and step.
 from __future__ import annotations
 
 import math
+import warnings
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,8 +24,9 @@ from roadwatch.llm.common import saved
 WORD_CLASSES = 1 << 16
 # Words count as evidence up to this much: those of one text are not independent.
 EVIDENCE_WORDS = 200.0
-STEPS = 40
 CLOSE_ENOUGH = 1e-4
+# The fit ends early when so many steps have not brought the miss down by a hundredth.
+PATIENCE = 10
 
 
 def _words(text: Column) -> Column:
@@ -106,27 +109,25 @@ def fit_rates(posteriors: DataFrame, shares: list[float]) -> tuple[list[list[flo
     # Rows with equal probabilities move together, so they are fitted as one.
     cells = saved(posteriors.groupBy(F.transform("p", lambda x: F.round(x, 3)).alias("p"))
                   .agg(F.sum("n_tokens").cast("double").alias("n")).where("n > 0"), "mixing-cells")
-    first = cells.agg(*[F.sum(F.col("n") * F.col("p")[k]) for k in range(width)],
-                      *[F.sum(F.col("n") * F.col("p")[j] * F.col("p")[k]) for j in range(width) for k in range(width)]).first()
-    total = sum(x or 0.0 for x in first[:width])
+    first = cells.agg(*[F.sum(F.col("n") * F.col("p")[k]) for k in range(width)]).first()
+    total = sum(x or 0.0 for x in first)
     if not total:
         return [], 0.0
-    targets = target_tokens([x / total for x in first[:width]], shares)
-    curvature = [[x / total for x in first[width + width * j:2 * width + width * j]] for j in range(width)]
+    targets = target_tokens([x / total for x in first], shares)
     steps: list[list[float]] = []
-    before = None
+    least, kept = math.inf, 0
     while True:
         made = cells.withColumn("rate", _rate(F.col("p"), steps)).agg(
-            *[F.sum(F.col("n") * F.col("rate") * F.col("p")[k]) for k in range(width)]).first()
+            *[F.sum(F.col("n") * F.col("rate") * F.col("p")[k]) for k in range(width)],
+            *[F.sum(F.when(F.col("rate") > 0, F.col("n")).otherwise(0.0) * F.col("p")[j] * F.col("p")[k]) for j in range(width) for k in range(width)]).first()
         miss = [x / total - t for x, t in zip(made, targets)]
-        if max(map(abs, miss)) < CLOSE_ENOUGH or len(steps) >= STEPS:
-            return steps, max(map(abs, miss))
-        # The best step size along the gradient before this one (Barzilai and Borwein) needs far fewer steps than a fixed size.
-        before = before or miss
-        moved = [sum(a * b for a, b in zip(row, before)) for row in curvature]
-        size = sum(a * b for a, b in zip(moved, before)) / max(sum(a * a for a in moved), 1e-30)
-        steps.append([size * m for m in miss])
-        before = miss
+        if max(map(abs, miss)) < 0.99 * least:
+            least, kept = max(map(abs, miss)), len(steps)
+        if least < CLOSE_ENOUGH or len(steps) - kept >= PATIENCE:
+            return steps[:kept], least
+        # The gradient is scaled by the curvature that the documents with a rate above zero give, which needs far fewer steps than a size for all.
+        curvature = np.array(made[width:]).reshape(width, width) / total
+        steps.append([float(x) for x in np.linalg.lstsq(curvature, np.array(miss), rcond=1e-6)[0]])
 
 
 def document_rates(docs: DataFrame, train: DataFrame, shares: list[float], key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -136,10 +137,13 @@ def document_rates(docs: DataFrame, train: DataFrame, shares: list[float], key:
     are the wanted shares of the domains' tokens and sum to 1; those after the
     first are upper limits.  A null or blank text has no tokens; its rate follows
     from the domains' shares alone.  With no labels the domains are equally likely
-    everywhere, which is no reason to drop anything: all rates are 1.
+    everywhere, which is no reason to drop anything: all rates are 1.  Warns if no
+    rates reach the targets.
     """
     posteriors = saved(domain_posteriors(docs, train, len(shares), key, text), "mixing-posteriors")
-    steps = [] if train.isEmpty() else fit_rates(posteriors, shares)[0]
+    steps, miss = ([], 0.0) if train.isEmpty() else fit_rates(posteriors, shares)
+    if miss >= CLOSE_ENOUGH:
+        warnings.warn(f"the mix is off its target by {miss:.2%} of all tokens in one domain", stacklevel=2)
     return posteriors.withColumn("rate", F.round(_rate(F.col("p"), steps), 3)).withColumnRenamed("k", key)
 
 

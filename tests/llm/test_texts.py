@@ -274,6 +274,13 @@ def test_capitals_at_the_start_of_a_word_do_not_matter(spark):
     assert first == second != capitals and none is None
 
 
+def test_mix_that_misses_its_target_warns(spark):
+    # Made-up documents that are all alike, so no rates can change their mix.
+    docs = spark.createDataFrame([(k, "same words", k % 2) for k in range(20)], "doc_id long, text string, label int")
+    with pytest.warns(UserWarning, match="off its target"):
+        mixing.document_rates(docs, docs.select("text", "label"), [0.9, 0.1])
+
+
 @pytest.mark.parametrize("job", [
     lambda d, v: ngram_join.similar_groups(d, 3, 90), lambda d, v: ngram_join.one_per_group(d, 5, 80), lambda d, v: repeats.removal_digests(d),
     lambda d, v: repeats.without_repeats(d), lambda d, v: bpe.token_digests(d, v), lambda d, v: sharding.assign_shards(d, 1000),
