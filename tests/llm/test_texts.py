@@ -281,6 +281,15 @@ def test_mix_that_misses_its_target_warns(spark):
         mixing.document_rates(docs, docs.select("text", "label"), [0.9, 0.1])
 
 
+def test_shards_fit_beyond_the_first_directory(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "DIRECTORY_BITS", 2)
+    docs = spark.createDataFrame([(k, "x" * 100) for k in range(3000)], "doc_id long, text string")
+    shards = sharding.assign_shards(docs, 1000).groupBy("shard", "shard_bits").agg(F.sum("n_bytes").alias("size"), F.count("*").alias("rows")).collect()
+    assert sum(r.rows for r in shards) == 3000 and max(r.size for r in shards) <= 1000
+    names = sorted(r.shard for r in shards)
+    assert all(len(r.shard) == r.shard_bits for r in shards) and not any(b.startswith(a) for a, b in zip(names, names[1:]))
+
+
 @pytest.mark.parametrize("job", [
     lambda d, v: ngram_join.similar_groups(d, 3, 90), lambda d, v: ngram_join.one_per_group(d, 5, 80), lambda d, v: repeats.removal_digests(d),
     lambda d, v: repeats.without_repeats(d), lambda d, v: bpe.token_digests(d, v), lambda d, v: sharding.assign_shards(d, 1000),
