@@ -2,7 +2,7 @@
 
 Texts are folded first: lower case, no accents, letters of other alphabets that
 look Latin, and digits or signs that stand for letters (``1d10t``) all become
-plain Latin letters.  The lexicon holds beginnings of words with log-odds
+plain Latin letters; other letters stay.  The lexicon holds beginnings of words with log-odds
 weights, learned from labelled documents; exception phrases take the weight of
 a listed word back where its neighbour makes it harmless.  The weights found in
 a text are summed, divided by the square root of its word count, and turned
@@ -12,6 +12,7 @@ into a probability.
 from __future__ import annotations
 
 import math
+import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -30,6 +31,8 @@ LOOKALIKES = {
     "p": "рρ", "r": "ŕřг", "s": "śşšѕ5$", "t": "ţťтτ7", "u": "ùúûüūůűυ", "v": "ѵν", "w": "ŵԝω", "x": "хχ", "y": "ýÿуγ",
     "z": "źżžᴢ",
 }
+# Scripts without spaces between words (Thai to Tibetan, Burmese, Khmer, Japanese and Chinese): each sign counts as a word.
+UNSPACED = ((0x0E00, 0x0FFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3040, 0x30FF), (0x3400, 0x9FFF), (0xF900, 0xFAFF), (0x20000, 0x3FFFF))
 PREFIX_LENGTHS = (4, 5, 6, 7)
 # Least log-likelihood ratio at which a word counts as linked to the label (about one in 15,000 by chance).
 LEAST_EVIDENCE = 16.0
@@ -39,7 +42,7 @@ LEAST_PHRASE_ROWS = 5
 
 
 class Folder(dict):
-    """Table for ``str.translate``: plain Latin letters stay, lookalikes become them, all else is a space."""
+    """Table for ``str.translate``: plain Latin letters stay, lookalikes become them, other letters stay, all else is a space."""
 
     def __init__(self):
         super().__init__({ord(c): c for c in "abcdefghijklmnopqrstuvwxyz"})
@@ -47,15 +50,22 @@ class Folder(dict):
         self.update({ord("ß"): "ss", ord("æ"): "ae", ord("œ"): "oe", 0x200B: "", 0x200D: "", 0xAD: ""})
 
     def __missing__(self, code: int) -> str:
-        """Full-width and other letters outside the table become spaces, combining accents vanish."""
-        plain = chr(code - 0xFEE0) if 0xFF41 <= code <= 0xFF5A else "" if 0x300 <= code < 0x370 else " "
+        """Full-width letters become plain ones, combining accents vanish, letters and vowel signs of other scripts stay."""
+        if 0xFF41 <= code <= 0xFF5A:
+            plain = chr(code - 0xFEE0)
+        elif 0x300 <= code < 0x370:
+            plain = ""
+        elif unicodedata.category(chr(code))[0] not in "LM":
+            plain = " "
+        else:
+            plain = f" {chr(code)} " if any(a <= code <= b for a, b in UNSPACED) else chr(code)
         if len(self) < 5000:
             self[code] = plain
         return plain
 
 
 def folded(text: str, table: Folder) -> str:
-    """The words of a text in plain Latin letters, each with one space before it and one at the end."""
+    """The words of a text in plain letters, each with one space before it and one at the end."""
     return " " + " ".join(text.lower().translate(table).split()) + " "
 
 

@@ -290,6 +290,15 @@ def test_shards_fit_beyond_the_first_directory(spark, monkeypatch):
     assert all(len(r.shard) == r.shard_bits for r in shards) and not any(b.startswith(a) for a, b in zip(names, names[1:]))
 
 
+def test_toxicity_learns_words_of_other_scripts(spark):
+    # Made-up texts; the first word or sign of each pair stands for an insult.
+    for bad, good in (("дурень", "погода"), ("أحمق", "جميل"), ("笨", "好")):
+        rows = [(k, f"{bad if k % 2 else good} {k}", k % 2) for k in range(60)]
+        docs = spark.createDataFrame(rows, "doc_id long, text string, label int")
+        scored = toxicity.score_column(docs, toxicity.fit_lexicon(docs.select("text", "label")), "text", ["label"]).collect()
+        assert min(r.score for r in scored if r.label) > 0.8 > 0.2 > max(r.score for r in scored if not r.label)
+
+
 @pytest.mark.parametrize("job", [
     lambda d, v: ngram_join.similar_groups(d, 3, 90), lambda d, v: ngram_join.one_per_group(d, 5, 80), lambda d, v: repeats.removal_digests(d),
     lambda d, v: repeats.without_repeats(d), lambda d, v: bpe.token_digests(d, v), lambda d, v: sharding.assign_shards(d, 1000),
