@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.llm import bpe, exact_search, labelled, languages, mixing, neighbours, ngram_join, quality, repeats, sharding, toxicity
+from roadwatch.llm import bpe, exact_search, labelled, languages, mixing, neighbours, ngram_join, quality, repeats, sharding, simhash, toxicity
 from roadwatch.sources.tables import read_table
 
 SHARD_BYTES = 64 * 1024 * 1024
@@ -66,6 +66,11 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     return ngram_join.similar_groups(read_table(spark, folder, "documents"), width=3, percent=90)
 
 
+def similar_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose fingerprints of 3-word shingles differ in at most 2 bits."""
+    return simhash.near_duplicates(read_table(spark, folder, "documents"), width=3, distance=2)
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the strings of 200 bytes that occur more than once."""
     return repeats.removal_digests(read_table(spark, folder, "documents"), length=200)
