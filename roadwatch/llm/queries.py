@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.llm import bpe, exact_search, labelled, languages, mixing, neighbours, ngram_join, quality, repeats, sharding, simhash, toxicity
+from roadwatch.llm import bpe, collocations, exact_search, labelled, languages, mixing, neighbours, ngram_join, quality, repeats, sharding, simhash, toxicity
 from roadwatch.sources.tables import read_table
 
 SHARD_BYTES = 64 * 1024 * 1024
@@ -71,6 +71,11 @@ def similar_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     return simhash.near_duplicates(read_table(spark, folder, "documents"), width=3, distance=2)
 
 
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of 2 to 4 words in each language."""
+    return collocations.collocations(read_table(spark, folder, "documents"))
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the strings of 200 bytes that occur more than once."""
     return repeats.removal_digests(read_table(spark, folder, "documents"), length=200)
