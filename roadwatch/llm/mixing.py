@@ -29,15 +29,14 @@ CLOSE_ENOUGH = 1e-4
 PATIENCE = 10
 
 
-def _words(text: Column) -> Column:
-    """The words of a text, one row each; a text that starts or ends with white space, or is empty, also gives ''."""
-    return F.explode(F.split(F.coalesce(text, F.lit("")), r"\s+"))
+def _split(text: Column) -> Column:
+    """The words of a text; one that starts or ends with white space, or is empty, also gives ''."""
+    return F.split(F.coalesce(text, F.lit("")), r"\s+")
 
 
 def _word_class(word: Column) -> Column:
-    """Class of a word by its start in lower case, its last sign, and whether it is in capitals.  '' has none."""
-    start = F.lower(F.substring(word, 1, 6))
-    return F.when(word != "", F.pmod(F.xxhash64(start, F.substring(word, -1, 1), word == F.upper(word)), F.lit(WORD_CLASSES)).cast("int"))
+    """Class of a word in lower case, and by whether it is in capitals.  '' has none."""
+    return F.when(word != "", F.pmod(F.xxhash64(F.lower(word), word == F.upper(word)), F.lit(WORD_CLASSES)).cast("int"))
 
 
 def fit_domains(train: DataFrame, width: int) -> tuple[DataFrame, list[float]]:
@@ -46,7 +45,7 @@ def fit_domains(train: DataFrame, width: int) -> tuple[DataFrame, list[float]]:
     The weights have one row per word class (``word``, ``w0``, ``w1``, ...), so
     at most WORD_CLASSES rows.
     """
-    words = train.select("label", _words(F.col("text")).alias("word")).where("word <> ''").select("label", _word_class(F.col("word")).alias("word"))
+    words = train.select("label", F.explode(_split(F.col("text"))).alias("word")).where("word <> ''").select("label", _word_class(F.col("word")).alias("word"))
     counted = words.groupBy("word").agg(*[F.count_if(F.col("label") == k).alias(f"n{k}") for k in range(width)])
     counted = saved(counted, "mixing-words")
     totals = counted.agg(*[F.coalesce(F.sum(f"n{k}"), F.lit(0)) for k in range(width)]).first()
@@ -64,8 +63,10 @@ def domain_posteriors(docs: DataFrame, train: DataFrame, width: int, key: str =
     are shuffled.  A text without words gets the domains' shares of the labels.
     """
     weights, shares = fit_domains(train, width)
-    rows = docs.select(F.col(key).alias("k"), F.col(text).alias("text"), F.monotonically_increasing_id().alias("row"))
-    words = rows.select("k", F.xxhash64("text").alias("h"), "row", _words(F.col("text")).alias("word"))
+    # The text is hashed before its words become rows, or it would be hashed once per word.
+    rows = docs.select(F.col(key).alias("k"), F.xxhash64(text).alias("h"), F.monotonically_increasing_id().alias("row"),
+                       _split(F.col(text)).alias("words"))
+    words = rows.select("k", "h", "row", F.explode("words").alias("word"))
     known = words.withColumn("class", _word_class(F.col("word"))).join(
         F.broadcast(weights.withColumnRenamed("word", "class")), "class", "left")
     summed = known.groupBy("k", "h", "row").agg(F.count("class").alias("n_tokens"), *[
