@@ -17,6 +17,7 @@ from __future__ import annotations
 import hashlib
 import json
 from collections.abc import Iterable, Iterator
+from functools import cache
 from itertools import chain
 
 import numpy as np
@@ -26,8 +27,10 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# Words and token pairs kept between batches; a full store is emptied, which costs time but no result.
-MAX_WORDS = 400_000
+# Bytes of words, and token pairs, kept between batches; a full store is emptied, which costs time but no result.
+MAX_STORED = 150_000_000
+# About what a word takes besides its own letters.
+WORD_COST = 300
 MAX_PAIRS = 1_000_000
 # Characters whose words are encoded together.
 CHUNK = 2_000_000
@@ -72,6 +75,7 @@ class TrieEncoder:
         """Forget all words but the special tokens, which are encoded as such."""
         self.ids = {text: str(i) for text, i in self.special.items()}
         self.decoded = {text: text.encode() for text in self.special}
+        self.stored = 0
 
     def stay_apart(self, left: int, right: int) -> bool:
         """Whether no merge joins two neighbouring tokens across their border.
@@ -148,13 +152,14 @@ class TrieEncoder:
             ids.reverse()
             self.ids[word] = ",".join([text_of[i] for i in ids])
             self.decoded[word] = b"".join([bytes_of[i] for i in ids])
+            self.stored += WORD_COST + 2 * len(data) + len(self.ids[word])
 
     def encode(self, texts: list[str]) -> Iterator[tuple[str, bytes]]:
         """Per text its decimal ids joined by commas, and the bytes that they decode to."""
         split = [self.splitter.split(t) if self.splitter and any(s in t for s in self.special) else [t] for t in texts]
         words = [[self.words(piece) if piece not in self.special else [piece] for piece in pieces] for pieces in split]
         distinct = set().union(*(w for pieces in words for w in pieces))
-        if len(self.ids) + len(distinct) > MAX_WORDS:
+        if self.stored > MAX_STORED:
             self.reset()
         self.learn(distinct.difference(self.ids))
         for pieces in words:
@@ -166,7 +171,9 @@ class TrieEncoder:
         return b"".join(self.special_bytes.get(i) or self.bytes_of[i] for i in ids).decode("utf-8", "replace")
 
 
+@cache
 def load_encoder(path: str) -> TrieEncoder:
+    """The encoder of a vocabulary file; a worker process keeps it, and the words it has learned, for its next tasks."""
     with open(path, encoding="utf-8") as file:
         return TrieEncoder(json.load(file))
 
