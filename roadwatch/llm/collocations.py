@@ -1,11 +1,12 @@
 """Collocations: phrases whose words occur together more often than apart.
 
 A phrase can only be frequent if the phrases inside it are.  The search therefore
-goes by length: texts become numbers of frequent words, and windows of k words that
-go on from a frequent phrase of k-1 words are totalled.  The frequent ones are the
-candidates.  They are sent to all tasks as a double-array trie, in which every text
-position moves to its next state at once, one word per step; states are counted
-per task and summed.
+goes by length.  Texts become numbers of frequent words, and the frequent phrases
+found so far are sent to all tasks as a double-array trie, in which every text
+position moves to its next state at once, one word per step.  Where a phrase and the
+one that starts a word later are both frequent, they make a candidate that is one
+word longer: a new state, given by the last one and the next word.  Tasks count
+the new states that they meet, and the counts are summed.
 
 Vocabulary and tries grow with the corpus, so both are sent in parts of bounded
 size, with one pass over the texts for each part.
@@ -30,7 +31,9 @@ LONGEST = 4
 MOST_WORDS = 1_000_000
 MOST_PHRASES = 2_000_000
 # Distinct words that a task counts before it passes them on.
-MOST_COUNTED = 300_000
+MOST_COUNTED = 100_000
+# Text positions that are moved through a trie at once.
+STRETCH = 1 << 19
 NO_WORD = -1
 BREAK = b"."
 _PLAIN = bytes(10 if b in b".,;:!?\x0a\x0b\x0c\x0d" else b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -55,7 +58,7 @@ class PhraseTrie:
         self.words = words
         self.base, self.check = np.zeros(words + 1, np.int64), np.zeros(words + 1, np.int64)
         self.base[0], self.check[0] = 1, -1
-        self.phrase = np.full(words + 1, -1)
+        self.phrase = np.full(words + 1, -1)  # the row of each state's phrase
         lengths = (phrases != NO_WORD).sum(axis=1)
         for length in range(2, LONGEST + 1):
             rows = np.flatnonzero(lengths == length)
@@ -65,7 +68,7 @@ class PhraseTrie:
             self._add(parents, phrases[rows, length - 1].astype(np.int64), rows)
         room = int(self.base.max()) + words + 1 - len(self.check)
         self.check = np.r_[self.check, np.full(max(room, 0), -1)].astype(np.int32)
-        self.base = self.base.astype(np.int32)
+        self.base, self.phrase = self.base.astype(np.int32), self.phrase.astype(np.int32)
 
     def _grow(self, size: int) -> None:
         more = size - len(self.check)
@@ -103,9 +106,11 @@ class PhraseTrie:
         self.base[parents], self.check[slots], self.phrase[slots] = slots - children, parents, rows
 
     def walk(self, text: np.ndarray, steps: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """After each step the positions of ``text`` that are still on a phrase, and their states."""
-        text = np.r_[text, np.full(steps, NO_WORD, np.int32)]
-        at = np.arange(len(text) - steps, dtype=np.int64)
+        """After each step the positions of ``text`` that are still on a phrase, and their states.
+
+        No position starts among the last ``LONGEST`` words.
+        """
+        at = np.arange(len(text) - LONGEST, dtype=np.int32)
         states = np.zeros(len(at), np.int32)
         for step in range(steps):
             word = text[at + step]
@@ -168,13 +173,21 @@ def _numbered(docs: DataFrame, words: DataFrame, parts: int) -> DataFrame:
     return rows
 
 
-def _tries(phrases: DataFrame, words: int) -> Iterator[tuple[np.ndarray, PhraseTrie]]:
-    """The phrases and their trie, in parts of bounded size; phrases that start alike stay together."""
+def _tries(phrases: DataFrame, words: int) -> Iterator[tuple[PhraseTrie, int, int]]:
+    """Tries of the phrases, dealt out by first word so that each has a bounded size, with their part and the number of parts."""
     parts = phrases.count() // MOST_PHRASES + 1
     for part in range(parts):
-        own = phrases.where(F.pmod(F.xxhash64("w0"), F.lit(parts)) == part).select(*_WORDS).toArrow()
+        own = phrases.where(F.col("w0") % parts == part).select(*_WORDS).toArrow()
         rows = np.stack([column.to_numpy() for column in own.columns], axis=1) if own.num_rows else np.zeros((0, LONGEST), np.int32)
-        yield rows, PhraseTrie(rows, words)
+        yield PhraseTrie(rows, words), part, parts
+
+
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The texts in pieces of bounded size, each followed by the next ``LONGEST`` words."""
+    for batch in batches:
+        text = np.r_[batch.column(0).flatten().to_numpy(), np.full(LONGEST, NO_WORD, np.int32)]
+        for at in range(0, len(text) - LONGEST, STRETCH):
+            yield text[at:at + STRETCH + LONGEST]
 
 
 def _phrase_rows(rows: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
@@ -184,17 +197,20 @@ def _phrase_rows(rows: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
 _PHRASES = ", ".join(f"{w} int" for w in _WORDS) + ", n long"
 
 
-def _longer(texts: DataFrame, trie: PhraseTrie, length: int) -> DataFrame:
-    """Windows of ``length`` words that go on from a phrase of the trie with one word less, with how often they occur."""
+def _longer(texts: DataFrame, trie: PhraseTrie, part: int, parts: int, length: int) -> DataFrame:
+    """Candidates of ``length`` words whose first word belongs to a part of the tries, with how often they occur."""
     sent = texts.sparkSession.sparkContext.broadcast(trie)
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie = sent.value
-        for batch in batches:
-            text = np.r_[batch.column(0).flatten().to_numpy(), np.full(LONGEST, NO_WORD, np.int32)]
+        for text in _stretches(batches):
             *_, (at, states) = trie.walk(text, length - 1)
             word = text[at + length - 1]
-            at, codes = at[word != NO_WORD], (states * np.int64(trie.words) + word)[word != NO_WORD]
+            # A phrase that another trie or the next stretch knows of may be frequent.
+            frequent = text % parts != part
+            frequent[at], frequent[-LONGEST:] = True, True
+            safe = (word != NO_WORD) & frequent[at + 1] & (text[at] % parts == part)
+            at, codes = at[safe], (states * np.int64(trie.words) + word)[safe]
             _, first, counts = np.unique(codes, return_index=True, return_counts=True)
             rows = np.full((len(first), LONGEST), NO_WORD, np.int32)
             rows[:, :length] = text[at[first][:, None] + np.arange(length)]
@@ -203,22 +219,6 @@ def _longer(texts: DataFrame, trie: PhraseTrie, length: int) -> DataFrame:
     return texts.mapInArrow(extend, _PHRASES)
 
 
-def _counted(texts: DataFrame, phrases: np.ndarray, trie: PhraseTrie) -> DataFrame:
-    """Occurrences of every phrase of the trie: states counted per task."""
-    sent = texts.sparkSession.sparkContext.broadcast((phrases, trie))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        phrases, trie = sent.value
-        counts = np.zeros(len(trie.phrase), np.int64)
-        for batch in batches:
-            for _, states in trie.walk(batch.column(0).flatten().to_numpy(), LONGEST):
-                counts += np.bincount(states, minlength=len(counts))
-        found = np.flatnonzero((counts > 0) & (trie.phrase >= 0))
-        yield _phrase_rows(phrases[trie.phrase[found]], counts[found])
-
-    return texts.mapInArrow(count, _PHRASES)
-
-
 def frequent_phrases(docs: DataFrame, least: int, lang: str = "lang", text: str = "text") -> tuple[DataFrame, DataFrame]:
     """Phrases of 1 to 4 words that occur at least ``least`` times: rows ``lang``, ``words`` (array) and ``n``.
 
@@ -234,22 +234,18 @@ def frequent_phrases(docs: DataFrame, least: int, lang: str = "lang", text: str
     size = (words.agg(F.max("id")).first()[0] or 0) + 1
     texts = _numbered(rows, words, parts)
 
-    total = lambda found: found.groupBy(*_WORDS).agg(F.sum("n").alias("n"))
-    candidates = frequent = texts.sparkSession.createDataFrame([], _PHRASES)
+    frequent = texts.sparkSession.createDataFrame([], _PHRASES)
     for length in range(2, LONGEST + 1):
-        longer = [saved(total(_longer(texts, trie, length)).where(F.col("n") >= least), "collocation-candidates")
-                  for _, trie in _tries(candidates, size)]
-        for found in longer:
-            candidates = candidates.unionByName(found)
-    for phrases, trie in _tries(candidates, size):
-        frequent = frequent.unionByName(saved(total(_counted(texts, phrases, trie)), "collocation-counts"))
-
+        found = [saved(_longer(texts, *trie, length).groupBy(*_WORDS).agg(F.sum("n").alias("n")).where(F.col("n") >= least), "collocation-phrases")
+                 for trie in _tries(frequent, size)]
+        for longer in found:
+            frequent = frequent.unionByName(longer)
     spelled = (frequent.select("n", F.posexplode(F.array(*_WORDS)).alias("place", "id"), F.array(*_WORDS).alias("phrase"))
                .join(words.select("id", "lang", F.col("word").cast("string").alias("word")), "id")
                .groupBy("phrase").agg(F.first("lang").alias("lang"), F.first("n").alias("n"),
                                       F.transform(F.array_sort(F.collect_list(F.struct("place", "word"))), lambda x: x["word"]).alias("words")))
     single = words.select("lang", F.array(F.col("word").cast("string")).alias("words"), "n")
-    return saved(single.unionByName(spelled.select("lang", "words", "n")), "collocation-phrases"), counted.where(F.length("word") == 0).select("lang", "n")
+    return saved(single.unionByName(spelled.select("lang", "words", "n")), "collocation-spelled"), counted.where(F.length("word") == 0).select("lang", "n")
 
 
 def _parts(words: Column, size: Column) -> Column:

@@ -50,6 +50,7 @@ def test_phrases_equal_plain_counting(spark, monkeypatch, most_words, most_phras
     """Also with a vocabulary and tries in several parts."""
     monkeypatch.setattr(collocations, "MOST_WORDS", most_words)
     monkeypatch.setattr(collocations, "MOST_PHRASES", most_phrases)
+    monkeypatch.setattr(collocations, "STRETCH", 500)
     rows = made_up_texts()
     found = collocations.collocations(spark.createDataFrame(rows, "lang string, text string"), least=8, most=40)
     assert sorted(map(tuple, found.collect())) == plain(rows, 8, 40)
@@ -66,7 +67,7 @@ def test_trie_finds_every_phrase_and_no_other():
     phrases = sorted({p[:k] for p in whole for k in (2, 3, 4)})
     rows = np.array([[*p, *[-1] * (4 - len(p))] for p in phrases], np.int32)
     trie = collocations.PhraseTrie(rows, words)
-    text = rng.integers(-1, words, 20_000).astype(np.int32)
+    text = np.r_[rng.integers(-1, words, 20_000), [-1] * 4].astype(np.int32)
     found = [set() for _ in range(4)]
     for k, (at, states) in enumerate(trie.walk(text, 4)):
         found[k] = {(int(p), *phrases[trie.phrase[s]]) if k else (int(p),) for p, s in zip(at, states)}
