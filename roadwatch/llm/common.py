@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import gc
-import time
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from roadwatch import workspace
 
@@ -25,17 +24,9 @@ def saved(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Have Spark delete the shuffle files of finished jobs now.
-
-    It does so once their plans are collected as garbage on the driver, which
-    may take half an hour on an idle heap while the next steps fill the disks.
-    A second round frees what the first one's garbage still held.
-    """
-    for _ in range(2):
-        gc.collect()
-        spark.sparkContext._jvm.System.gc()
-        time.sleep(0.5)
+def quoted(name: str) -> Column:
+    """The column of exactly this name, whatever signs it has."""
+    return F.col(f"`{name.replace('`', '``')}`")
 
 
 def flat_utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -25,8 +25,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from roadwatch.llm.common import flat_utf8, row_chunks, saved
+from roadwatch.llm.common import flat_utf8, quoted, row_chunks, saved
 
 TABLE = 1 << 15
 CHUNK = 1 << 20
@@ -130,8 +131,8 @@ def with_text_evidence(rows: DataFrame, model: TextModel, keep: list[str], texts
             found = pa.array(list(model.evidence(texts_of(batch))), pa.list_(pa.float64()))
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), found], [*keep, "logs"])
 
-    kinds = ", ".join(f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in keep)
-    return rows.mapInArrow(score, f"{kinds}, logs array<double>")
+    schema = T.StructType([*[T.StructField(c, rows.schema[c].dataType) for c in keep], T.StructField("logs", T.ArrayType(T.DoubleType()))])
+    return rows.mapInArrow(score, schema)
 
 
 def _posterior(logs: Column) -> Column:
@@ -224,11 +225,11 @@ def keep_identified(docs: DataFrame, model: TextModel, text: str = "text", sourc
     Documents have no markup or address; their ``source`` serves as the host.
     Texts are not shuffled: only sums per source are, and those are joined back.
     """
-    host = F.coalesce(F.col(source).cast("string"), F.lit(""))
-    scored = with_text_evidence(docs.select(host.alias("host"), F.col(text).alias("text")), model, ["host"],
+    host = F.coalesce(quoted(source).cast("string"), F.lit(""))
+    scored = with_text_evidence(docs.select(host.alias("host"), quoted(text).alias("text")), model, ["host"],
                                 lambda batch: batch.column("text"))
     groups = scored.withColumn("suffix", F.lit("")).withColumn("domain", F.lit(""))
     priors = group_priors(groups, len(model.languages))
-    whole = docs.select(F.struct(*docs.columns).alias("row"), host.alias("host"))
+    whole = docs.select(F.struct(*map(quoted, docs.columns)).alias("row"), host.alias("host"))
     evidence = with_text_evidence(whole, model, ["row", "host"], lambda batch: pc.struct_field(batch.column("row"), text))
     return identified(evidence, priors, model).where("accepted").select("row.*")

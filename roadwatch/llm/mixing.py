@@ -18,7 +18,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadwatch.llm.common import saved
+from roadwatch.llm.common import quoted, saved
 
 # Words fall into this many classes by hash, which bounds the classifier's table.
 WORD_CLASSES = 1 << 16
@@ -64,8 +64,8 @@ def domain_posteriors(docs: DataFrame, train: DataFrame, width: int, key: str =
     """
     weights, shares = fit_domains(train, width)
     # The text is hashed before its words become rows, or it would be hashed once per word.
-    rows = docs.select(F.col(key).alias("k"), F.xxhash64(text).alias("h"), F.monotonically_increasing_id().alias("row"),
-                       _split(F.col(text)).alias("words"))
+    rows = docs.select(quoted(key).alias("k"), F.xxhash64(quoted(text)).alias("h"), F.monotonically_increasing_id().alias("row"),
+                       _split(quoted(text)).alias("words"))
     words = rows.select("k", "h", "row", F.explode("words").alias("word"))
     known = words.withColumn("class", _word_class(F.col("word"))).join(
         F.broadcast(weights.withColumnRenamed("word", "class")), "class", "left")
@@ -154,10 +154,10 @@ def mixed_documents(docs: DataFrame, train: DataFrame, shares: list[float], text
     The whole part of a rate is the number of copies, the rest the chance of one
     more, drawn by a hash of the text.  Equal texts get equal rates.
     """
-    rates = document_rates(docs.select(F.lit(0).alias("doc_id"), F.col(text).alias("text")), train, shares)
+    rates = document_rates(docs.select(F.lit(0).alias("doc_id"), quoted(text).alias("text")), train, shares)
     chance = F.pmod(F.xxhash64("h", F.lit("mix")), F.lit(1_000_000)) / 1_000_000
     # Rates a little off 1 are left-overs of the fit.
     rate = F.when(F.abs(F.col("rate") - 1) < 0.02, 1.0).otherwise(F.col("rate"))
     copies = rates.groupBy("h").agg(F.first(F.floor(rate + chance).cast("int")).alias("copies")).where("copies > 0")
-    return (docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64(text).alias("h")).join(copies, "h")
+    return (docs.select(F.struct(*map(quoted, docs.columns)).alias("row"), F.xxhash64(quoted(text)).alias("h")).join(copies, "h")
             .select("row", F.explode(F.expr("sequence(1, copies)"))).select("row.*"))

@@ -26,14 +26,17 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from roadwatch.llm.common import release_shuffles, saved
+from roadwatch.llm.common import quoted, saved
 from roadwatch.llm.graph import connected_components
 from roadwatch.llm.shingles import mixed, shingle_sets
 
 BLOCK_SHINGLES = 2_000_000
 # Nodes whose signatures a task remembers to have sent; beyond it some are sent again.
 MOST_REMEMBERED = 1_000_000
+# Bits of the filter that picks texts before they are moved: more rows than fit well pass needlessly, but none is lost.
+FILTER_BITS = 1 << 27
 
 
 def node_of(hashes: np.ndarray) -> np.int64:
@@ -87,18 +90,19 @@ def _cuts(count: int) -> np.ndarray:
 
 
 def _text_nodes(docs: DataFrame, key: str, text: str, width: int) -> DataFrame:
-    """Per row its key ``k``, set size ``n``, ``node``, the hash ``h`` of its text and that of key and text, ``g``."""
+    """Per row its key ``k``, set size ``n``, ``node``, ``bytes`` of text, and the hash ``g`` of key and text."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [(len(s), node_of(s)) for s in shingle_sets(batch.column("text"), width)]
             sizes, nodes = (np.array([f[i] for f in found], np.int64) for i in (0, 1))
-            yield pa.RecordBatch.from_arrays([batch.column("k"), pa.array(sizes), pa.array(nodes), batch.column("h"), batch.column("g")],
-                                             ["k", "n", "node", "h", "g"])
+            yield pa.RecordBatch.from_arrays([batch.column("k"), pa.array(sizes), pa.array(nodes), batch.column("bytes"), batch.column("g")],
+                                             ["k", "n", "node", "bytes", "g"])
 
-    rows = docs.select(F.col(key).alias("k"), F.col(text).alias("text"), F.xxhash64(text).alias("h"),
-                       F.xxhash64(key, text).alias("g"))
-    return rows.mapInArrow(scan, f"k {docs.schema[key].dataType.simpleString()}, n long, node long, h long, g long")
+    rows = docs.select(quoted(key).alias("k"), quoted(text).alias("text"), F.octet_length(quoted(text)).cast("long").alias("bytes"),
+                       F.xxhash64(quoted(key), quoted(text)).alias("g"))
+    schema = T.StructType([T.StructField("k", docs.schema[key].dataType), *[T.StructField(c, T.LongType()) for c in ("n", "node", "bytes", "g")]])
+    return rows.mapInArrow(scan, schema)
 
 
 def _candidate_ties(docs: DataFrame, text: str, width: int, percent: int) -> DataFrame:
@@ -120,7 +124,7 @@ def _candidate_ties(docs: DataFrame, text: str, width: int, percent: int) -> Dat
                     nodes.append(np.full(len(signatures[-1]), node))
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (signatures, nodes)], ["s", "node"])
 
-    signed = docs.select(text).mapInArrow(sign, "s long, node long")
+    signed = docs.select(quoted(text)).mapInArrow(sign, "s long, node long")
     least = F.first("node").over(Window.partitionBy("s").orderBy("node"))
     return signed.select(F.col("node").alias("u"), least.alias("v")).where("u <> v").distinct()
 
@@ -140,6 +144,7 @@ def linked_pairs(sets: list[np.ndarray], side: np.ndarray, percent: int) -> list
     bounds = np.r_[0, np.cumsum(lengths)]
     start_of = np.r_[0, np.cumsum(sizes)]
     group, links, across = np.arange(total), [], len(np.unique(side)) > 1
+    members = [[k] for k in range(total)]
     for q in range(total):
         own = lists[start_of[q]:start_of[q + 1]]
         own = own[lengths[own] > 1]
@@ -149,11 +154,10 @@ def linked_pairs(sets: list[np.ndarray], side: np.ndarray, percent: int) -> list
         own = own[np.argsort(lengths[own], kind="stable")]
         n_long = min(int(least / (0.01 * np.log2(lengths[own[-1]]) + 1)), least - 1)
         short, long = own[:len(own) - n_long], own[len(own) - n_long:]
-        counts = np.bincount(np.concatenate([postings[bounds[i]:bounds[i + 1]] for i in short]), minlength=total)
-        found = np.flatnonzero(counts[:q] >= least - n_long)
-        found = found[(group[found] != group[q]) & (side[found] != side[q] if across else True)]
+        found, overlap = np.unique(np.concatenate([postings[bounds[i]:bounds[i + 1]] for i in short]), return_counts=True)
+        open_ = (found < q) & (overlap >= least - n_long) & (group[found] != group[q]) & (side[found] != side[q] if across else True)
+        found, overlap = found[open_], overlap[open_]
         needed = -(-percent * (sizes[q] + sizes[found]) // (100 + percent))
-        overlap = counts[found]
         for k, i in enumerate(long):
             possible = overlap + (len(long) - k) >= needed
             if not possible.all():
@@ -166,22 +170,45 @@ def linked_pairs(sets: list[np.ndarray], side: np.ndarray, percent: int) -> list
         for c in found[overlap >= needed]:
             if group[c] != group[q]:
                 links.append((q, int(c)))
-                group[group == group[c]] = group[q]
+                less, more = sorted((group[q], group[c]), key=lambda g: len(members[g]))
+                group[members[less]] = more
+                members[more] += members[less]
     return links
 
 
-def _search_blocks(members: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links (``u``, ``v``) within clusters, from rows ``node``, ``cluster``, ``n`` and ``text``."""
-    clusters = members.groupBy("cluster").agg(F.sum("n").alias("weight"))
-    sliced = clusters.withColumn("slices", F.ceil(F.col("weight") / BLOCK_SHINGLES).cast("int"))
+def _picked(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Rows of ``texts`` whose hash ``g`` is in ``wanted``, and perhaps a few more, found without moving any text."""
+    bits = (wanted.withColumn("place", F.pmod("g", F.lit(FILTER_BITS))).groupBy(F.expr("CAST(place DIV 64 AS INT)").alias("word"))
+            .agg(F.expr("bit_or(shiftleft(1L, CAST(place % 64 AS INT)))").alias("bits")).toArrow())
+    table = np.zeros(FILTER_BITS // 64, np.int64)
+    table[bits["word"].to_numpy()] = bits["bits"].to_numpy()
+    sent = texts.sparkSession.sparkContext.broadcast(table)
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            place = np.mod(batch.column("g").to_numpy(), FILTER_BITS)
+            yield batch.filter(pa.array((sent.value[place // 64] >> (place % 64)) & 1 == 1))
+
+    return texts.mapInArrow(pick, texts.schema)
+
+
+def _dealt(members: DataFrame) -> DataFrame:
+    """The blocks that each member of a cluster is searched in, from rows ``node``, ``cluster``, ``n``, ``bytes`` and ``g``."""
+    weight = F.greatest("n", F.col("bytes") / 8)  # long texts with few shingles take memory too
+    clusters = members.groupBy("cluster").agg(F.sum(weight).alias("weight"))
+    sliced = saved(clusters.withColumn("slices", F.ceil(F.col("weight") / BLOCK_SHINGLES).cast("int")), "shingle-slices")
     total = sliced.where("slices = 1").agg(F.coalesce(F.sum("weight"), F.lit(0))).first()[0]
     bins = int(total // BLOCK_SHINGLES) * 2 + 1
-    dealt = (members.join(sliced.select("cluster", "slices"), "cluster")
-             .withColumn("own", F.pmod(F.xxhash64("node"), "slices").cast("int"))
-             .withColumn("other", F.explode(F.expr("sequence(0, slices - 1)")))
-             .withColumn("block", F.when(F.col("slices") == 1, F.pmod(F.xxhash64("cluster"), F.lit(bins))).otherwise(F.col("cluster")))
-             .select("block", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"),
-                     (F.col("slices") > 1).alias("large"), "own", "node", "text"))
+    return (members.join(sliced.select("cluster", "slices"), "cluster")
+            .withColumn("own", F.pmod(F.xxhash64("node"), "slices").cast("int"))
+            .withColumn("other", F.explode(F.expr("sequence(0, slices - 1)")))
+            .withColumn("block", F.when(F.col("slices") == 1, F.pmod(F.xxhash64("cluster"), F.lit(bins))).otherwise(F.col("cluster")))
+            .select("block", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"),
+                    (F.col("slices") > 1).alias("large"), "own", "node", "g"))
+
+
+def _search_blocks(placed: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links (``u``, ``v``) within the blocks of ``_dealt``, given the ``text`` of each row."""
 
     def search(rows: pd.DataFrame) -> pd.DataFrame:
         sets = list(shingle_sets(pa.array(rows["text"], pa.string()), width))
@@ -189,23 +216,22 @@ def _search_blocks(members: DataFrame, width: int, percent: int) -> DataFrame:
         links = np.array(linked_pairs(sets, rows["own"].to_numpy(), percent), np.int64).reshape(-1, 2)
         return pd.DataFrame({"u": nodes[links[:, 0]], "v": nodes[links[:, 1]]})
 
-    return dealt.groupBy("large", "block", "a", "b").applyInPandas(search, "u long, v long")
+    return placed.groupBy("large", "block", "a", "b").applyInPandas(search, "u long, v long")
 
 
 def _grouped(docs: DataFrame, width: int, percent: int, key: str, text: str) -> DataFrame:
     """The rows of ``_text_nodes`` with the ``root`` node of their group and its smallest key, ``component_id``."""
     rows = saved(_text_nodes(docs, key, text, width), "shingle-nodes")
     ties = saved(connected_components(_candidate_ties(docs, text, width, percent)), "shingle-clusters")
-    release_shuffles(docs.sparkSession)  # the signatures are the largest shuffle, and done with
     clusters = ties.select(F.col("u").alias("node"), F.col("root").alias("cluster")).unionByName(
         ties.select(F.col("root").alias("node"), F.col("root").alias("cluster")).distinct())
-    chosen = saved(rows.groupBy("node").agg(F.min("h").alias("h"), F.first("n").alias("n")).join(clusters, "node"), "shingle-chosen")
+    # One row stands for all with its shingles.
+    chosen = rows.groupBy("node").agg(F.min(F.struct("g", "n", "bytes")).alias("row")).join(clusters, "node").select("node", "cluster", "row.*")
+    blocks = saved(_dealt(saved(chosen, "shingle-chosen")), "shingle-blocks")
+    texts = docs.select(quoted(text).alias("text"), F.xxhash64(quoted(key), quoted(text)).alias("g"))
     # The chosen texts grow with the corpus: a merge join takes the same way at every size.
-    texts = (docs.select(F.col(text).alias("text"), F.xxhash64(text).alias("h")).join(chosen.hint("merge"), "h")
-             .groupBy("node").agg(F.first("cluster").alias("cluster"), F.first("n").alias("n"), F.min("text").alias("text")))
-    texts = saved(texts, "shingle-texts")
-    release_shuffles(docs.sparkSession)
-    links = connected_components(_search_blocks(texts, width, percent))
+    placed = _picked(texts, blocks).join(blocks.hint("merge"), "g").drop("g")
+    links = connected_components(_search_blocks(placed, width, percent))
 
     named = rows.where("n > 0").groupBy("node").agg(F.min("k").alias("least")).join(
         links.withColumnRenamed("u", "node"), "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -239,8 +265,7 @@ def one_per_group(docs: DataFrame, width: int, percent: int, key: str = "doc_id"
     first = saved(rows.groupBy("root").agg(F.min(F.struct("k", "g")).alias("first"), F.count("*").alias("n")), "shingle-first")
     dropped = saved(rows.join(first.where("n > 1").select("root", F.col("first.g").alias("kept")), "root")
                     .where("g <> kept").select("g").distinct(), "shingle-dropped")
-    release_shuffles(docs.sparkSession)
-    whole = docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64(key, text).alias("g"))
+    whole = docs.select(F.struct(*map(quoted, docs.columns)).alias("row"), F.xxhash64(quoted(key), quoted(text)).alias("g"))
     kept = whole.join(dropped, "g", "left_anti")
     # Rows repeated with key and text cannot be told apart by either.
     repeated = saved(rows.groupBy("g").count().where("count > 1").join(dropped, "g", "left_anti").select("g"), "shingle-repeated")

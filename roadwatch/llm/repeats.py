@@ -30,8 +30,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from roadwatch.llm.common import flat_utf8, row_chunks, saved
+from roadwatch.llm.common import flat_utf8, quoted, row_chunks, saved
 from roadwatch.llm.shingles import mixed
 
 FIRST = 64
@@ -124,7 +125,7 @@ def _suffixes(docs: DataFrame, text: str, length: int) -> DataFrame:
             arrays = [bucket.view(np.int64), around.view(np.int64), h, place, before.astype(np.int16), after.astype(np.int16), state]
             yield pa.RecordBatch.from_arrays([pa.array(a) for a in arrays], ["bucket", "around", "h", "place", "before", "after", "state"])
 
-    return docs.select(F.col(text).alias("text"), F.xxhash64(text).alias("h")).mapInArrow(
+    return docs.select(quoted(text).alias("text"), F.xxhash64(quoted(text)).alias("h")).mapInArrow(
         sample, "bucket long, around long, h long, place long, before short, after short, state byte")
 
 
@@ -179,7 +180,7 @@ def _surroundings(docs: DataFrame, text: str, suffixes: DataFrame) -> DataFrame:
                     [rows.field(0), pa.array([h.as_py()] * len(rows), pa.int64()), rows.field(1), rows.field(2), rows.field(4), pa.array(around, pa.binary())],
                     ["bucket", "h", "place", "before", "state", "bytes"])
 
-    return (docs.select(F.xxhash64(text).alias("h"), F.col(text).alias("text")).join(wanted, "h")
+    return (docs.select(F.xxhash64(quoted(text)).alias("h"), quoted(text).alias("text")).join(wanted, "h")
             .mapInArrow(cut, "bucket long, h long, place long, before short, state byte, bytes binary"))
 
 
@@ -280,7 +281,7 @@ def kept_bytes(data: bytes, spans: list[tuple[int, int]]) -> bytes:
 def _with_spans(docs: DataFrame, text: str, columns: list, length: int) -> DataFrame:
     """``columns`` of every row, its text as ``text`` and its ``spans`` (null if none)."""
     found = repeated_spans(docs, length, text)
-    return docs.select(*columns, F.col(text).alias("text"), F.xxhash64(text).alias("h")).join(found, "h", "left").drop("h")
+    return docs.select(*columns, quoted(text).alias("text"), F.xxhash64(quoted(text)).alias("h")).join(found, "h", "left").drop("h")
 
 
 def removal_digests(docs: DataFrame, length: int = 200, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -315,8 +316,8 @@ def without_repeats(docs: DataFrame, length: int = 200, text: str = "text") -> D
                      for t, s in zip(batch.column("text"), batch.column("spans"))]
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(texts, pa.string())], ["row", "text"])
 
-    others = [c for c in docs.columns if c != text]
+    others = [quoted(c) for c in docs.columns if c != text]
     rest = F.struct(*others) if others else F.struct(F.lit(0).alias("none"))
     whole = _with_spans(docs, text, [rest.alias("row")], length)
-    found = whole.mapInArrow(cut, f"row {whole.schema['row'].dataType.simpleString()}, text string")
-    return found.select(*[F.col("text").alias(c) if c == text else F.col(f"row.`{c}`") for c in docs.columns])
+    found = whole.mapInArrow(cut, T.StructType([whole.schema["row"], T.StructField("text", T.StringType())]))
+    return found.select(*[F.col("text").alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns])
