@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadwatch.llm import bpe, languages, mixing, ngram_join, queries, repeats
-from roadwatch.llm.common import saved
+from roadwatch.llm.common import quoted, saved
 from roadwatch.sources.tables import read_table
 
 
@@ -31,7 +31,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Cut strings of 200 bytes that occur more than once; documents with nothing left go."""
     had_text = F.coalesce(F.length("text"), F.lit(0)) > 0
     cut = repeats.without_repeats(docs, length=200).where(had_text)
-    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*map(quoted, docs.columns))
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
