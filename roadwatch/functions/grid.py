@@ -25,8 +25,8 @@ COORD_DECIMAL = "decimal(30,18)"
 STEP_DECIMAL = "decimal(12,6)"
 
 
-def _dec(v: Decimal) -> Column:
-    return F.lit(str(v)).cast(STEP_DECIMAL)
+def _dec(v: Decimal, kind: str = STEP_DECIMAL) -> Column:
+    return F.lit(str(v)).cast(kind)
 
 
 def grid_shape(bottom: Decimal = config.BOX_BOTTOM, top: Decimal = config.BOX_TOP,
@@ -42,7 +42,7 @@ def cell_of(x: Column | str = "x", y: Column | str = "y",
             bottom: Decimal = config.BOX_BOTTOM, top: Decimal = config.BOX_TOP,
             left: Decimal = config.BOX_LEFT, right: Decimal = config.BOX_RIGHT,
             step_lat: Decimal = config.STEP_LAT,
-            step_lon: Decimal = config.STEP_LON) -> tuple[Column, Column]:
+            step_lon: Decimal = config.STEP_LON, step_type: str = STEP_DECIMAL) -> tuple[Column, Column]:
     """(row_idx, col_idx) of the cell holding the point, both null outside the box.
 
     A cell holds ``bottom <= y < top`` and ``left <= x < right``; the box's
@@ -52,8 +52,8 @@ def cell_of(x: Column | str = "x", y: Column | str = "y",
     xd = (F.col(x) if isinstance(x, str) else x).try_cast(COORD_DECIMAL)
     yd = (F.col(y) if isinstance(y, str) else y).try_cast(COORD_DECIMAL)
     inside = (yd >= _dec(bottom)) & (yd < _dec(top)) & (xd >= _dec(left)) & (xd < _dec(right))
-    row = F.floor((yd - _dec(bottom)) / _dec(step_lat)).cast("bigint")
-    col = F.floor((xd - _dec(left)) / _dec(step_lon)).cast("bigint")
+    row = F.floor((yd - _dec(bottom)) / _dec(step_lat, step_type)).cast("bigint")
+    col = F.floor((xd - _dec(left)) / _dec(step_lon, step_type)).cast("bigint")
     return F.when(inside, row), F.when(inside, col)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadwatch import workspace
-from roadwatch.operators import dedup, grid_ops, imputation, quality, store
+from roadwatch.operators import dedup, events, forecast, grid_ops, imputation, quality, rounds, store
 from roadwatch.sources import tables
 
 
@@ -73,6 +73,45 @@ def empty_grid_cells(spark: SparkSession, folder: str) -> DataFrame:
     return grid_ops.empty_grid_cells(spark, tables.alert_log(spark, folder))
 
 
+def merge_nearby_reports(spark: SparkSession, folder: str, distance_m: float = 100.0, minutes: float = 10.0) -> DataFrame:
+    """Events: alerts of one type that are near each other in place and time, merged."""
+    return events.merge_nearby(tables.alert_log(spark, folder), distance_m, minutes)
+
+
+def district_hour_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected incidents per district and hour of the coming week.
+
+    The error on the last full week, as if it were still to come, is published with the forecast.
+    """
+    log = tables.alert_log(spark, folder)
+    out = workspace.new_run_dir(spark, "district_hour_forecast")
+    forecast.district_hour_forecast(log).write.parquet(f"{out}/forecast")
+    forecast.forecast_error(log).write.json(f"{out}/error")
+    workspace.publish(spark, out)
+    return spark.read.parquet(f"{out}/forecast")
+
+
+def district_forecast_error(spark: SparkSession, folder: str) -> DataFrame:
+    """Squared error of the forecast on the last full week, next to that of repeating the week before."""
+    return forecast.forecast_error(tables.alert_log(spark, folder))
+
+
+def distinct_alerts_over_rounds(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct alerts of the last day, the last week and since the start, as of each crawl round.
+
+    The summaries of the rounds are published, so that other ranges need not read the log.
+    """
+    out = workspace.new_run_dir(spark, "distinct_alerts_over_rounds")
+    rounds.round_summaries(tables.alert_log(spark, folder)).write.parquet(out)
+    workspace.publish(spark, out)
+    return rounds.distinct_over_rounds(spark.read.parquet(out))
+
+
+def crawl_cell_plan(spark: SparkSession, folder: str, most: int = 10) -> DataFrame:
+    """Crawl cells that follow alert density, each with at most ``most`` alerts a round where that is possible."""
+    return grid_ops.crawl_cell_plan(tables.alert_log(spark, folder), most)
+
+
 DUPLICATE_UUID_REPORT_SQL = """
 SELECT uuid, list_sort(list(seq)) AS seqs, count(*) AS count
 FROM alert_log GROUP BY uuid HAVING count(*) > 1
@@ -174,3 +213,25 @@ def district_imputation(spark: SparkSession, folder: str) -> DataFrame:
 def district_imputation_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out accuracy of the district imputation (a random fifth of labelled uuids held out)."""
     return imputation.holdout_accuracy(tables.alert_log(spark, folder))
+
+CRAWL_CELL_PLAN_SQL = """
+WITH p AS (
+  SELECT crawl_round, uuid, CAST(floor((CAST(CAST(location.y AS VARCHAR) AS DECIMAL(28, 16)) + 33.65) * 1280 / 7) AS BIGINT) AS r,
+         CAST(floor((CAST(CAST(location.x AS VARCHAR) AS DECIMAL(28, 16)) + 70.85) * 1280 / 7) AS BIGINT) AS c
+  FROM alert_log WHERE uuid <> '' AND location.x >= -70.85 AND location.x < -70.5 AND location.y >= -33.65 AND location.y < -33.3
+), l AS (
+  SELECT CAST(range AS INT) AS level, 64 >> CAST(range AS INT) AS size FROM range(7)
+), k AS (
+  SELECT level, size, r // size AS row_idx, c // size AS col_idx, crawl_round, count(DISTINCT uuid) AS n FROM p, l GROUP BY ALL
+), q AS (
+  SELECT level, row_idx, col_idx, max(n) AS peak FROM k GROUP BY ALL
+), a AS (
+  SELECT level, size, y.range AS row_idx, x.range AS col_idx FROM l, range(64) y, range(64) x WHERE y.range < 64 // size AND x.range < 64 // size
+)
+SELECT a.level, a.row_idx, a.col_idx, round(-33.65 + a.row_idx * a.size * 0.00546875, 8)::DOUBLE AS bottom,
+       round(-33.65 + (a.row_idx + 1) * a.size * 0.00546875, 8)::DOUBLE AS top, round(-70.85 + a.col_idx * a.size * 0.00546875, 8)::DOUBLE AS "left",
+       round(-70.85 + (a.col_idx + 1) * a.size * 0.00546875, 8)::DOUBLE AS "right", coalesce(q.peak, 0) AS peak
+FROM a LEFT JOIN q USING (level, row_idx, col_idx)
+LEFT JOIN q up ON up.level = a.level - 1 AND up.row_idx = a.row_idx // 2 AND up.col_idx = a.col_idx // 2
+WHERE (a.level = 0 OR up.peak > 10) AND (a.level = 6 OR coalesce(q.peak, 0) <= 10)
+"""

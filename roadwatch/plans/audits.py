@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadwatch import workspace
-from roadwatch.functions import tsv
+from roadwatch.functions import geo, tsv
 from roadwatch.functions.alerts import has_uuid
 from roadwatch.functions.keys import request_key
 from roadwatch.operators import feed, keyed, store
@@ -14,8 +14,6 @@ from roadwatch.operators.asof import last_before
 from roadwatch.operators.dedup import first_per_key, store_duplicate_cleanup
 from roadwatch.sources import json_alerts, tables
 
-EARTH_RADIUS_M = 6_371_000.0
-
 
 def alert_lifetime_per_uuid(spark: SparkSession, folder: str) -> DataFrame:
     """Per alert uuid its first and last publication and landing, and the seconds in between."""
@@ -29,9 +27,9 @@ def alert_lifetime_per_uuid(spark: SparkSession, folder: str) -> DataFrame:
 def alert_stage_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per alert uuid whether the feed, the landed log, the store and the TSV export hold it."""
     elements = feed.elements(tables.feed_responses(spark, folder))
-    # Wrapped in an array, text keeps its quotes; a uuid that is a number, object or list does not count.
+    # Found in an array, text keeps its quotes, which tells it from numbers, booleans, objects and lists.
     uuid = F.from_json("alert", "uuid string").getField("uuid")
-    is_text = ~F.coalesce(F.from_json("alert", "uuid double").getField("uuid").isNotNull(), F.lit(False))
+    is_text = F.get_json_object(F.concat(F.lit("["), "alert", F.lit("]")), "$[*].uuid").startswith('"')
     in_feed = elements.where(F.json_object_keys("alert").isNotNull()).select(F.when(is_text, uuid).alias("uuid"))
     exported = tables.tsv_lines(spark, folder).select(F.get(tsv.clean_fields("line"), 0).alias("uuid")).where("uuid <> 'uuid'")
     stages = {"in_feed": in_feed, "in_log": tables.alert_log(spark, folder).select("uuid"),
@@ -56,25 +54,18 @@ def cache_outcome_audit(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("seq", "clave", F.col("write.seq").alias("write_seq"), outcome.alias("outcome"))
 
 
-def _distance_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
-    """Great-circle distance on a sphere."""
-    a = (F.pow(F.sin(F.radians(lat2 - lat1) / 2), 2)
-         + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * F.pow(F.sin(F.radians(lon2 - lon1) / 2), 2))
-    return 2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.least(a, F.lit(1.0))))
-
-
 def jams_around_accidents(spark: SparkSession, folder: str, distance_m: float = 1000.0, minutes: int = 60) -> DataFrame:
     """Per accident the jams reported near it in the time before and after.
 
-    Accidents meet jams in cells of place and time that are at least as large
-    as the limits: each accident looks into its own cell and those around it.
-    Cells get wider in degrees of longitude towards the poles and close at 180.
+    Places meet in cells of space and time that are at least as large as the
+    limits: each accident looks into its own cell and those around it.  Cells get
+    wider in degrees of longitude towards the poles and close at 180.  Alerts
+    from the same place and time are counted first and meet once.
     """
     first = first_per_key(tables.alert_log(spark, folder).where(has_uuid()), ["uuid"], ["seq"])
-    finite = lambda c: F.col(c).isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf"))
     placed = (first.select("seq", "uuid", F.upper("type").alias("type"), F.col("location.x").alias("x"), F.col("location.y").alias("y"), "pubMillis")
-              .where(F.col("pubMillis").isNotNull() & finite("x") & finite("y") & ~((F.col("x") == 0) & (F.col("y") == 0))))
-    height = 1.001 * distance_m / (EARTH_RADIUS_M * 3.141592653589793 / 180)
+              .where(F.col("pubMillis").isNotNull() & geo.is_placed()))
+    height = 1.001 * distance_m / geo.DEGREE_M
     span = minutes * 60_000
 
     def cells_round(band: Column) -> Column:
@@ -84,22 +75,24 @@ def jams_around_accidents(spark: SparkSession, folder: str, distance_m: float =
 
     def cell(band: Column) -> Column:
         count = cells_round(band)
-        return F.pmod(F.floor((F.col("x") + 180) * count / 360).cast("long"), count)
+        return F.pmod(F.floor(F.pmod(F.col("x") + 180, F.lit(360.0)) * count / 360).cast("long"), count)
 
-    band, hour = F.floor(F.col("y") / height).cast("long"), F.floor(F.col("pubMillis") / span).cast("long")
-    jams = (placed.where("type = 'JAM'").withColumn("band", band)
-            .select("band", cell(F.col("band")).alias("cell"), hour.alias("hour"), F.col("x").alias("jx"), F.col("y").alias("jy"), F.col("pubMillis").alias("jt")))
+    band, hour = geo.latitude_band(F.col("y"), height), F.floor(F.col("pubMillis") / span).cast("long")
+    jams = (placed.where("type = 'JAM'").groupBy("x", "y", "pubMillis").agg(F.count("*").alias("jams")).withColumn("band", band)
+            .select("band", cell(F.col("band")).alias("cell"), hour.alias("hour"), F.col("x").alias("jx"), F.col("y").alias("jy"),
+                    F.col("pubMillis").alias("jt"), "jams"))
     accidents = placed.where("type = 'ACCIDENT'").select("seq", "uuid", "x", "y", "pubMillis")
     around = F.array(*[F.lit(k) for k in (-1, 0, 1)])
-    looking = (accidents.withColumn("band", F.explode(F.transform(around, lambda k: band + k)))
+    looking = (accidents.select("x", "y", "pubMillis").distinct().withColumn("band", F.explode(F.transform(around, lambda k: band + k)))
                .withColumn("cell", F.explode(F.array_distinct(F.transform(
                    around, lambda k: F.pmod(cell(F.col("band")) + k, cells_round(F.col("band")))))))
                .withColumn("hour", F.explode(F.transform(around, lambda k: hour + k))))
-    near = looking.join(jams, ["band", "cell", "hour"]).where(_distance_m(F.col("y"), F.col("x"), F.col("jy"), F.col("jx")) <= distance_m)
+    near = looking.join(jams, ["band", "cell", "hour"]).where(geo.distance_m(F.col("y"), F.col("x"), F.col("jy"), F.col("jx")) <= distance_m)
     apart = F.col("jt") - F.col("pubMillis")
-    counts = near.groupBy("seq").agg(F.count_if((apart >= -span) & (apart < 0)).alias("jams_before"),
-                                     F.count_if((apart >= 0) & (apart < span)).alias("jams_after"))
-    return accidents.select("seq", "uuid").join(counts, "seq", "left").fillna(0, ["jams_before", "jams_after"])
+    counts = near.groupBy("x", "y", "pubMillis").agg(F.sum(F.when((apart >= -span) & (apart < 0), F.col("jams"))).alias("jams_before"),
+                                                     F.sum(F.when((apart >= 0) & (apart < span), F.col("jams"))).alias("jams_after"))
+    return (accidents.join(counts, ["x", "y", "pubMillis"], "left").select("seq", "uuid", "jams_before", "jams_after")
+            .fillna(0, ["jams_before", "jams_after"]))
 
 
 def crawler_file_loads(spark: SparkSession, folder: str) -> DataFrame:

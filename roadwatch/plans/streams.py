@@ -11,16 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadwatch import workspace
+from roadwatch.plans.feed import CONFORMED_FEED_ALERTS_SQL
 from roadwatch.sources import tables
-from roadwatch.streaming import jobs
+from roadwatch.streaming import jobs, service
 
 
 # Most files of a micro-batch, so that a first run over a large folder takes several.
 MAX_FILES = 1000
 
 
-def _state(spark: SparkSession, job: str, folder: str, table: str) -> str:
-    return workspace.stream_dir(spark, job, tables.table_path(folder, table))
+def _state(spark: SparkSession, job: str, folder: str, table: str, *fixed: str) -> str:
+    return workspace.stream_dir(spark, job, tables.table_path(folder, table), *[tables.table_path(folder, name) for name in fixed])
 
 
 def streaming_feed_unpack(spark: SparkSession, folder: str, max_files: int = MAX_FILES, every_s: int | None = None) -> DataFrame:
@@ -41,7 +42,7 @@ def crawl_feed_to_alert_log(spark: SparkSession, folder: str, max_files: int = M
 
 def continuous_alert_ingest(spark: SparkSession, folder: str, max_files: int = MAX_FILES, every_s: int | None = None) -> DataFrame:
     """Stream the alert log into the store, each uuid once for all time, with a TSV snapshot per batch."""
-    return jobs.run_continuous_ingest(spark, folder, _state(spark, "continuous_ingest", folder, "alert_log"),
+    return jobs.run_continuous_ingest(spark, folder, _state(spark, "continuous_ingest", folder, "alert_log", "stored_alerts"),
         max_files=max_files, every_s=every_s)
 
 
@@ -69,6 +70,32 @@ def streaming_repeat_flags(spark: SparkSession, folder: str, max_files: int = MA
         max_files=max_files, every_s=every_s)
 
 
+def live_incident_reports(spark: SparkSession, folder: str, max_files: int = MAX_FILES, every_s: int | None = None) -> DataFrame:
+    """The four incident reports, kept current while feed responses land, with the store and its export.
+
+    Run it with ``every_s=30`` as a service that polls until it is stopped.  Each batch
+    publishes the report folders; ``workspace.current_run(spark, "live_incident_reports")`` finds the newest.
+    """
+    return service.run_live_reports(spark, folder, _state(spark, service.JOB, folder, "feed_responses", "stored_alerts"),
+        max_files=max_files, every_s=every_s)
+
+
+LIVE_INCIDENT_REPORTS_SQL = f"""
+WITH c AS ({CONFORMED_FEED_ALERTS_SQL}), a AS (
+  SELECT 0 AS part, row_number() OVER (ORDER BY stored_at, _id) AS n, 0 AS m, uuid, subtype, street, nearBy, location, pubMillis FROM stored_alerts
+  UNION ALL SELECT 1, response_id, position, uuid, subtype, street, nearBy, location, pubMillis FROM c
+), u AS (
+  SELECT * FROM a WHERE uuid <> '' QUALIFY row_number() OVER (PARTITION BY uuid ORDER BY part, n, m) = 1
+), i AS (
+  SELECT nullif(nearBy, '') AS comuna, nullif(subtype, '') AS tipo_incidente, nullif(street, '') AS calle FROM u
+  WHERE location.x IS NOT NULL AND location.y IS NOT NULL AND pubMillis IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY location.x, location.y, pubMillis // 1000 ORDER BY part, n, m) = 1
+)
+SELECT CASE grouping(comuna, tipo_incidente, calle) WHEN 3 THEN 'comuna' WHEN 5 THEN 'tipo' WHEN 1 THEN 'comuna_y_tipo' ELSE 'calle' END AS report,
+       comuna, tipo_incidente, calle, count(*) AS total_incidentes
+FROM i GROUP BY GROUPING SETS ((comuna), (tipo_incidente), (comuna, tipo_incidente), (calle))
+"""
+
 STREAMING_REPEAT_FLAGS_SQL = """
 WITH RECURSIVE r AS (
   SELECT seq, ts_ms, coalesce(indice, 'hazards') || ':' || coalesce(tipo, 'match_all') AS clave,

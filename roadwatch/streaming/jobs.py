@@ -31,13 +31,13 @@ STORE_SCHEMA = T.StructType(list(schemas.STORED_ALERTS.fields) + [T.StructField(
 INCIDENT_ROW_SCHEMA = T.StructType([T.StructField("seq", T.LongType())] + list(schemas.INCIDENT.fields))
 
 
-def _run(writer, checkpoint: str, every_s: int | None) -> None:
+def run_stream(writer, checkpoint: str, every_s: int | None) -> None:
     """Process what is there and stop, or with ``every_s`` go on looking for new files until the query is stopped."""
     trigger = {"processingTime": f"{every_s} seconds"} if every_s else {"availableNow": True}
     writer.option("checkpointLocation", checkpoint).trigger(**trigger).start().awaitTermination()
 
 
-def _kept(step):
+def kept(step):
     """A batch step that reads its rows several times, with the rows cached meanwhile."""
     def run(df: DataFrame, batch_id: int) -> None:
         df.persist()
@@ -66,7 +66,7 @@ def run_feed_unpack(spark: SparkSession, folder: str, state_dir: str,
         rejects.write(feed.rejected_alerts(df), batch_id)
         unreadable.write(feed.unreadable_responses(df), batch_id)
 
-    _run(_source(spark, folder, "feed_responses", max_files).writeStream.foreachBatch(_kept(per_batch)),
+    run_stream(_source(spark, folder, "feed_responses", max_files).writeStream.foreachBatch(kept(per_batch)),
          f"{state_dir}/checkpoint", every_s)
     return alerts.read(CONFORMED_SCHEMA)
 
@@ -111,7 +111,7 @@ def run_continuous_ingest(spark: SparkSession, folder: str, state_dir: str,
                             **tsv.TSV_OPTIONS)
         inserted.maybe_compact(batch_id, STORE_SCHEMA)
 
-    _run(_source(spark, folder, "alert_log", max_files).writeStream.foreachBatch(_kept(per_batch)),
+    run_stream(_source(spark, folder, "alert_log", max_files).writeStream.foreachBatch(kept(per_batch)),
          f"{state_dir}/checkpoint", every_s)
     return current_store(1 << 62)
 
@@ -145,7 +145,7 @@ def run_streaming_incidents(spark: SparkSession, folder: str, state_dir: str,
         uuids.maybe_compact(batch_id, "uuid string")
         found.maybe_compact(batch_id, INCIDENT_ROW_SCHEMA)
 
-    _run(_source(spark, folder, "alert_log", max_files).writeStream.foreachBatch(_kept(per_batch)),
+    run_stream(_source(spark, folder, "alert_log", max_files).writeStream.foreachBatch(kept(per_batch)),
          f"{state_dir}/checkpoint", every_s)
     all_incidents = found.read(INCIDENT_ROW_SCHEMA)
     return (all_incidents.groupBy("nearBy").agg(F.count(F.lit(1)).alias("total_incidentes"))
@@ -169,7 +169,7 @@ def run_cache_statistics(spark: SparkSession, folder: str, state_dir: str,
     def per_batch(df: DataFrame, batch_id: int) -> None:
         updates.write(df.withColumn("_batch", F.lit(batch_id).cast("bigint")), batch_id)
 
-    _run(agg.writeStream.outputMode("update").foreachBatch(per_batch), f"{state_dir}/checkpoint", every_s)
+    run_stream(agg.writeStream.outputMode("update").foreachBatch(per_batch), f"{state_dir}/checkpoint", every_s)
     schema = "clave string, hits bigint, misses bigint, last struct<seq: bigint, tiempo_ms: double>, _batch bigint"
     latest = first_per_key(updates.read(schema), ["clave"], [F.col("_batch").desc()])
     return latest.select("clave", "hits", "misses", F.round("last.tiempo_ms", 2).alias("ultimo_tiempo_ms"))
@@ -188,7 +188,7 @@ def run_live_records(spark: SparkSession, folder: str, state_dir: str,
     def per_batch(df: DataFrame, batch_id: int) -> None:
         updates.write(df.withColumn("_batch", F.lit(batch_id).cast("bigint")), batch_id)
 
-    _run(agg.writeStream.outputMode("update").foreachBatch(per_batch), f"{state_dir}/checkpoint", every_s)
+    run_stream(agg.writeStream.outputMode("update").foreachBatch(per_batch), f"{state_dir}/checkpoint", every_s)
     schema = ("clave string, w struct<ts_ms: bigint, seq: bigint, payload: string, ttl_s: int>, "
               "max_ts bigint, _batch bigint")
     rows = first_per_key(updates.read(schema), ["clave"], [F.col("_batch").desc()])
@@ -229,5 +229,5 @@ def run_repeat_flags(spark: SparkSession, folder: str, state_dir: str, ttl_s: in
     reqs = request_log.keyed_requests(_source(spark, folder, "search_requests", max_files))
     flags = (reqs.select("clave", "seq", "ts_ms").groupBy("clave")
              .applyInPandasWithState(fold, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout))
-    _run(flags.writeStream.format("parquet").option("path", f"{state_dir}/flags"), f"{state_dir}/checkpoint", every_s)
+    run_stream(flags.writeStream.format("parquet").option("path", f"{state_dir}/flags"), f"{state_dir}/checkpoint", every_s)
     return spark.read.schema(out_schema).parquet(f"{state_dir}/flags")

@@ -101,6 +101,10 @@ class BatchLedger:
             return self.spark.createDataFrame([], schema)
         return reader.load(paths)
 
+    def read_batch(self, batch_id: int, schema: T.StructType | str, **options) -> DataFrame:
+        """The rows of one committed batch."""
+        return self.spark.read.schema(schema).options(**options).format(self.fmt).load(self.committed(batch_id))
+
     def maybe_compact(self, batch_id: int, schema: T.StructType | str) -> bool:
         """After batch ``batch_id``, consolidate all batches so far when it is time to."""
         if not self.compact_every or (batch_id + 1) % self.compact_every:

@@ -15,12 +15,12 @@ import json
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 # Layout version of stream state; a change of layout starts new state folders
 # instead of resuming ones it cannot read.
-STATE_VERSION = 2
+STATE_VERSION = 3
 SUCCESS_MARKER = "_SUCCESS"
 PUBLISHED_MARKER = "_PUBLISHED"
 
@@ -41,7 +41,8 @@ def shared_root(spark: SparkSession) -> str:
 
 def run_id() -> str:
     """A sortable, unique name for one run of a job."""
-    return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
+    now = time.time()
+    return time.strftime("%Y%m%dT%H%M%S", time.gmtime(now)) + f"{int(now % 1 * 1e6):06d}-" + uuid.uuid4().hex[:8]
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
@@ -63,33 +64,36 @@ def current_run(spark: SparkSession, job: str) -> str | None:
     return None
 
 
-def stream_dir(spark: SparkSession, job: str, source: str) -> str:
+def stream_dir(spark: SparkSession, job: str, source: str, *fixed: str) -> str:
     """State folder of a stream job reading ``source``.
 
-    Restarting the same job on the same source resumes from this folder.  A
-    stream reads each file once, so if a file seen before has another size or
-    time now, the job starts afresh in a new folder.
+    Restarting the same job on the same source resumes from this folder; new
+    files are what the stream waits for.  A stream reads each file once, so if one
+    seen before has changed or is gone, the job starts afresh in a new folder.  So
+    it does if anything changes at the ``fixed`` paths, which it reads only at its start.
     """
     tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
     base = f"{shared_root(spark)}/roadwatch/streams/v{STATE_VERSION}/{job}-{tag}"
-    now, seen, state = file_versions(spark, source), {}, None
+    now = {"source": file_versions(spark, source), "fixed": {k: v for path in fixed for k, v in file_versions(spark, path).items()}}
+    seen, state = None, None
     for name in list_children(spark, base)[-1:]:
         state = f"{base}/{name}"
         for record in [path for path, _ in list_files(spark, f"{state}/inputs", ".json")][-1:]:
             seen = json.loads(_read_text(spark, record))
-    if state is None or any(now.get(path, version) != version for path, version in seen.items()):
-        state, seen = f"{base}/{run_id()}", {}
-    _write_text(spark, f"{state}/inputs/{run_id()}.json", json.dumps({**seen, **now}))
+    if seen is None or seen["fixed"] != now["fixed"] or any(now["source"].get(path) != version for path, version in seen["source"].items()):
+        state = f"{base}/{run_id()}"
+    _write_text(spark, f"{state}/inputs/{run_id()}.json", json.dumps(now))
     return state
 
 
 def file_versions(spark: SparkSession, path: str) -> dict[str, list[int]]:
-    """Size and modification time of every file at or below ``path``."""
+    """Size and modification time of every data file at or below ``path``; markers that writers add don't count."""
     fs, hpath = _fs(spark, path)
     found, files = {}, fs.listFiles(hpath, True) if fs.exists(hpath) else None
     while files is not None and files.hasNext():
         status = files.next()
-        found[status.getPath().toString()] = [int(status.getLen()), int(status.getModificationTime())]
+        if not status.getPath().getName().startswith(("_", ".")):
+            found[status.getPath().toString()] = [int(status.getLen()), int(status.getModificationTime())]
     return found
 
 
@@ -111,6 +115,15 @@ def _read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def write_json(spark: SparkSession, path: str, value) -> None:
+    """Write a small value into a new file."""
+    _write_text(spark, path, json.dumps(value))
+
+
+def read_json(spark: SparkSession, path: str):
+    return json.loads(_read_text(spark, path))
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -148,6 +161,18 @@ def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[tuple[s
     return sorted(out)
 
 
+def saved(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` into a new shared folder and read it back.
+
+    This cuts the lineage: a lost executor costs only the tasks in flight.
+    Spark also knows the size of the files, so that it broadcasts the table
+    in later joins only when it really is small.
+    """
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def checkpoint(df):
     """``df.checkpoint()`` into the session's shared folder (resolved first), cutting lineage."""
     shared_root(df.sparkSession)
