@@ -1,4 +1,4 @@
-"""Helpers shared by the corpus operators: saved intermediate tables and flat text buffers."""
+"""Helpers shared by the corpus operators: column names and flat text buffers."""
 
 from __future__ import annotations
 
@@ -6,23 +6,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from roadwatch import workspace
-
-
-def saved(df: DataFrame, job: str) -> DataFrame:
-    """Write ``df`` into a new shared folder and read it back.
-
-    This cuts the lineage: a lost executor costs only the tasks in flight.
-    Spark also knows the size of the files, so that it broadcasts the table
-    in later joins only when it really is small.
-    """
-    path = workspace.new_run_dir(df.sparkSession, f"llm-{job}")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
 
 def quoted(name: str) -> Column:
     """The column of exactly this name, whatever signs it has."""

@@ -27,7 +27,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roadwatch.llm.common import flat_utf8, quoted, row_chunks, saved
+from roadwatch.llm.common import flat_utf8, quoted, row_chunks
+from roadwatch.workspace import saved
 
 TABLE = 1 << 15
 CHUNK = 1 << 20

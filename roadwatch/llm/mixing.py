@@ -18,7 +18,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadwatch.llm.common import quoted, saved
+from roadwatch.llm.common import quoted
+from roadwatch.workspace import saved
 
 # Words fall into this many classes by hash, which bounds the classifier's table.
 WORD_CLASSES = 1 << 16

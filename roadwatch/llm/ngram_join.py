@@ -28,9 +28,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roadwatch.llm.common import quoted, saved
-from roadwatch.llm.graph import connected_components
+from roadwatch.llm.common import quoted
+from roadwatch.operators.components import connected_components
 from roadwatch.llm.shingles import mixed, shingle_sets
+from roadwatch.workspace import saved
 
 BLOCK_SHINGLES = 2_000_000
 # Nodes whose signatures a task remembers to have sent; beyond it some are sent again.

@@ -32,8 +32,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roadwatch.llm.common import flat_utf8, quoted, row_chunks, saved
+from roadwatch.llm.common import flat_utf8, quoted, row_chunks
 from roadwatch.llm.shingles import mixed
+from roadwatch.workspace import saved
 
 FIRST = 64
 BLOCK = 128
