@@ -13,8 +13,10 @@ found in two steps:
    the sets that the short ones leave over, and sets that reach the required
    overlap are linked.
 
-Blocks hold a bounded number of shingles.  A larger cluster is dealt out in
-slices, and every pair of slices is searched, so no link is lost.
+Linked sets also have similar sizes, so a cluster is searched in ranges of sizes,
+each together with the next one.  Blocks hold a bounded number of shingles: a
+larger range is dealt out in slices, and every pair of slices is searched, so no
+link is lost.
 """
 
 from __future__ import annotations
@@ -33,7 +35,7 @@ from roadwatch.operators.components import connected_components
 from roadwatch.llm.shingles import mixed, shingle_sets
 from roadwatch.workspace import saved
 
-BLOCK_SHINGLES = 2_000_000
+BLOCK_SHINGLES = 3_000_000
 # Nodes whose signatures a task remembers to have sent; beyond it some are sent again.
 MOST_REMEMBERED = 1_000_000
 # Bits of the filter that picks texts before they are moved: more rows than fit well pass needlessly, but none is lost.
@@ -193,10 +195,23 @@ def _picked(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     return texts.mapInArrow(pick, texts.schema)
 
 
-def _dealt(members: DataFrame) -> DataFrame:
+def size_ranges(percent: int) -> list[int]:
+    """Where ranges of set sizes begin, so that linked sets are in the same range or in neighbouring ones."""
+    lows = [1]
+    while lows[-1] < 1 << 40:
+        lows.append(lows[-1] * 100 // percent + 1)
+    return lows
+
+
+def _dealt(members: DataFrame, percent: int) -> DataFrame:
     """The blocks that each member of a cluster is searched in, from rows ``node``, ``cluster``, ``n``, ``bytes`` and ``g``."""
+    lows = F.array(*map(F.lit, size_ranges(percent)))
+    members = (members.withColumn("range", F.size(F.filter(lows, lambda low: low <= F.col("n"))))
+               .withColumn("larger", F.explode(F.array(F.lit(0), F.lit(1))))  # with its own range, and as the next one of the range below
+               .withColumn("cluster", F.xxhash64("cluster", F.col("range") - F.col("larger"))))
     weight = F.greatest("n", F.col("bytes") / 8)  # long texts with few shingles take memory too
-    clusters = members.groupBy("cluster").agg(F.sum(weight).alias("weight"))
+    clusters = (members.groupBy("cluster").agg(F.sum(weight).alias("weight"), F.count("*").alias("members"), F.min("larger").alias("larger"))
+                .where("members > 1 AND larger = 0"))
     sliced = saved(clusters.withColumn("slices", F.ceil(F.col("weight") / BLOCK_SHINGLES).cast("int")), "shingle-slices")
     total = sliced.where("slices = 1").agg(F.coalesce(F.sum("weight"), F.lit(0))).first()[0]
     bins = int(total // BLOCK_SHINGLES) * 2 + 1
@@ -228,7 +243,7 @@ def _grouped(docs: DataFrame, width: int, percent: int, key: str, text: str) ->
         ties.select(F.col("root").alias("node"), F.col("root").alias("cluster")).distinct())
     # One row stands for all with its shingles.
     chosen = rows.groupBy("node").agg(F.min(F.struct("g", "n", "bytes")).alias("row")).join(clusters, "node").select("node", "cluster", "row.*")
-    blocks = saved(_dealt(saved(chosen, "shingle-chosen")), "shingle-blocks")
+    blocks = saved(_dealt(saved(chosen, "shingle-chosen"), percent), "shingle-blocks")
     texts = docs.select(quoted(text).alias("text"), F.xxhash64(quoted(key), quoted(text)).alias("g"))
     # The chosen texts grow with the corpus: a merge join takes the same way at every size.
     placed = _picked(texts, blocks).join(blocks.hint("merge"), "g").drop("g")
