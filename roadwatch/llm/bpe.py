@@ -28,10 +28,10 @@ from pyspark.sql import DataFrame
 
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Bytes of words, and token pairs, kept between batches; a full store is emptied, which costs time but no result.
-MAX_STORED = 150_000_000
+MAX_STORED = 50_000_000
 # About what a word takes besides its own letters.
 WORD_COST = 300
-MAX_PAIRS = 1_000_000
+MAX_PAIRS = 300_000
 # Characters whose words are encoded together.
 CHUNK = 2_000_000
 NEVER = 1 << 60

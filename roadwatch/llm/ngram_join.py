@@ -1,13 +1,16 @@
 """Exact similarity join of texts on the Jaccard similarity of their word shingles.
 
 Texts with equal shingle sets are one node.  Similar but different sets are
-found in two steps:
+found in three steps:
 
 1. Blocking.  Two linked sets differ in at most D shingles, so if the hash range
    is cut into more than D segments, they agree on a whole segment.  Sets that
    share the content of a segment are tied together; unrelated texts almost
    never are, even if they quote the same passage.
-2. T-occurrence search within each block, by DivideSkip: a set can only link
+2. Parities.  The sets of a cluster are compared by short bit strings.  These show
+   that two sets differ too much, as those do that only share a passage, and
+   leave small clusters.
+3. T-occurrence search within each block, by DivideSkip: a set can only link
    with sets that occur at least T times in the inverted lists of its shingles.
    The short lists are merged, the long ones only probed by binary search for
    the sets that the short ones leave over, and sets that reach the required
@@ -35,7 +38,7 @@ from roadwatch.operators.components import connected_components
 from roadwatch.llm.shingles import mixed, shingle_sets
 from roadwatch.workspace import saved
 
-BLOCK_SHINGLES = 3_000_000
+BLOCK_SHINGLES = 2_000_000
 # Nodes whose signatures a task remembers to have sent; beyond it some are sent again.
 MOST_REMEMBERED = 1_000_000
 # Bits of the filter that picks texts before they are moved: more rows than fit well pass needlessly, but none is lost.
@@ -92,19 +95,31 @@ def _cuts(count: int) -> np.ndarray:
     return (np.arange(1, count, dtype=np.uint64) * np.uint64(2 ** 64 // count))
 
 
+def parities(hashes: np.ndarray) -> bytes:
+    """Whether each of at least twice as many buckets as hashes holds an odd number of them.
+
+    Two sets differ in at least as many hashes as their parities differ in bits.
+    Half as many buckets follow from joining the two halves by exclusive or.
+    """
+    buckets = max(64, 1 << (2 * len(hashes)).bit_length())
+    counts = np.bincount((hashes & np.uint64(buckets - 1)).astype(np.int64), minlength=buckets)
+    return np.packbits((counts & 1).astype(np.uint8)).tobytes()
+
+
 def _text_nodes(docs: DataFrame, key: str, text: str, width: int) -> DataFrame:
-    """Per row its key ``k``, set size ``n``, ``node``, ``bytes`` of text, and the hash ``g`` of key and text."""
+    """Per row its key ``k``, set size ``n``, ``node``, ``parities``, ``bytes`` of text, and the hash ``g`` of key and text."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(len(s), node_of(s)) for s in shingle_sets(batch.column("text"), width)]
+            found = [(len(s), node_of(s), parities(s)) for s in shingle_sets(batch.column("text"), width)]
             sizes, nodes = (np.array([f[i] for f in found], np.int64) for i in (0, 1))
-            yield pa.RecordBatch.from_arrays([batch.column("k"), pa.array(sizes), pa.array(nodes), batch.column("bytes"), batch.column("g")],
-                                             ["k", "n", "node", "bytes", "g"])
+            yield pa.RecordBatch.from_arrays([batch.column("k"), pa.array(sizes), pa.array(nodes), batch.column("bytes"), batch.column("g"),
+                                              pa.array([f[2] for f in found], pa.binary())], ["k", "n", "node", "bytes", "g", "parities"])
 
     rows = docs.select(quoted(key).alias("k"), quoted(text).alias("text"), F.octet_length(quoted(text)).cast("long").alias("bytes"),
                        F.xxhash64(quoted(key), quoted(text)).alias("g"))
-    schema = T.StructType([T.StructField("k", docs.schema[key].dataType), *[T.StructField(c, T.LongType()) for c in ("n", "node", "bytes", "g")]])
+    schema = T.StructType([T.StructField("k", docs.schema[key].dataType), *[T.StructField(c, T.LongType()) for c in ("n", "node", "bytes", "g")],
+                           T.StructField("parities", T.BinaryType())])
     return rows.mapInArrow(scan, schema)
 
 
@@ -132,6 +147,35 @@ def _candidate_ties(docs: DataFrame, text: str, width: int, percent: int) -> Dat
     return signed.select(F.col("node").alias("u"), least.alias("v")).where("u <> v").distinct()
 
 
+class Groups:
+    """Groups of numbers from 0 on that links join up."""
+
+    def __init__(self, total: int):
+        self.of, self.members, self.links = np.arange(total), [[k] for k in range(total)], []
+
+    def link(self, a: int, b: int) -> None:
+        """Join two groups, and note the link unless they are one already."""
+        if self.of[a] != self.of[b]:
+            self.links.append((a, b))
+            less, more = sorted((self.of[a], self.of[b]), key=lambda g: len(self.members[g]))
+            self.of[self.members[less]] = more
+            self.members[more] += self.members[less]
+
+
+def like_pairs(bits: list[bytes], sizes: np.ndarray, side: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links that join up all sets whose parities allow a link; ``side`` as in ``linked_pairs``."""
+    shortest, across, groups = min(map(len, bits)), len(np.unique(side)) > 1, Groups(len(bits))
+    rows = np.zeros((len(bits), shortest // 8), np.uint64)
+    for k, own in enumerate(bits):
+        rows[k] = np.bitwise_xor.reduce(np.frombuffer(own, np.uint64).reshape(-1, shortest // 8), axis=0)
+    for q in range(1, len(bits)):
+        differ = np.bitwise_count(rows[:q] ^ rows[q]).sum(axis=1, dtype=np.int64)
+        like = (differ * (100 + percent) <= (sizes[:q] + sizes[q]) * (100 - percent)) & (groups.of[:q] != groups.of[q])
+        for c in np.flatnonzero(like & (side[:q] != side[q]) if across else like):
+            groups.link(q, int(c))
+    return groups.links
+
+
 def linked_pairs(sets: list[np.ndarray], side: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Links among sorted sets that join up all sets of each linked group.
 
@@ -146,8 +190,7 @@ def linked_pairs(sets: list[np.ndarray], side: np.ndarray, percent: int) -> list
     postings = owner[np.argsort(lists, kind="stable")]
     bounds = np.r_[0, np.cumsum(lengths)]
     start_of = np.r_[0, np.cumsum(sizes)]
-    group, links, across = np.arange(total), [], len(np.unique(side)) > 1
-    members = [[k] for k in range(total)]
+    groups, across = Groups(total), len(np.unique(side)) > 1
     for q in range(total):
         own = lists[start_of[q]:start_of[q + 1]]
         own = own[lengths[own] > 1]
@@ -158,7 +201,7 @@ def linked_pairs(sets: list[np.ndarray], side: np.ndarray, percent: int) -> list
         n_long = min(int(least / (0.01 * np.log2(lengths[own[-1]]) + 1)), least - 1)
         short, long = own[:len(own) - n_long], own[len(own) - n_long:]
         found, overlap = np.unique(np.concatenate([postings[bounds[i]:bounds[i + 1]] for i in short]), return_counts=True)
-        open_ = (found < q) & (overlap >= least - n_long) & (group[found] != group[q]) & (side[found] != side[q] if across else True)
+        open_ = (found < q) & (overlap >= least - n_long) & (groups.of[found] != groups.of[q]) & (side[found] != side[q] if across else True)
         found, overlap = found[open_], overlap[open_]
         needed = -(-percent * (sizes[q] + sizes[found]) // (100 + percent))
         for k, i in enumerate(long):
@@ -171,12 +214,8 @@ def linked_pairs(sets: list[np.ndarray], side: np.ndarray, percent: int) -> list
             at = np.minimum(np.searchsorted(posting, found), len(posting) - 1)
             overlap = overlap + (posting[at] == found)
         for c in found[overlap >= needed]:
-            if group[c] != group[q]:
-                links.append((q, int(c)))
-                less, more = sorted((group[q], group[c]), key=lambda g: len(members[g]))
-                group[members[less]] = more
-                members[more] += members[less]
-    return links
+            groups.link(q, int(c))
+    return groups.links
 
 
 def _picked(texts: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -204,13 +243,13 @@ def size_ranges(percent: int) -> list[int]:
 
 
 def _dealt(members: DataFrame, percent: int) -> DataFrame:
-    """The blocks that each member of a cluster is searched in, from rows ``node``, ``cluster``, ``n``, ``bytes`` and ``g``."""
+    """The blocks that each member of a cluster is searched in, by its ``weight``; other columns stay."""
+    others = [c for c in members.columns if c not in ("n", "weight")]
     lows = F.array(*map(F.lit, size_ranges(percent)))
     members = (members.withColumn("range", F.size(F.filter(lows, lambda low: low <= F.col("n"))))
                .withColumn("larger", F.explode(F.array(F.lit(0), F.lit(1))))  # with its own range, and as the next one of the range below
                .withColumn("cluster", F.xxhash64("cluster", F.col("range") - F.col("larger"))))
-    weight = F.greatest("n", F.col("bytes") / 8)  # long texts with few shingles take memory too
-    clusters = (members.groupBy("cluster").agg(F.sum(weight).alias("weight"), F.count("*").alias("members"), F.min("larger").alias("larger"))
+    clusters = (members.groupBy("cluster").agg(F.sum("weight").alias("weight"), F.count("*").alias("members"), F.min("larger").alias("larger"))
                 .where("members > 1 AND larger = 0"))
     sliced = saved(clusters.withColumn("slices", F.ceil(F.col("weight") / BLOCK_SHINGLES).cast("int")), "shingle-slices")
     total = sliced.where("slices = 1").agg(F.coalesce(F.sum("weight"), F.lit(0))).first()[0]
@@ -220,7 +259,32 @@ def _dealt(members: DataFrame, percent: int) -> DataFrame:
             .withColumn("other", F.explode(F.expr("sequence(0, slices - 1)")))
             .withColumn("block", F.when(F.col("slices") == 1, F.pmod(F.xxhash64("cluster"), F.lit(bins))).otherwise(F.col("cluster")))
             .select("block", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"),
-                    (F.col("slices") > 1).alias("large"), "own", "node", "g"))
+                    (F.col("slices") > 1).alias("large"), "own", *others))
+
+
+def _clusters(ties: DataFrame) -> DataFrame:
+    """Every ``node`` with a tie, and its ``cluster``."""
+    roots = saved(connected_components(ties), "shingle-clusters")
+    return roots.select(F.col("u").alias("node"), F.col("root").alias("cluster")).unionByName(
+        roots.select(F.col("root").alias("node"), F.col("root").alias("cluster")).distinct())
+
+
+def _like_ties(members: DataFrame, percent: int) -> DataFrame:
+    """Ties (``u``, ``v``) within clusters between sets whose parities allow a link."""
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        for _, own in rows.groupby("cluster"):  # small clusters share a block
+            nodes = own["node"].to_numpy()
+            links = np.array(like_pairs(list(own["parities"]), own["size"].to_numpy(), own["own"].to_numpy(), percent), np.int64).reshape(-1, 2)
+            found.append(nodes[links])
+        links = np.concatenate(found)
+        return pd.DataFrame({"u": links[:, 0], "v": links[:, 1]})
+
+    # A comparison takes time even if the strings are short.
+    weight = F.greatest(F.octet_length("parities") / 8, F.lit(100))
+    dealt = _dealt(members.select("node", "cluster", "n", F.col("n").alias("size"), "parities", weight.alias("weight")), percent)
+    return dealt.groupBy("large", "block", "a", "b").applyInPandas(compare, "u long, v long")
 
 
 def _search_blocks(placed: DataFrame, width: int, percent: int) -> DataFrame:
@@ -238,12 +302,13 @@ def _search_blocks(placed: DataFrame, width: int, percent: int) -> DataFrame:
 def _grouped(docs: DataFrame, width: int, percent: int, key: str, text: str) -> DataFrame:
     """The rows of ``_text_nodes`` with the ``root`` node of their group and its smallest key, ``component_id``."""
     rows = saved(_text_nodes(docs, key, text, width), "shingle-nodes")
-    ties = saved(connected_components(_candidate_ties(docs, text, width, percent)), "shingle-clusters")
-    clusters = ties.select(F.col("u").alias("node"), F.col("root").alias("cluster")).unionByName(
-        ties.select(F.col("root").alias("node"), F.col("root").alias("cluster")).distinct())
+    clusters = _clusters(_candidate_ties(docs, text, width, percent))
     # One row stands for all with its shingles.
-    chosen = rows.groupBy("node").agg(F.min(F.struct("g", "n", "bytes")).alias("row")).join(clusters, "node").select("node", "cluster", "row.*")
-    blocks = saved(_dealt(saved(chosen, "shingle-chosen"), percent), "shingle-blocks")
+    chosen = saved(rows.groupBy("node").agg(F.min(F.struct("g", "n", "bytes", "parities")).alias("row")).join(clusters, "node")
+                   .select("node", "cluster", "row.*"), "shingle-chosen")
+    alike = chosen.drop("cluster").join(_clusters(_like_ties(chosen, percent)), "node")
+    weight = F.greatest("n", F.col("bytes") / 8)  # long texts with few shingles take memory too
+    blocks = saved(_dealt(alike.select("node", "cluster", "n", "g", weight.alias("weight")), percent).drop("cluster"), "shingle-blocks")
     texts = docs.select(quoted(text).alias("text"), F.xxhash64(quoted(key), quoted(text)).alias("g"))
     # The chosen texts grow with the corpus: a merge join takes the same way at every size.
     placed = _picked(texts, blocks).join(blocks.hint("merge"), "g").drop("g")
@@ -253,7 +318,7 @@ def _grouped(docs: DataFrame, width: int, percent: int, key: str, text: str) ->
         links.withColumnRenamed("u", "node"), "node", "left").withColumn("root", F.coalesce("root", "node"))
     named = saved(named, "shingle-named")
     groups = named.groupBy("root").agg(F.min("least").alias("component_id"))
-    return rows.join(saved(named.join(groups, "root").select("node", "root", "component_id"), "shingle-names"), "node", "left")
+    return rows.drop("parities").join(saved(named.join(groups, "root").select("node", "root", "component_id"), "shingle-names"), "node", "left")
 
 
 def similar_groups(docs: DataFrame, width: int, percent: int, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -8,6 +8,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -306,3 +307,22 @@ def test_toxicity_learns_words_of_other_scripts(spark):
     lambda d, v: languages.keep_identified(d, languages.fit_text_model(languages.training_texts(d, 10)))])
 def test_empty_tables_give_empty_results(spark, vocabulary, job):
     assert job(spark.createDataFrame([], EMPTY), vocabulary).count() == 0
+
+
+@pytest.mark.parametrize("size", [1, 5, 33, 200, 1000, 5000])
+def test_parities_rule_out_other_sets_but_no_link(size):
+    rng = np.random.default_rng(6)
+    sets, origin = [], []
+    for k in range(4):
+        base = rng.integers(0, 2 ** 63, size).astype(np.uint64)
+        for change in (0, 1, size // 10, size // 6, size // 2):
+            sets.append(np.unique(np.r_[base[change:], rng.integers(0, 2 ** 63, change).astype(np.uint64)]))
+            origin.append(k)
+    sizes, bits = np.array([len(s) for s in sets]), [ngram_join.parities(s) for s in sets]
+    for side in (np.zeros(len(sets)), np.arange(len(sets)) % 2):
+        groups = ngram_join.Groups(len(sets))
+        for a, b in ngram_join.like_pairs(bits, sizes, side, 80):
+            groups.link(a, b)
+            assert size < 33 or origin[a] == origin[b]
+        for a, b in ngram_join.linked_pairs(sets, side, 80):
+            assert groups.of[a] == groups.of[b]
