@@ -171,18 +171,25 @@ class TrieEncoder:
         return b"".join(self.special_bytes.get(i) or self.bytes_of[i] for i in ids).decode("utf-8", "replace")
 
 
-@cache
 def load_encoder(path: str) -> TrieEncoder:
-    """The encoder of a vocabulary file; a worker process keeps it, and the words it has learned, for its next tasks."""
     with open(path, encoding="utf-8") as file:
         return TrieEncoder(json.load(file))
 
 
-def shipped_encoder(df: DataFrame, vocabulary: str):
-    """Send the vocabulary file to every executor; returns what loads it there."""
+@cache
+def kept_encoder(path: str) -> TrieEncoder:
+    """An encoder that a worker process keeps, with the words it has learned, for its next tasks."""
+    return load_encoder(path)
+
+
+def shipped_encoder(df: DataFrame, vocabulary: str, load=load_encoder):
+    """Send the vocabulary file to every executor; returns what loads it there.
+
+    By default its memory is free again after each task, for the steps around it.
+    """
     df.sparkSession.sparkContext.addFile(vocabulary)
     name = vocabulary.rstrip("/").rsplit("/", 1)[-1]
-    return lambda: load_encoder(SparkFiles.get(name))
+    return lambda: load(SparkFiles.get(name))
 
 
 def encoded_texts(encoder: TrieEncoder, column: pa.Array) -> Iterator[tuple[str, bytes]]:
@@ -235,7 +242,7 @@ def token_digests(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: s
     lists of numbers: each distinct word keeps its ids as text and the bytes
     that its ids decode to.
     """
-    load = shipped_encoder(docs, vocabulary)
+    load = shipped_encoder(docs, vocabulary, kept_encoder)
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = load()
