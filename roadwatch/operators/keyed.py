@@ -8,7 +8,7 @@ Time is always an argument (``as_of_ms``), never the wall clock.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -69,3 +69,39 @@ def cached_result_counts(writes: DataFrame) -> DataFrame:
             .agg(F.max("w").alias("w"), F.count(F.lit(1)).alias("writes"))
             .select("clave", F.col("w.ts_ms").alias("ts_ms"), F.col("w.results").alias("results"),
                     "writes"))
+
+
+def memory_peaks(writes: DataFrame) -> DataFrame:
+    """Per UTC hour with accepted writes, the most records and bytes that were live right after one of them.
+
+    A record is live until it expires or its key is written again.  What each
+    record adds at its start and frees at its end is summed per millisecond.
+    Running totals start afresh every hour on top of the hours before, so no
+    task sees more than the milliseconds of one hour, however hot a key is.
+    """
+    hour = lambda ms: F.floor(ms / 3_600_000).cast("long")
+    size = F.octet_length("clave") + F.octet_length("payload")
+    last = (with_record_keys(writes).where(F.col("accepted") & F.col("ts_ms").isNotNull()).groupBy("clave", "ts_ms")
+            .agg(F.max(F.struct("seq", size.cast("long").alias("bytes"), "ttl_s")).alias("w"))
+            .select("clave", "ts_ms", "w.*", hour(F.col("ts_ms")).alias("hour")))
+    hours = last.groupBy("clave", "hour").agg(F.min("ts_ms").alias("start"))
+    later = hours.select("clave", "hour", F.lead("start").over(Window.partitionBy("clave").orderBy("hour")).alias("later"))
+    following = F.lead("ts_ms").over(Window.partitionBy("clave", "hour").orderBy("ts_ms"))
+    ends = F.least(F.coalesce("following", "later"), expires_ms())  # null if it never ends
+    end = F.when(ends.isNotNull(), F.greatest("ts_ms", ends))
+    records = last.withColumn("following", following).join(later, ["clave", "hour"]).select("ts_ms", "bytes", end.alias("end"))
+
+    changes = records.select(F.explode(F.array(
+        F.struct(F.col("ts_ms").alias("at"), F.lit(1).alias("records"), F.col("bytes"), F.lit(True).alias("written")),
+        F.struct(F.col("end").alias("at"), F.lit(-1).alias("records"), (-F.col("bytes")).alias("bytes"), F.lit(False).alias("written")))).alias("c")).select("c.*")
+    moments = (changes.where("at IS NOT NULL").groupBy("at")
+               .agg(F.sum("records").alias("records"), F.sum("bytes").alias("bytes"), F.bool_or("written").alias("written"))
+               .withColumn("hour", hour(F.col("at"))))
+    so_far = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)  # one row per hour
+    before = moments.groupBy("hour").agg(F.sum("records").alias("r"), F.sum("bytes").alias("b")).select(
+        "hour", *[F.coalesce(F.sum(c).over(so_far), F.lit(0)).alias(f"{c}_before") for c in ("r", "b")])
+    within = Window.partitionBy("hour").orderBy("at")
+    live = moments.select("hour", "written", F.sum("records").over(within).alias("r"), F.sum("bytes").over(within).alias("b")).where("written")
+    return (live.groupBy("hour").agg(F.max("r").alias("r"), F.max("b").alias("b")).join(before, "hour")
+            .select((F.col("hour") * 3_600_000).alias("hour_ms"), (F.col("r") + F.col("r_before")).alias("peak_records"),
+                    (F.col("b") + F.col("b_before")).alias("peak_bytes")))

@@ -17,6 +17,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadwatch.config import DEFAULT_QUERY_TYPE
 from roadwatch.functions.text import shares_token, word_tokens
 
 
@@ -41,6 +42,21 @@ def match_text(dataset: DataFrame, field: str, query: str, size: int) -> DataFra
     return page(dataset.where(shares_token(field, query)), size)
 
 
+def text_coverage(requests: DataFrame, dataset: DataFrame, text: str = "tipo", field: str = "type") -> DataFrame:
+    """Per searched text its ``requests`` and the rows (``alerts``) whose field shares a word token with it.
+
+    The default text finds every row.  Both sides are counted per distinct text
+    first, so a popular search or a common type meets the other side once.
+    """
+    asked = requests.groupBy(F.coalesce(text, F.lit(DEFAULT_QUERY_TYPE)).alias(text)).agg(F.count("*").alias("requests"))
+    values = dataset.groupBy(field).agg(F.count("*").alias("n"))
+    pairs = (asked.where(F.col(text) != DEFAULT_QUERY_TYPE).select(text, F.explode(word_tokens(text)).alias("token"))
+             .join(values.select(field, "n", F.explode(word_tokens(field)).alias("token")), "token").select(text, field, "n").distinct())
+    found = pairs.groupBy(text).agg(F.sum("n").alias("n"))
+    alerts = F.when(F.col(text) == DEFAULT_QUERY_TYPE, values.select(F.sum("n")).scalar()).otherwise(F.col("n"))
+    return asked.join(found, text, "left").select(text, "requests", F.coalesce(alerts, F.lit(0)).alias("alerts"))
+
+
 def ranked_by_relevance(dataset: DataFrame, field: str, query: str, size: int,
                         k1: float = 1.2, b: float = 0.75) -> DataFrame:
     """Matching rows ordered by BM25 score (then ``_id``), with the score.

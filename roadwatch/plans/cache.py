@@ -47,6 +47,11 @@ def cached_result_counts(spark: SparkSession, folder: str) -> DataFrame:
     return keyed.cached_result_counts(tables.cache_writes(spark, folder))
 
 
+def cache_memory_use(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hour, the most records and bytes the cache held at once, to set its memory limit by."""
+    return keyed.memory_peaks(tables.cache_writes(spark, folder))
+
+
 def search_cache_statistics(spark: SparkSession, folder: str) -> DataFrame:
     """Per search key: cache hits, misses and the latest measured latency."""
     return request_log.cache_statistics(tables.search_requests(spark, folder))
@@ -146,6 +151,21 @@ SELECT clave, arg_max(ts_ms, (ts_ms, seq)) AS ts_ms, CAST(arg_max(results, (ts_m
 FROM r GROUP BY clave
 """
 
+CACHE_MEMORY_USE_SQL = f"""
+WITH w AS (SELECT *, {_RECORD_KEY_SQL} AS clave FROM cache_writes),
+r AS (
+  SELECT ts_ms, strlen(clave) + strlen(payload) AS bytes, CAST(ttl_s AS BIGINT) AS ttl,
+         lead(ts_ms) OVER (PARTITION BY clave ORDER BY ts_ms, seq) AS replaced
+  FROM w WHERE {_ACCEPTED_SQL}
+), m AS (
+  SELECT t.ts_ms, count(r.ts_ms) AS records, coalesce(sum(r.bytes), 0) AS bytes
+  FROM (SELECT DISTINCT ts_ms FROM r) t LEFT JOIN r
+    ON r.ts_ms <= t.ts_ms AND (r.replaced IS NULL OR t.ts_ms < r.replaced) AND (r.ttl IS NULL OR t.ts_ms < r.ts_ms + 1000 * r.ttl)
+  GROUP BY t.ts_ms
+)
+SELECT ts_ms // 3600000 * 3600000 AS hour_ms, max(records) AS peak_records, CAST(max(bytes) AS BIGINT) AS peak_bytes FROM m GROUP BY 1
+"""
+
 SEARCH_CACHE_STATISTICS_SQL = f"""
 WITH r AS (SELECT *, {_REQUEST_KEY_SQL} AS clave FROM search_requests
            WHERE fuente IN ('cache', 'elasticsearch'))

@@ -109,6 +109,11 @@ def search_ranked_by_relevance(spark: SparkSession, folder: str, tipo: str = "ro
     return search.ranked_by_relevance(resolve_dataset(spark, folder, dataset), "type", tipo, size)
 
 
+def search_text_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per searched text, its requests and the stored alerts that it finds, to spot popular searches without results."""
+    return search.text_coverage(tables.search_requests(spark, folder), tables.stored_alerts(spark, folder))
+
+
 NEW_ALERTS_TO_INSERT_SQL = """
 WITH c AS (
   SELECT * FROM alert_log WHERE uuid IS NOT NULL AND uuid <> ''
@@ -156,3 +161,11 @@ SELECT CAST(row_number() OVER (ORDER BY _id) AS INTEGER) AS rank, * FROM stored_
 WHERE list_has_any(regexp_extract_all(lower(type), '[\\p{L}\\p{N}_]+'), ['hazard'])
 ORDER BY _id LIMIT 10
 """
+
+SEARCH_TEXT_COVERAGE_SQL = """
+WITH t AS (SELECT coalesce(tipo, 'match_all') AS tipo, count(*) AS requests FROM search_requests GROUP BY 1)
+SELECT tipo, requests, (
+  SELECT count(*) FROM stored_alerts s
+  WHERE t.tipo = 'match_all' OR list_has_any(regexp_extract_all(lower(s.type), '[\\p{L}\\p{N}_]+'), regexp_extract_all(lower(t.tipo), '[\\p{L}\\p{N}_]+'))
+) AS alerts FROM t
+"""

@@ -22,6 +22,7 @@ CASES = [
     (jobs.latency_by_source, jobs.LATENCY_BY_SOURCE_SQL),
     (jobs.repeat_flags_within_ttl, jobs.REPEAT_FLAGS_WITHIN_TTL_SQL),
     (jobs.ttl_hit_rate_per_key, jobs.TTL_HIT_RATE_PER_KEY_SQL),
+    (jobs.cache_memory_use, jobs.CACHE_MEMORY_USE_SQL),
 ]
 
 

@@ -19,6 +19,7 @@ CASES = [
     (jobs.search_match_all, jobs.SEARCH_MATCH_ALL_SQL),
     (jobs.search_match_type_keyword, jobs.SEARCH_MATCH_TYPE_KEYWORD_SQL),
     (jobs.search_match_type_text, jobs.SEARCH_MATCH_TYPE_TEXT_SQL),
+    (jobs.search_text_coverage, jobs.SEARCH_TEXT_COVERAGE_SQL),
 ]
 
 
