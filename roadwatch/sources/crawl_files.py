@@ -3,7 +3,8 @@
 JSON escapes line breaks within text, so a line break, 4 spaces and a closing
 brace can only end an element.  Spark's text reader takes that as its record
 separator.  It splits a large file among tasks and gives every record to one of
-them, so that no task holds a whole array.
+them, so that no task holds a whole array.  Only null elements in a row stay
+together, in the record of the element after them.
 """
 
 from __future__ import annotations
