@@ -16,9 +16,9 @@ from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
-from roadwatch.plans import alerts, audits, cache, feed, files, incidents, store, streams
+from roadwatch.plans import alerts, audits, cache, crawl, exports, feed, files, history, incidents, store, streams
 
-JOB_MODULES = (incidents, alerts, audits, files, store, cache, feed, streams)
+JOB_MODULES = (incidents, alerts, audits, files, exports, store, crawl, history, cache, feed, streams)
 
 
 def available_jobs() -> dict[str, Callable]:

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadwatch import workspace
-from roadwatch.operators import dedup, events, forecast, grid_ops, imputation, quality, rounds, store
+from roadwatch.operators import clearance, dedup, events, forecast, grid_ops, imputation, quality, rounds, store
 from roadwatch.sources import tables
 
 
@@ -96,6 +97,28 @@ def district_forecast_error(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.forecast_error(tables.alert_log(spark, folder))
 
 
+def alert_clearance_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Chance of each alert now on the map to be there a day later.
+
+    The error on the last seven days, each forecast from what was known before it, is published with the forecast.
+    """
+    log = tables.alert_log(spark, folder)
+    out = workspace.new_run_dir(spark, "alert_clearance_forecast")
+    seen = workspace.saved(clearance.sightings(log), "alert-sightings")
+    now = log.agg(F.max("crawl_round")).first()[0] or 0
+    clearance.forecast(seen, now).write.parquet(f"{out}/forecast")
+    clearance.forecast_error(seen, now).write.json(f"{out}/error")
+    workspace.publish(spark, out)
+    return spark.read.parquet(f"{out}/forecast")
+
+
+def clearance_forecast_error(spark: SparkSession, folder: str) -> DataFrame:
+    """Squared error of the clearance forecast over the last seven days, next to that of one chance for all alerts."""
+    log = tables.alert_log(spark, folder)
+    seen = workspace.saved(clearance.sightings(log), "alert-sightings")
+    return clearance.forecast_error(seen, log.agg(F.max("crawl_round")).first()[0] or 0)
+
+
 def distinct_alerts_over_rounds(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct alerts of the last day, the last week and since the start, as of each crawl round.
 

@@ -186,7 +186,7 @@ def publish_incident_dataset(spark: SparkSession, folder: str) -> DataFrame:
     return publish_dataset(spark, incidents, INCIDENT_DATASET, "published_incidents")
 
 
-_PARSE_CTE = """
+PARSE_TSV_CTE = """
 WITH l AS (
   SELECT line_id, file_name, line_no,
          CASE WHEN suffix(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END AS s
@@ -211,18 +211,18 @@ WITH l AS (
 )
 """
 
-TSV_TYPED_SCAN_SQL = _PARSE_CTE + """
+TSV_TYPED_SCAN_SQL = PARSE_TSV_CTE + """
 SELECT line_id, uuid, type, subtype, street, nearBy, x, y, pubMillis FROM parsed
 """
 
-INVALID_TSV_ROWS_SQL = _PARSE_CTE + """
+INVALID_TSV_ROWS_SQL = PARSE_TSV_CTE + """
 SELECT line_id, file_name, line_no,
        CASE WHEN uuid IS NULL THEN 'uuid' WHEN x IS NULL THEN 'x' WHEN y IS NULL THEN 'y' ELSE 'pubMillis' END AS reason
 FROM parsed
 WHERE uuid IS NULL OR x IS NULL OR y IS NULL OR pubMillis IS NULL
 """
 
-_TSV_INCIDENTS_CTE = _PARSE_CTE + """
+_TSV_INCIDENTS_CTE = PARSE_TSV_CTE + """
 , incidents AS (
   SELECT uuid, subtype, street, nearBy, x AS x_norm, y AS y_norm, pubMillis // 1000 AS "timestamp"
   FROM parsed

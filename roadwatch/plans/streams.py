@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roadwatch import workspace
 from roadwatch.plans.feed import CONFORMED_FEED_ALERTS_SQL
 from roadwatch.sources import tables
-from roadwatch.streaming import jobs, service
+from roadwatch.streaming import clearances, jobs, service
 
 
 # Most files of a micro-batch, so that a first run over a large folder takes several.
@@ -80,6 +80,25 @@ def live_incident_reports(spark: SparkSession, folder: str, max_files: int = MAX
         max_files=max_files, every_s=every_s)
 
 
+def streaming_alert_clearances(spark: SparkSession, folder: str, absence: int = 2, max_files: int = MAX_FILES,
+                               every_s: int | None = None) -> DataFrame:
+    """Stays of alerts that have left the map: not seen for more than ``absence`` crawl rounds."""
+    return clearances.run_alert_clearances(spark, folder, _state(spark, f"alert_clearances_{absence}", folder, "alert_log"),
+        absence, max_files=max_files, every_s=every_s)
+
+
+STREAMING_ALERT_CLEARANCES_SQL = """
+WITH r AS (
+  SELECT DISTINCT uuid, crawl_round FROM alert_log WHERE uuid <> ''
+), g AS (
+  SELECT *, coalesce(crawl_round - lag(crawl_round) OVER (PARTITION BY uuid ORDER BY crawl_round) > 2, true)::INT AS starts FROM r
+), s AS (
+  SELECT *, sum(starts) OVER (PARTITION BY uuid ORDER BY crawl_round) AS stay FROM g
+)
+SELECT uuid, min(crawl_round) AS first_round, max(crawl_round) AS last_round, count(*) AS rounds
+FROM s GROUP BY uuid, stay HAVING max(crawl_round) + 2 < (SELECT max(crawl_round) FROM alert_log)
+"""
+
 LIVE_INCIDENT_REPORTS_SQL = f"""
 WITH c AS ({CONFORMED_FEED_ALERTS_SQL}), a AS (
   SELECT 0 AS part, row_number() OVER (ORDER BY stored_at, _id) AS n, 0 AS m, uuid, subtype, street, nearBy, location, pubMillis FROM stored_alerts
