@@ -121,6 +121,15 @@ class PhraseTrie:
             at, states = at[on], slots[on]
             yield at, states
 
+    def spelled(self, states: np.ndarray, length: int) -> list[np.ndarray]:
+        """The words that lead to states of phrases of ``length`` words, one array for each place."""
+        words = []
+        for _ in range(length):
+            parents = self.check[states]
+            words.append(states - self.base[parents])
+            states = parents
+        return words[::-1]
+
 
 def _word_counts(docs: DataFrame) -> DataFrame:
     """Occurrences ``n`` of each ``word`` (bytes) per ``lang``; the empty word stands for all of them."""
@@ -190,15 +199,14 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
             yield text[at:at + STRETCH + LONGEST]
 
 
-def _phrase_rows(rows: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([*(pa.array(rows[:, k], pa.int32()) for k in range(LONGEST)), pa.array(counts, pa.int64())], [*_WORDS, "n"])
-
-
 _PHRASES = ", ".join(f"{w} int" for w in _WORDS) + ", n long"
 
 
-def _longer(texts: DataFrame, trie: PhraseTrie, part: int, parts: int, length: int) -> DataFrame:
-    """Candidates of ``length`` words whose first word belongs to a part of the tries, with how often they occur."""
+def _longer(texts: DataFrame, trie: PhraseTrie, part: int, parts: int, length: int, least: int) -> DataFrame:
+    """Phrases of ``length`` words that occur at least ``least`` times and start with a word of this part of the tries.
+
+    Candidates are counted as one number each, made of their state and next word, and spelled out afterwards.
+    """
     sent = texts.sparkSession.sparkContext.broadcast(trie)
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -210,13 +218,18 @@ def _longer(texts: DataFrame, trie: PhraseTrie, part: int, parts: int, length: i
             frequent = text % parts != part
             frequent[at], frequent[-LONGEST:] = True, True
             safe = (word != NO_WORD) & frequent[at + 1] & (text[at] % parts == part)
-            at, codes = at[safe], (states * np.int64(trie.words) + word)[safe]
-            _, first, counts = np.unique(codes, return_index=True, return_counts=True)
-            rows = np.full((len(first), LONGEST), NO_WORD, np.int32)
-            rows[:, :length] = text[at[first][:, None] + np.arange(length)]
-            yield _phrase_rows(rows, counts)
+            codes, counts = np.unique(states[safe] * np.int64(trie.words) + word[safe], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(codes, pa.int64()), pa.array(counts, pa.int64())], ["code", "n"])
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trie = sent.value
+        for batch in batches:
+            states, last = np.divmod(batch.column(0).to_numpy(), trie.words)
+            words = [*trie.spelled(states, length - 1), last, *[np.full(len(last), NO_WORD)] * (LONGEST - length)]
+            yield pa.RecordBatch.from_arrays([*(pa.array(w, pa.int32()) for w in words), batch.column(1)], [*_WORDS, "n"])
 
-    return texts.mapInArrow(extend, _PHRASES)
+    counted = texts.mapInArrow(extend, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
+    return counted.where(F.col("n") >= least).mapInArrow(spell, _PHRASES)
 
 
 def frequent_phrases(docs: DataFrame, least: int, lang: str = "lang", text: str = "text") -> tuple[DataFrame, DataFrame]:
@@ -236,8 +249,7 @@ def frequent_phrases(docs: DataFrame, least: int, lang: str = "lang", text: str
 
     frequent = texts.sparkSession.createDataFrame([], _PHRASES)
     for length in range(2, LONGEST + 1):
-        found = [saved(_longer(texts, *trie, length).groupBy(*_WORDS).agg(F.sum("n").alias("n")).where(F.col("n") >= least), "collocation-phrases")
-                 for trie in _tries(frequent, size)]
+        found = [saved(_longer(texts, *trie, length, least), "collocation-phrases") for trie in _tries(frequent, size)]
         for longer in found:
             frequent = frequent.unionByName(longer)
     spelled = (frequent.select("n", F.posexplode(F.array(*_WORDS)).alias("place", "id"), F.array(*_WORDS).alias("phrase"))
