@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from roadwatch.config import BOX_BOTTOM, BOX_LEFT, BOX_RIGHT, BOX_TOP
 from roadwatch.functions.alerts import has_uuid
 from roadwatch.functions.grid import cell_of, grid_cells
+from roadwatch.workspace import saved
 
 
 def alerts_in_box(alerts: DataFrame, top: float, bottom: float, left: float, right: float,
@@ -45,15 +46,18 @@ def crawl_cell_plan(alert_log: DataFrame, most: int = 10, deepest: int = 6) -> D
     than ``most`` different alerts in any one crawl round (its ``peak``), down to
     level ``deepest``.  A part never has a higher peak than the whole, so the cells
     to cut are found on all levels at once.  Empty cells are in the plan too.
+    Each alert of a round is moved once, with all the places where it was seen.
     """
     side = (BOX_TOP - BOX_BOTTOM) / 2 ** deepest, (BOX_RIGHT - BOX_LEFT) / 2 ** deepest
     # The smallest cells in whole steps: the box has 2 ** deepest of them in either direction.
     row, col = cell_of(step_lat=side[0], step_lon=side[1], x=F.col("location.x"), y=F.col("location.y"), step_type="decimal(18,12)")
-    seen = (alert_log.where(has_uuid()).select("crawl_round", "uuid", row.alias("row"), col.alias("col"))
-            .where(F.col("row").isNotNull()).distinct().withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(deepest)))))
-    place = [F.expr(f"shiftright({name}, {deepest} - level)").alias(f"{name}_idx") for name in ("row", "col")]
-    peaks = (seen.groupBy("level", *place, "crawl_round").agg(F.count_distinct("uuid").alias("n"))
-             .groupBy("level", "row_idx", "col_idx").agg(F.max("n").alias("peak")))
+    seen = (alert_log.where(has_uuid()).select("crawl_round", "uuid", F.struct(row.alias("row"), col.alias("col")).alias("place"))
+            .where(F.col("place.row").isNotNull()).groupBy("crawl_round", "uuid").agg(F.collect_set("place").alias("places")))
+    around = lambda place: F.array(*[F.struct(F.lit(level).alias("level"), *[F.shiftright(place[name], deepest - level).alias(f"{name}_idx")
+                                                                             for name in ("row", "col")]) for level in range(deepest + 1)])
+    cells = seen.select("crawl_round", F.explode(F.array_distinct(F.flatten(F.transform("places", around)))).alias("cell"))
+    peaks = saved(cells.groupBy("cell.level", "cell.row_idx", "cell.col_idx", "crawl_round").agg(F.count("*").alias("n"))
+                  .groupBy("level", "row_idx", "col_idx").agg(F.max("n").alias("peak")), "crawl-cell-peaks")
     cut = peaks.where((F.col("peak") > most) & (F.col("level") < deepest))
     part = lambda name: F.explode(F.array(2 * F.col(name), 2 * F.col(name) + 1))
     parts = (cut.withColumn("row_idx", part("row_idx")).withColumn("col_idx", part("col_idx"))
