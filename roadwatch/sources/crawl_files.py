@@ -5,6 +5,9 @@ brace can only end an element.  Spark's text reader takes that as its record
 separator.  It splits a large file among tasks and gives every record to one of
 them, so that no task holds a whole array.  Only null elements in a row stay
 together, in the record of the element after them.
+
+A large file is written in parts by many tasks: a folder whose ``part-`` files, put
+together in the order of their names, are the one array.  It is read as one file.
 """
 
 from __future__ import annotations
@@ -15,8 +18,11 @@ from pyspark.sql import functions as F
 from roadwatch import schemas, workspace
 
 ELEMENT_END = "\n    }"
-# A line break before an element: the next line has exactly 4 spaces.
-ELEMENT_START = r"\n {4}(?! )"
+# The line break before an element, or the start of a part: the line has exactly 4 spaces.
+ELEMENT_START = r"(?:^|\n) {4}(?! )"
+PART_NAME = r"/part-[^/]*$"
+# Alerts that one task sorts and writes.
+PART_ROWS = 1_000_000
 
 
 def _value(column: str) -> Column:
@@ -34,19 +40,28 @@ def _members(columns: dict[str, Column], indent: int) -> Column:
 def write_saved_array(log: DataFrame, path: str, order: str = "seq") -> None:
     """Write all alerts into one indented array, in the folder ``path``.
 
-    A row whose alert fields are all null is a null element.  One file has one
-    writer, which sorts on disk and passes the rows on one by one.
+    A row whose alert fields are all null is a null element.  Up to ``PART_ROWS``
+    alerts make one part.  Of more, each part has a range of ``order``; the opening
+    bracket and the last alerts, which know where the array ends, have their own.
     """
     fields = {name: _value(name) for name in schemas.ALERT.fieldNames()}
     place = _members({"x": _value("location.x"), "y": _value("location.y")}, 8)
     fields["location"] = F.when(F.col("location").isNotNull(), place).otherwise("null")
     known = F.greatest(*[F.col(name).isNotNull() for name in fields])
     element = F.concat(F.lit("    "), F.when(known, _members(fields, 4)).otherwise("null"))
+    rows, parts = log.select(order, element.alias("element")), -(-log.count() // PART_ROWS)
     landed = Window.orderBy(order)
     first, last = F.lag(F.lit(1)).over(landed).isNull(), F.lead(F.lit(1)).over(landed).isNull()
-    rows = log.select(order, element.alias("element")).select(
-        F.concat(F.when(first, "[\n").otherwise(""), "element", F.when(last, "\n]").otherwise(",")).alias("value"))
-    rows.write.mode("errorifexists").text(path)
+    opening, closing = F.when(first, "[\n").otherwise(""), F.when(last, "\n]").otherwise(",")
+    if parts <= 1:
+        lines = rows.select(F.concat(opening, "element", closing).alias("value"))
+    else:
+        at_end = F.col(order).eqNullSafe(F.lit(log.agg(F.max(order)).first()[0]))
+        earlier = rows.where(~at_end).repartitionByRange(parts, order).sortWithinPartitions(order)
+        lines = (log.sparkSession.range(0, 1, 1, 1).select(F.lit("[").alias("value"))
+                 .unionAll(earlier.select(F.concat("element", F.lit(","))))
+                 .unionAll(rows.where(at_end).select(F.concat("element", closing))))
+    lines.write.mode("errorifexists").text(path)
 
 
 def _records(spark: SparkSession, path: str) -> DataFrame:
@@ -56,27 +71,39 @@ def _records(spark: SparkSession, path: str) -> DataFrame:
     its closing brace, and the null elements before it.
     """
     if not workspace.exists(spark, path):
-        return spark.createDataFrame([], "file string, block long, line long, opens boolean, closes boolean, readable boolean, elements array<string>")
+        return spark.createDataFrame([], "file string, block struct<part: string, start: long>, line long, "
+                                     "opens boolean, closes boolean, resumes boolean, pauses boolean, readable boolean, elements array<string>")
     pieces = spark.read.option("lineSep", ELEMENT_END).text(path).select(
-        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line"), F.split("value", ELEMENT_START).alias("parts"))
+        F.regexp_replace("_metadata.file_path", PART_NAME, "").alias("file"),
+        F.struct(F.col("_metadata.file_path").alias("part"), F.col("_metadata.file_block_start").alias("start")).alias("block"),
+        F.monotonically_increasing_id().alias("line"), F.split("value", ELEMENT_START).alias("parts"),
+        F.col("value").startswith("    ").alias("resumes"), F.col("value").rlike(r"[,\[]\s*$").alias("pauses"))
     head, rest = F.trim(F.regexp_replace(F.col("parts")[0], r"\s+", "")), F.slice("parts", 2, F.size("parts"))
     closes = F.element_at("parts", -1).rlike(r"(^|\n|\[)\]\s*$")
     whole = F.transform(rest, lambda part: F.when(part.startswith("{\n"), F.concat(part, F.lit("\n}")))
-                        .otherwise(F.regexp_replace(part, r",$|\n\]\s*$", "")))
+                        .otherwise(F.regexp_replace(part, r",\n?$|\n\]\s*$", "")))
     # Elements on one line end with a comma, but for the last one of the file.
     parted = F.forall(F.slice("parts", 2, F.greatest(F.size("parts") - 2, F.lit(0))), lambda part: part.endswith(","))
     valid = F.forall(whole, lambda element: (element == "null") | F.json_object_keys(element).isNotNull())
-    return pieces.select("file", "block", "line", head.startswith("[").alias("opens"), closes.alias("closes"),
-                         (head.isin("[", ",", "]", "[]") & parted & valid).alias("readable"), whole.alias("elements"))
+    return pieces.select("file", "block", "line", head.startswith("[").alias("opens"), closes.alias("closes"), "resumes", "pauses",
+                         ((head.isin("[", ",", "]", "[]") | F.col("resumes")) & parted & valid).alias("readable"), whole.alias("elements"))
 
 
 def _broken(records: DataFrame) -> DataFrame:
-    """Files that are not one array from their first to their last record."""
-    place = F.struct("block", "line")
-    whole = (F.every("readable") & (F.count_if("opens") == 1) & (F.count_if("closes") == 1)
-             & (F.min(F.when(F.col("opens"), place)) == F.min(place)) & (F.max(F.when(F.col("closes"), place)) == F.max(place)))
-    return records.groupBy("file").agg(whole.alias("whole")).where(~F.coalesce("whole", F.lit(False))).select("file")
+    """Files that are not one array from their first to their last record.
+
+    Between two parts, the one ends with a comma and the other starts with an element.
+    """
+    def framed(start: Column, end: Column, place: Column) -> Column:
+        return ((F.count_if(start) == 1) & (F.count_if(end) == 1)
+                & (F.min(F.when(start, place)) == F.min(place)) & (F.max(F.when(end, place)) == F.max(place)))
+
+    opens, closes = F.col("opens"), F.col("closes")
+    parts = records.groupBy("file", "block.part").agg(
+        (F.every("readable") & framed(opens | F.col("resumes"), closes | F.col("pauses"), F.struct("block", "line"))).alias("whole"),
+        F.some("opens").alias("opens"), F.some("closes").alias("closes"))
+    whole = F.every(F.coalesce("whole", F.lit(False))) & framed(opens, closes, F.col("part"))
+    return parts.groupBy("file").agg(whole.alias("whole")).where(~F.coalesce("whole", F.lit(False))).select("file")
 
 
 def unreadable_saved_files(spark: SparkSession, path: str) -> DataFrame:

@@ -50,6 +50,20 @@ def test_writes_what_a_json_writer_would(spark, tmp_path):
     assert open(file, encoding="utf-8").read() == json.dumps(ALERTS, indent=4, ensure_ascii=False) + "\n"
 
 
+@pytest.mark.parametrize("alerts", [ALERTS * 3, ALERTS[::-1] * 3])
+def test_a_large_array_is_written_by_many_tasks(spark, tmp_path, small_splits, monkeypatch, alerts):
+    monkeypatch.setattr(crawl_files, "PART_ROWS", 4)
+    log = spark.createDataFrame([(k, *(a or dict.fromkeys(schemas.ALERT.fieldNames())).values()) for k, a in enumerate(alerts)],
+                                "seq long, " + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.ALERT.fields))
+    crawl_files.write_saved_array(log.repartition(3), str(tmp_path / "out"))
+    parts = sorted(glob.glob(f"{tmp_path}/out/part-*"))
+    texts = [open(part, encoding="utf-8").read() for part in parts]
+    assert "".join(texts) == json.dumps(alerts, indent=4, ensure_ascii=False) + "\n"
+    assert len(parts) > 3 and max(text.count("\n    null") + text.count("\n    }") for text in texts) < len(alerts) / 2
+    assert _read(spark, tmp_path / "out") == list(enumerate(alerts))
+    assert crawl_files.unreadable_saved_files(spark, str(tmp_path / "out")).count() == 0
+
+
 def test_broken_files_count_as_empty_and_are_reported(spark, tmp_path, small_splits):
     good = json.dumps(ALERTS, indent=4)
     broken = {"cut": good[:-2], "cut-in-element": good[:200], "headless": good[2:], "no-comma": good.replace("null,\n", "null\n", 1),
