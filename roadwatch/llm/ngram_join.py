@@ -5,8 +5,10 @@ found in three steps:
 
 1. Blocking.  Two linked sets differ in at most D shingles, so if the hash range
    is cut into more than D segments, they agree on a whole segment.  Sets that
-   share the content of a segment are tied together; unrelated texts almost
-   never are, even if they quote the same passage.
+   share the content of a segment form a cluster of their own: texts that quote
+   each other's passages are not chained up, which would tie ever more of a
+   growing corpus together.  Only very large clusters are joined up with others
+   like them, since copies of one text share many segments.
 2. Parities.  The sets of a cluster are compared by short bit strings.  These show
    that two sets differ too much, as those do that only share a passage, and
    leave small clusters.
@@ -39,6 +41,8 @@ from roadwatch.llm.shingles import mixed, shingle_sets
 from roadwatch.workspace import saved
 
 BLOCK_SHINGLES = 2_000_000
+# Sets with one signature in common that are compared as they are; larger clusters are joined up first.
+MOST_ALIKE = 200
 # Nodes whose signatures a task remembers to have sent; beyond it some are sent again.
 MOST_REMEMBERED = 1_000_000
 # Bits of the filter that picks texts before they are moved: more rows than fit well pass needlessly, but none is lost.
@@ -123,8 +127,8 @@ def _text_nodes(docs: DataFrame, key: str, text: str, width: int) -> DataFrame:
     return rows.mapInArrow(scan, schema)
 
 
-def _candidate_ties(docs: DataFrame, text: str, width: int, percent: int) -> DataFrame:
-    """Edges (``u``, ``v``) from each node to the smallest that shares a signature with it."""
+def _candidates(docs: DataFrame, text: str, width: int, percent: int) -> DataFrame:
+    """Clusters (``cluster``, ``node``) in which all links between different nodes lie; a node may be in several."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         segments, sent = Segments(percent), set()
@@ -143,8 +147,18 @@ def _candidate_ties(docs: DataFrame, text: str, width: int, percent: int) -> Dat
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (signatures, nodes)], ["s", "node"])
 
     signed = docs.select(quoted(text)).mapInArrow(sign, "s long, node long")
-    least = F.first("node").over(Window.partitionBy("s").orderBy("node"))
-    return signed.select(F.col("node").alias("u"), least.alias("v")).where("u <> v").distinct()
+    ordered, whole = Window.partitionBy("s").orderBy("node"), Window.partitionBy("s")
+    # Most signatures have one node and go before anything else is done with them.
+    shared = (signed.select("s", "node", F.lag("node").over(ordered).alias("before"), F.lead("node").over(ordered).alias("after"))
+              .where("before <> node OR after <> node").select("s", "node").distinct())
+    # Signatures with the same nodes make one cluster.
+    found = shared.select("node", F.count("*").over(whole).alias("size"), F.min("node").over(whole).alias("least"),
+                          F.bit_xor(F.xxhash64("node")).over(whole).alias("cluster"))
+    small = F.col("size") <= MOST_ALIKE
+    found = saved(found.select(F.when(small, F.col("cluster")).alias("cluster"), F.when(~small, F.col("least")).alias("least"), "node").distinct(),
+                  "shingle-candidates")
+    large = found.where("node <> least").select(F.col("node").alias("u"), F.col("least").alias("v"))
+    return found.where("cluster IS NOT NULL").select("cluster", "node").unionByName(_clusters(large))
 
 
 class Groups:
@@ -273,11 +287,12 @@ def _like_ties(members: DataFrame, percent: int) -> DataFrame:
     """Ties (``u``, ``v``) within clusters between sets whose parities allow a link."""
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        for _, own in rows.groupby("cluster"):  # small clusters share a block
-            nodes = own["node"].to_numpy()
-            links = np.array(like_pairs(list(own["parities"]), own["size"].to_numpy(), own["own"].to_numpy(), percent), np.int64).reshape(-1, 2)
-            found.append(nodes[links])
+        rows, found = rows.sort_values("cluster"), []  # small clusters share a block
+        cluster, nodes, sizes, side, bits = (rows[c].to_numpy() for c in ("cluster", "node", "size", "own", "parities"))
+        borders = np.r_[0, np.flatnonzero(cluster[1:] != cluster[:-1]) + 1, len(rows)]
+        for a, b in zip(borders[:-1], borders[1:]):
+            links = np.array(like_pairs(list(bits[a:b]), sizes[a:b], side[a:b], percent), np.int64).reshape(-1, 2)
+            found.append(nodes[a:b][links])
         links = np.concatenate(found)
         return pd.DataFrame({"u": links[:, 0], "v": links[:, 1]})
 
@@ -302,11 +317,11 @@ def _search_blocks(placed: DataFrame, width: int, percent: int) -> DataFrame:
 def _grouped(docs: DataFrame, width: int, percent: int, key: str, text: str) -> DataFrame:
     """The rows of ``_text_nodes`` with the ``root`` node of their group and its smallest key, ``component_id``."""
     rows = saved(_text_nodes(docs, key, text, width), "shingle-nodes")
-    clusters = _clusters(_candidate_ties(docs, text, width, percent))
+    candidates = _candidates(docs, text, width, percent)
     # One row stands for all with its shingles.
-    chosen = saved(rows.groupBy("node").agg(F.min(F.struct("g", "n", "bytes", "parities")).alias("row")).join(clusters, "node")
-                   .select("node", "cluster", "row.*"), "shingle-chosen")
-    alike = chosen.drop("cluster").join(_clusters(_like_ties(chosen, percent)), "node")
+    chosen = saved(rows.groupBy("node").agg(F.min(F.struct("g", "n", "bytes", "parities")).alias("row"))
+                   .join(candidates.select("node"), "node", "left_semi").select("node", "row.*"), "shingle-chosen")
+    alike = chosen.join(_clusters(_like_ties(chosen.join(candidates, "node"), percent)), "node")
     weight = F.greatest("n", F.col("bytes") / 8)  # long texts with few shingles take memory too
     blocks = saved(_dealt(alike.select("node", "cluster", "n", "g", weight.alias("weight")), percent).drop("cluster"), "shingle-blocks")
     texts = docs.select(quoted(text).alias("text"), F.xxhash64(quoted(key), quoted(text)).alias("g"))

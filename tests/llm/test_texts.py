@@ -79,6 +79,21 @@ def test_sliced_clusters_lose_no_link(spark, monkeypatch):
     assert {tuple(r) for r in ngram_join.similar_groups(df, 3, 90).collect()} == brute_groups(rows, 3, 90)
 
 
+@pytest.mark.parametrize("most", [1, 3])
+def test_joined_up_clusters_lose_no_link(spark, monkeypatch, most):
+    monkeypatch.setattr(ngram_join, "MOST_ALIKE", most)
+    rows = edited_copies(9)
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {tuple(r) for r in ngram_join.similar_groups(df, 3, 90).collect()} == brute_groups(rows, 3, 90)
+
+
+def test_texts_that_share_passages_are_not_chained_up(spark):
+    # Made-up texts, each with half of its words from the one before.
+    rows = [(k, " ".join(f"w{w}" for w in range(k * 50, k * 50 + 100))) for k in range(400)]
+    found = ngram_join._candidates(spark.createDataFrame(rows, "doc_id long, text string"), "text", 5, 80)
+    assert 2 <= found.groupBy("cluster").count().agg(F.max("count")).first()[0] <= 3
+
+
 def test_one_per_group_keeps_columns_and_one_row(spark):
     text = " ".join(f"w{k}" for k in range(60))
     rows = [(5, text, 1), (3, text + " more", 2), (3, text + " more", 2), (None, "other words here", 3), (8, None, 4), (9, None, 5)]
