@@ -29,6 +29,8 @@ from pyspark.sql import DataFrame
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Bytes of words, and token pairs, kept between batches; a full store is emptied, which costs time but no result.
 MAX_STORED = 50_000_000
+# The same for encoders that outlive a task: corpora have more distinct words than the smaller store holds.
+MAX_KEPT = 150_000_000
 # About what a word takes besides its own letters.
 WORD_COST = 300
 MAX_PAIRS = 300_000
@@ -48,7 +50,8 @@ def byte_alphabet() -> dict[str, int]:
 class TrieEncoder:
     """Encodes words by last-token states that are kept in a trie."""
 
-    def __init__(self, spec: dict):
+    def __init__(self, spec: dict, most: int = MAX_STORED):
+        self.most = most
         letters = byte_alphabet()
         raw = lambda piece: bytes(letters[c] for c in piece)
         model = spec["model"]
@@ -159,7 +162,7 @@ class TrieEncoder:
         split = [self.splitter.split(t) if self.splitter and any(s in t for s in self.special) else [t] for t in texts]
         words = [[self.words(piece) if piece not in self.special else [piece] for piece in pieces] for pieces in split]
         distinct = set().union(*(w for pieces in words for w in pieces))
-        if self.stored > MAX_STORED:
+        if self.stored > self.most:
             self.reset()
         self.learn(distinct.difference(self.ids))
         for pieces in words:
@@ -171,15 +174,15 @@ class TrieEncoder:
         return b"".join(self.special_bytes.get(i) or self.bytes_of[i] for i in ids).decode("utf-8", "replace")
 
 
-def load_encoder(path: str) -> TrieEncoder:
+def load_encoder(path: str, most: int = MAX_STORED) -> TrieEncoder:
     with open(path, encoding="utf-8") as file:
-        return TrieEncoder(json.load(file))
+        return TrieEncoder(json.load(file), most)
 
 
 @cache
 def kept_encoder(path: str) -> TrieEncoder:
     """An encoder that a worker process keeps, with the words it has learned, for its next tasks."""
-    return load_encoder(path)
+    return load_encoder(path, MAX_KEPT)
 
 
 def shipped_encoder(df: DataFrame, vocabulary: str, load=load_encoder):

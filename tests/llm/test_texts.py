@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import random
 import re
@@ -103,6 +104,18 @@ def test_one_per_group_keeps_columns_and_one_row(spark):
     assert sorted(kept.collect(), key=str) == sorted([(3, text + " more", 2), (None, "other words here", 3), (8, None, 4), (9, None, 5)], key=str)
 
 
+def test_encoders_that_outlive_a_task_keep_more_words(monkeypatch, tmp_path):
+    alphabet = bpe.byte_alphabet()
+    (tmp_path / "bytes.json").write_text(json.dumps({"model": {"vocab": {c: b for c, b in alphabet.items()}, "merges": []}}))
+    words = [f"w{k}" for k in range(100)]
+    monkeypatch.setattr(bpe, "MAX_KEPT", 1_000_000)
+    kept, brief = bpe.kept_encoder(str(tmp_path / "bytes.json")), bpe.load_encoder(str(tmp_path / "bytes.json"), 1_000)
+    for encoder in (kept, brief):
+        assert list(encoder.encode([" ".join(words)])) == [(",".join(str(b) for b in " ".join(words).encode()), " ".join(words).encode())]
+        list(encoder.encode(["other"]))
+    assert " w" in kept.ids and " w" not in brief.ids
+
+
 def brute_removal(rows, length: int = 200) -> set[tuple]:
     data = {i: (t or "").encode() for i, t in rows}
     seen = Counter(d[k:k + length] for d in data.values() for k in range(len(d) - length + 1))
